@@ -1,0 +1,196 @@
+"""The load and build jobs: load pending batches, then a checked refresh.
+
+``load_pending`` appends one load run: every patient batch, and every visit
+batch whose amounts all type to decimal(10,2); a visit batch with any
+invalid amount is rejected whole. Each raw table gets one INSERT statement,
+so every appended row of a run carries the same load time.
+
+``checked_refresh`` is the build: check the declared sources (stop before
+any write if one fails), publish both staging views, replace the mart, then
+run the mart's two data tests on the stored result. Tests run after the
+mart is published, so a failing test fails the job but leaves the new mart
+visible; a failed write leaves the previous mart in place.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from medstrata.plans import models
+from medstrata.plans.batches import (
+    PATIENT_COLUMNS,
+    VISIT_COLUMNS,
+    typed_visit_batch,
+    visit_batch_verdicts,
+)
+from medstrata.sources.catalog import Warehouse, layer_name
+from medstrata.sources.declared import DeclaredTable, check_sources
+from medstrata.sources.schemas import INGEST_COLUMN
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Where each relation is published. Layer names are trimmed before use."""
+
+    raw: str | None = "raw"
+    staging: str | None = " stg "
+    mart: str | None = "analytics"
+    patients: str = "raw_patients"
+    visits: str = "raw_visits"
+    stg_patients: str = "stg_patients"
+    stg_visits: str = "stg_visits"
+    summary: str = "fct_patient_summary"
+
+
+REPORT_SCHEMA = StructType(
+    [
+        StructField("check_name", StringType()),
+        StructField("relation", StringType()),
+        StructField("column_name", StringType()),
+        StructField("failures", LongType()),
+        StructField("status", StringType()),
+    ]
+)
+
+LOAD_REPORT_SCHEMA = "table_name string, batch_id bigint, rows_in bigint, rows_loaded bigint, status string"
+
+
+class RefreshFailed(RuntimeError):
+    """The refresh stopped or one of its checks failed; ``report`` says which."""
+
+    def __init__(self, message: str, report: list[tuple] | None = None):
+        super().__init__(message)
+        self.report = report or []
+
+
+def _status(failures: int | None, skipped: bool = False) -> str:
+    if skipped:
+        return "skipped"
+    return "pass" if failures == 0 else "fail"
+
+
+# ---------------------------------------------------------------- loading
+
+
+def reset_raw_tables(warehouse: Warehouse, declared: dict[str, DeclaredTable], layout: Layout = Layout()) -> None:
+    """Create the layers and replace both raw tables with empty declared ones."""
+    for layer in (layout.raw, layout.staging, layout.mart):
+        warehouse.ensure_layer(layer)
+    for name in (layout.patients, layout.visits):
+        warehouse.reset_table(layout.raw, declared[name], INGEST_COLUMN)
+
+
+def load_pending(
+    warehouse: Warehouse,
+    patient_inserts: DataFrame,
+    visit_inserts: DataFrame,
+    layout: Layout = Layout(),
+    loaded_at: str | None = None,
+) -> DataFrame:
+    """Append one load run to the raw tables; one report row per (table, batch).
+
+    Without ``loaded_at`` the rows take the tables' load-time default.
+    """
+    raw = layer_name(warehouse.spark, layout.raw)
+    patient_rows = patient_inserts.select(*PATIENT_COLUMNS)
+    visit_rows = typed_visit_batch(visit_inserts).select(*VISIT_COLUMNS)
+    patient_cols, visit_cols = list(PATIENT_COLUMNS), list(VISIT_COLUMNS)
+    if loaded_at is not None:
+        stamp = F.lit(loaded_at).cast("timestamp_ntz").alias(INGEST_COLUMN)
+        patient_rows = patient_rows.select("*", stamp)
+        visit_rows = visit_rows.select("*", stamp)
+        patient_cols.append(INGEST_COLUMN)
+        visit_cols.append(INGEST_COLUMN)
+    warehouse.append(f"`{raw}`.`{layout.patients}`", patient_rows, patient_cols)
+    warehouse.append(f"`{raw}`.`{layout.visits}`", visit_rows, visit_cols)
+    return batch_report(patient_inserts, visit_inserts, layout)
+
+
+def batch_report(patient_inserts: DataFrame, visit_inserts: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    patients = patient_inserts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_in")).select(
+        F.lit(layout.patients).alias("table_name"),
+        "batch_id",
+        "rows_in",
+        F.col("rows_in").alias("rows_loaded"),
+        F.lit("loaded").alias("status"),
+    )
+    visits = visit_batch_verdicts(visit_inserts).select(
+        F.lit(layout.visits).alias("table_name"),
+        "batch_id",
+        F.col("batch_rows").alias("rows_in"),
+        F.when(F.col("accepted"), F.col("batch_rows")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.when(F.col("accepted"), "loaded").otherwise("rejected").alias("status"),
+    )
+    return patients.unionByName(visits)
+
+
+# ---------------------------------------------------------------- build
+
+
+def publish_staging(warehouse: Warehouse, layout: Layout = Layout()) -> tuple[str, str]:
+    raw = layer_name(warehouse.spark, layout.raw)
+    p = warehouse.publish_view(layout.staging, layout.stg_patients, models.stg_patients_sql(f"`{raw}`.`{layout.patients}`"))
+    v = warehouse.publish_view(layout.staging, layout.stg_visits, models.stg_visits_sql(f"`{raw}`.`{layout.visits}`"))
+    return p, v
+
+
+def build_mart(warehouse: Warehouse, layout: Layout = Layout()) -> str:
+    """Replace the mart from the published staging views; returns its location."""
+    spark = warehouse.spark
+    stg = layer_name(spark, layout.staging)
+    mart = models.fct_patient_summary(
+        spark.table(f"`{stg}`.`{layout.stg_patients}`"), spark.table(f"`{stg}`.`{layout.stg_visits}`")
+    )
+    return warehouse.replace_table(layout.mart, layout.summary, mart)
+
+
+def mart_test_failures(mart: DataFrame) -> tuple[int, int]:
+    """(unique failures, not_null failures) of the mart's patient_id in one pass."""
+    per_id = mart.groupBy("patient_id").agg(F.count(F.lit(1)).alias("n"))
+    row = per_id.agg(
+        F.count(F.when(F.col("patient_id").isNotNull() & (F.col("n") > 1), 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(F.col("patient_id").isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
+    ).first()
+    return int(row["unique"]), int(row["not_null"])
+
+
+def checked_refresh(
+    warehouse: Warehouse,
+    declared: dict[str, DeclaredTable],
+    layout: Layout = Layout(),
+    raise_on_failure: bool = False,
+) -> DataFrame:
+    """Check sources, publish views, replace the mart, test it; returns the report."""
+    spark = warehouse.spark
+    raw = layer_name(spark, layout.raw)
+    sources = check_sources(spark, declared, lambda t: warehouse.table(raw, t))
+    source_failures = sources.where(F.col("status") != "pass").count()
+    source_name = next(iter(declared.values())).source_name if declared else None
+    rows: list[tuple] = [("sources", source_name, None, source_failures, _status(source_failures))]
+    if source_failures:
+        rows += [
+            ("unique", layout.summary, "patient_id", None, "skipped"),
+            ("not_null", layout.summary, "patient_id", None, "skipped"),
+        ]
+    else:
+        publish_staging(warehouse, layout)
+        try:
+            location = build_mart(warehouse, layout)
+        except Exception as error:
+            raise RefreshFailed(f"writing {layout.summary} failed; the previous mart is kept", rows) from error
+        unique, not_null = mart_test_failures(spark.read.parquet(location))
+        rows += [
+            ("unique", layout.summary, "patient_id", unique, _status(unique)),
+            ("not_null", layout.summary, "patient_id", not_null, _status(not_null)),
+        ]
+    if raise_on_failure and any(r[4] != "pass" for r in rows):
+        raise RefreshFailed("refresh checks failed", rows)
+    return report_frame(spark, rows)
+
+
+def report_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
