@@ -86,46 +86,131 @@ def reset_raw_tables(warehouse: Warehouse, declared: dict[str, DeclaredTable], l
 
 def load_pending(
     warehouse: Warehouse,
-    patient_inserts: DataFrame,
-    visit_inserts: DataFrame,
+    patient_inserts: DataFrame | None,
+    visit_inserts: DataFrame | None,
     layout: Layout = Layout(),
     loaded_at: str | None = None,
 ) -> DataFrame:
     """Append one load run to the raw tables; one report row per (table, batch).
 
-    Without ``loaded_at`` the rows take the tables' load-time default.
+    Without ``loaded_at`` the rows take the tables' load-time default. Either
+    input may be None to load only the other table.
     """
     raw = layer_name(warehouse.spark, layout.raw)
-    patient_rows = patient_inserts.select(*PATIENT_COLUMNS)
-    visit_rows = typed_visit_batch(visit_inserts).select(*VISIT_COLUMNS)
-    patient_cols, visit_cols = list(PATIENT_COLUMNS), list(VISIT_COLUMNS)
-    if loaded_at is not None:
-        stamp = F.lit(loaded_at).cast("timestamp_ntz").alias(INGEST_COLUMN)
-        patient_rows = patient_rows.select("*", stamp)
-        visit_rows = visit_rows.select("*", stamp)
-        patient_cols.append(INGEST_COLUMN)
-        visit_cols.append(INGEST_COLUMN)
-    warehouse.append(f"`{raw}`.`{layout.patients}`", patient_rows, patient_cols)
-    warehouse.append(f"`{raw}`.`{layout.visits}`", visit_rows, visit_cols)
+    stamp = F.lit(loaded_at).cast("timestamp_ntz").alias(INGEST_COLUMN) if loaded_at is not None else None
+    if patient_inserts is not None:
+        _append_stamped(warehouse, f"`{raw}`.`{layout.patients}`", patient_inserts.select(*PATIENT_COLUMNS), PATIENT_COLUMNS, stamp)
+    if visit_inserts is not None:
+        rows = typed_visit_batch(visit_inserts).select(*VISIT_COLUMNS)
+        _append_stamped(warehouse, f"`{raw}`.`{layout.visits}`", rows, VISIT_COLUMNS, stamp)
     return batch_report(patient_inserts, visit_inserts, layout)
 
 
-def batch_report(patient_inserts: DataFrame, visit_inserts: DataFrame, layout: Layout = Layout()) -> DataFrame:
-    patients = patient_inserts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_in")).select(
+def _append_stamped(warehouse: Warehouse, qualified: str, rows: DataFrame, columns: list[str], stamp) -> None:
+    if stamp is None:
+        warehouse.append(qualified, rows, list(columns))
+    else:
+        warehouse.append(qualified, rows.select("*", stamp), [*columns, INGEST_COLUMN])
+
+
+def append_run(
+    warehouse: Warehouse,
+    patient_inserts: DataFrame,
+    visit_inserts: DataFrame,
+    layout: Layout = Layout(),
+    loaded_at: str | None = None,
+) -> DataFrame:
+    """Append a load run to existing raw tables; one summary row per raw table.
+
+    Reports rows_before, rows_appended, rows_after and batches_rejected.
+    """
+    spark = warehouse.spark
+    raw = layer_name(spark, layout.raw)
+    before = {t: warehouse.table(raw, t).count() for t in (layout.patients, layout.visits)}
+    report = load_pending(warehouse, patient_inserts, visit_inserts, layout, loaded_at)
+    per_table = report.groupBy("table_name").agg(
+        F.sum("rows_loaded").cast("bigint").alias("rows_appended"),
+        F.count(F.when(F.col("status") == "rejected", 1)).alias("batches_rejected"),
+    )
+    parts = [
+        warehouse.table(raw, t).select(
+            F.lit(t).alias("table_name"),
+            F.lit(before[t]).cast("bigint").alias("rows_before"),
+            F.count(F.lit(1)).alias("rows_after"),
+        )
+        for t in (layout.patients, layout.visits)
+    ]
+    counts = parts[0].unionByName(parts[1])
+    return counts.join(per_table, "table_name", "left").select(
+        "table_name",
+        "rows_before",
+        F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended"),
+        "rows_after",
+        F.coalesce("batches_rejected", F.lit(0)).cast("bigint").alias("batches_rejected"),
+    )
+
+
+def stamp_report(
+    warehouse: Warehouse,
+    patient_inserts: DataFrame,
+    visit_inserts: DataFrame,
+    run_started,
+    layout: Layout = Layout(),
+) -> DataFrame:
+    """Per appended batch: its rows and the load times its table's new rows carry.
+
+    Each raw table receives a run in one statement, so all of a run's rows in
+    a table share one load time; rows stamped at or after ``run_started`` are
+    the run's.
+    """
+    raw = layer_name(warehouse.spark, layout.raw)
+    since = F.lit(run_started).cast("timestamp_ntz")
+    out = None
+    for table, batches in (
+        (layout.patients, patient_inserts.select("batch_id")),
+        (layout.visits, typed_visit_batch(visit_inserts).select("batch_id")),
+    ):
+        stamps = warehouse.table(raw, table).where(F.col(INGEST_COLUMN) >= since)
+        n_stamps = stamps.select(F.count_distinct(INGEST_COLUMN)).scalar()
+        first = stamps.select(F.min(INGEST_COLUMN)).scalar()
+        part = batches.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(table).alias("table_name"), "batch_id", "row_count",
+            n_stamps.alias("n_stamps"), first.alias("created_at"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def batch_report(patient_inserts: DataFrame | None, visit_inserts: DataFrame | None, layout: Layout = Layout()) -> DataFrame:
+    parts = []
+    if patient_inserts is not None:
+        parts.append(_patient_batches(patient_inserts, layout))
+    if visit_inserts is not None:
+        parts.append(_visit_batches(visit_inserts, layout))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _patient_batches(patient_inserts: DataFrame, layout: Layout) -> DataFrame:
+    return patient_inserts.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_in")).select(
         F.lit(layout.patients).alias("table_name"),
         "batch_id",
         "rows_in",
         F.col("rows_in").alias("rows_loaded"),
         F.lit("loaded").alias("status"),
     )
-    visits = visit_batch_verdicts(visit_inserts).select(
+
+
+def _visit_batches(visit_inserts: DataFrame, layout: Layout) -> DataFrame:
+    return visit_batch_verdicts(visit_inserts).select(
         F.lit(layout.visits).alias("table_name"),
         "batch_id",
         F.col("batch_rows").alias("rows_in"),
         F.when(F.col("accepted"), F.col("batch_rows")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.when(F.col("accepted"), "loaded").otherwise("rejected").alias("status"),
     )
-    return patients.unionByName(visits)
 
 
 # ---------------------------------------------------------------- build
