@@ -53,6 +53,30 @@ def _final(m: ChildMeasure) -> Column:
     return value.cast(m.dtype).alias(m.name)
 
 
+def child_aggregates(children: DataFrame, key: str, measures: list[ChildMeasure]) -> DataFrame:
+    """One row per non-NULL key with each measure's partial value (count, sum or max).
+
+    Works on a batch or a streaming DataFrame; a stream keeps these in state.
+    """
+    return (
+        children.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(*[_PARTIAL[m.kind](m.column).alias(f"__{m.name}") for m in measures])
+    )
+
+
+def regroup_parents(
+    parents: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    group_by: list[str],
+    measures: list[ChildMeasure],
+) -> DataFrame:
+    """Join parents to per-key child aggregates and group by the parents' columns."""
+    joined = parents.select(*group_by).join(per_key, key, "left")
+    return joined.groupBy(*group_by).agg(*[_final(m) for m in measures])
+
+
 def rollup_children(
     parents: DataFrame,
     children: DataFrame,
@@ -65,10 +89,4 @@ def rollup_children(
     ``parents`` must hold ``key`` and every column of ``group_by``. Keys match
     exactly; a NULL key matches nothing.
     """
-    per_key = (
-        children.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(*[_PARTIAL[m.kind](m.column).alias(f"__{m.name}") for m in measures])
-    )
-    joined = parents.select(*group_by).join(per_key, key, "left")
-    return joined.groupBy(*group_by).agg(*[_final(m) for m in measures])
+    return regroup_parents(parents, child_aggregates(children, key, measures), key, group_by, measures)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from medstrata.functions.dates import strict_date_sql
-from medstrata.operators.rollup import ChildMeasure, rollup_children
+from medstrata.operators.rollup import ChildMeasure, child_aggregates, regroup_parents
 from medstrata.sources.schemas import MONEY_TOTAL, SUMMARY_KEYS
 
 # stg_patients: names upper-cased (not trimmed), birth date typed strictly.
@@ -57,6 +57,27 @@ def stg_visits_sql(source: str) -> str:
     return f"SELECT {', '.join(STG_VISITS_SELECT)} FROM {source}"
 
 
+def summary_parents(staged_patients: DataFrame) -> DataFrame:
+    """The mart's group columns per staged patient row."""
+    return staged_patients.selectExpr(
+        "patient_id",
+        "concat(first_name, ' ', last_name) AS full_name",
+        "gender",
+        "birth_date",
+    )
+
+
+def visit_totals(staged_visits: DataFrame) -> DataFrame:
+    """Per patient id: visit count, amount sum and latest date (batch or stream)."""
+    return child_aggregates(staged_visits, "patient_id", SUMMARY_MEASURES)
+
+
+def summary_from_totals(staged_patients: DataFrame, totals: DataFrame) -> DataFrame:
+    """The mart from staged patients and per-patient visit totals."""
+    summary = regroup_parents(summary_parents(staged_patients), totals, "patient_id", SUMMARY_KEYS, SUMMARY_MEASURES)
+    return summary.select(*SUMMARY_KEYS, *[m.name for m in SUMMARY_MEASURES])
+
+
 def fct_patient_summary(staged_patients: DataFrame, staged_visits: DataFrame) -> DataFrame:
     """Per patient group: visit count, total spend and latest visit date.
 
@@ -65,14 +86,7 @@ def fct_patient_summary(staged_patients: DataFrame, staged_visits: DataFrame) ->
     non-NULL visit ids, ``total_spent`` sums amounts (0.00 when none) and
     ``latest_visit_date`` is the latest parsed date. Nothing is deduplicated.
     """
-    patients = staged_patients.selectExpr(
-        "patient_id",
-        "concat(first_name, ' ', last_name) AS full_name",
-        "gender",
-        "birth_date",
-    )
-    summary = rollup_children(patients, staged_visits, "patient_id", SUMMARY_KEYS, SUMMARY_MEASURES)
-    return summary.select(*SUMMARY_KEYS, *[m.name for m in SUMMARY_MEASURES])
+    return summary_from_totals(staged_patients, visit_totals(staged_visits))
 
 
 def patient_summary_from_raw(raw_patients: DataFrame, raw_visits: DataFrame) -> DataFrame:
