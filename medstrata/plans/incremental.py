@@ -112,7 +112,7 @@ def incremental_update(
         (layout.visits, visit_rows, VISIT_COLUMNS),
     ):
         stamped = warehouse.table(raw, table).where(F.col(INGEST_COLUMN) == F.lit(stamp).cast("timestamp_ntz"))
-        if stamped.limit(1).count() == 0:
+        if stamped.isEmpty():
             warehouse.append(f"`{raw}`.`{table}`", rows, [*cols, INGEST_COLUMN])
 
     ids = affected_patient_ids(patient_rows, visit_rows)

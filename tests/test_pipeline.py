@@ -1,0 +1,172 @@
+"""Loads, views, the replaced mart and the checked refresh on small tables."""
+
+from collections import Counter
+
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from medstrata.plans.pipeline import (
+    Layout,
+    RefreshFailed,
+    build_mart,
+    checked_refresh,
+    load_pending,
+    publish_staging,
+    reset_raw_tables,
+)
+from medstrata.sources.catalog import Warehouse, layer_name
+from medstrata.sources.declared import SourceSchemaError, read_declarations, scan_source
+from medstrata.sources.files import fresh_workspace
+from medstrata.sources.schemas import RAW_SCHEMAS
+from tests import fixtures as fx
+
+LAYOUT = Layout(raw="t_raw", staging=" t_stg ", mart="t_analytics")
+LOAD_TIME = "2026-01-02 03:04:05"
+
+
+def declarations(spark):
+    rows = [
+        (table, f.name, i + 1, f.dataType.simpleString(), True, "raw_data", "raw")
+        for table, schema in RAW_SCHEMAS.items()
+        for i, f in enumerate(schema.fields)
+    ]
+    df = spark.createDataFrame(
+        rows, "table_name string, column_name string, ordinal int, data_type string, nullable boolean, source_name string, layer string"
+    )
+    return read_declarations(df)
+
+
+def golden_inserts(spark):
+    p = spark.createDataFrame([(1, *r) for r in fx.GOLDEN_PATIENTS], "batch_id bigint, patient_id string, first_name string, last_name string, gender string, dob string")
+    v = spark.createDataFrame(
+        [(1, a, b, c, d, str(e)) for a, b, c, d, e in fx.GOLDEN_VISITS],
+        "batch_id bigint, visit_id string, patient_id string, visit_date string, diagnosis_code string, total_amount string",
+    )
+    return p, v
+
+
+@pytest.fixture
+def warehouse(spark):
+    for layer in ("t_raw", "t_stg", "t_analytics"):
+        if spark.catalog.databaseExists(layer):
+            for t in spark.catalog.listTables(layer):
+                kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
+                spark.sql(f"DROP {kind} IF EXISTS `{layer}`.`{t.name}`")
+    wh = Warehouse(spark, fresh_workspace(spark, "test"))
+    reset_raw_tables(wh, declarations(spark), LAYOUT)
+    return wh
+
+
+def mart_rows(wh):
+    return Counter(tuple(r) for r in wh.table("t_analytics", "fct_patient_summary").collect())
+
+
+def test_reset_gives_empty_declared_tables(spark, warehouse):
+    for name, schema in RAW_SCHEMAS.items():
+        df = warehouse.table("t_raw", name)
+        assert df.count() == 0
+        assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in schema]
+
+
+def test_load_refresh_golden(spark, warehouse):
+    p, v = golden_inserts(spark)
+    report = load_pending(warehouse, p, v, LAYOUT, LOAD_TIME).collect()
+    assert {(r["table_name"], r["status"], r["rows_loaded"]) for r in report} == {
+        ("raw_patients", "loaded", 3),
+        ("raw_visits", "loaded", 4),
+    }
+    out = {r["check_name"]: r for r in checked_refresh(warehouse, declarations(spark), LAYOUT).collect()}
+    assert [out[k]["status"] for k in ("sources", "unique", "not_null")] == ["pass", "pass", "pass"]
+    assert mart_rows(warehouse) == Counter(fx.GOLDEN_SUMMARY)
+    assert layer_name(spark, LAYOUT.staging) == "t_stg"
+
+
+def test_default_load_time_is_one_stamp_per_statement(spark, warehouse):
+    p, v = golden_inserts(spark)
+    load_pending(warehouse, p, v, LAYOUT)
+    stamps = warehouse.table("t_raw", "raw_visits").select(F.count_distinct("created_at"), F.count("created_at")).first()
+    assert tuple(stamps) == (1, 4)
+
+
+def test_append_accumulates_and_view_is_live(spark, warehouse):
+    p, v = golden_inserts(spark)
+    load_pending(warehouse, p, v, LAYOUT, LOAD_TIME)
+    checked_refresh(warehouse, declarations(spark), LAYOUT)
+    load_pending(warehouse, None, v, LAYOUT, LOAD_TIME)
+    assert warehouse.table("t_stg", "stg_visits").count() == 8
+    assert mart_rows(warehouse) == Counter(fx.GOLDEN_SUMMARY)
+    checked_refresh(warehouse, declarations(spark), LAYOUT)
+    doubled = {r["patient_id"]: r["total_visits"] for r in warehouse.table("t_analytics", "fct_patient_summary").collect()}
+    assert doubled == {"P101": 4, "P102": 2, "P103": 2}
+
+
+def test_refresh_twice_gives_same_mart(spark, warehouse):
+    p, v = golden_inserts(spark)
+    load_pending(warehouse, p, v, LAYOUT, LOAD_TIME)
+    first = checked_refresh(warehouse, declarations(spark), LAYOUT).collect()
+    m1 = mart_rows(warehouse)
+    second = checked_refresh(warehouse, declarations(spark), LAYOUT).collect()
+    assert first == second and mart_rows(warehouse) == m1
+
+
+def test_edge_refresh_publishes_and_reports_failures(spark, warehouse):
+    p = spark.createDataFrame([(1, *r) for r in fx.EDGE_PATIENTS], "batch_id bigint, patient_id string, first_name string, last_name string, gender string, dob string")
+    v = spark.createDataFrame(
+        [(1, a, b, c, d, None if e is None else str(e)) for a, b, c, d, e in fx.EDGE_VISITS],
+        "batch_id bigint, visit_id string, patient_id string, visit_date string, diagnosis_code string, total_amount string",
+    )
+    load_pending(warehouse, p, v, LAYOUT, LOAD_TIME)
+    with pytest.raises(RefreshFailed) as failed:
+        checked_refresh(warehouse, declarations(spark), LAYOUT, raise_on_failure=True)
+    report = {r[0]: r for r in failed.value.report}
+    assert report["unique"][3] == 1 and report["not_null"][3] == 1
+    assert mart_rows(warehouse) == Counter(fx.EDGE_SUMMARY)
+
+
+def test_rejected_visit_batch_writes_nothing(spark, warehouse):
+    v = spark.createDataFrame(
+        [(1, "V1", "P1", "2025-01-01", None, "1.00"), (2, "V2", "P1", "2025-01-01", None, "n/a"), (2, "V3", "P1", "2025-01-01", None, "2.00")],
+        "batch_id bigint, visit_id string, patient_id string, visit_date string, diagnosis_code string, total_amount string",
+    )
+    report = {r["batch_id"]: r["status"] for r in load_pending(warehouse, None, v, LAYOUT, LOAD_TIME).collect()}
+    assert report == {1: "loaded", 2: "rejected"}
+    assert [r["visit_id"] for r in warehouse.table("t_raw", "raw_visits").collect()] == ["V1"]
+
+
+def test_missing_source_stops_before_writing(spark, warehouse):
+    p, v = golden_inserts(spark)
+    load_pending(warehouse, p, v, LAYOUT, LOAD_TIME)
+    checked_refresh(warehouse, declarations(spark), LAYOUT)
+    before = mart_rows(warehouse)
+    spark.sql("DROP TABLE t_raw.raw_visits")
+    out = {r["check_name"]: r for r in checked_refresh(warehouse, declarations(spark), LAYOUT).collect()}
+    assert out["sources"]["failures"] == 1 and out["sources"]["status"] == "fail"
+    assert out["unique"]["status"] == "skipped" and out["unique"]["failures"] is None
+    assert mart_rows(warehouse) == before
+
+
+def test_source_scan_names_the_table_on_type_mismatch(spark, warehouse):
+    declared = declarations(spark)
+    bad = spark.createDataFrame([("V1", 1)], "visit_id string, patient_id int")
+    with pytest.raises(SourceSchemaError, match="raw_visits"):
+        scan_source(declared, "raw_visits", lambda t: bad)
+
+
+def test_layer_without_name_is_session_default(spark):
+    assert layer_name(spark, None) == spark.catalog.currentDatabase()
+    assert layer_name(spark, "  stg ") == "stg"
+
+
+def test_failed_write_keeps_old_mart(spark, warehouse):
+    p, v = golden_inserts(spark)
+    load_pending(warehouse, p, v, LAYOUT, LOAD_TIME)
+    publish_staging(warehouse, LAYOUT)
+    build_mart(warehouse, LAYOUT)
+    before = mart_rows(warehouse)
+    broken = spark.range(10).repartition(4).select(
+        F.when(F.spark_partition_id() == 2, F.raise_error(F.lit("made-up write failure"))).otherwise(F.col("id")).alias("id")
+    )
+    with pytest.raises(Exception):
+        warehouse.replace_table(LAYOUT.mart, "fct_patient_summary", broken)
+    assert mart_rows(warehouse) == before
