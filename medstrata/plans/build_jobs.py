@@ -97,3 +97,12 @@ def layered_write_job(spark: SparkSession, folder: str) -> DataFrame:
         for name, layer, kind in published
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def model_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the staging models, then read the patient model back by its name."""
+    warehouse = warehouse_for(spark, "models")
+    layout = Layout()
+    attach_raw_sources(warehouse, folder, layout)
+    patients, _ = publish_staging(warehouse, layout)
+    return spark.table(patients)

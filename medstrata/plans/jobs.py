@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medstrata.operators.checks import not_null_violations, unique_violations
-from medstrata.plans import batches, models, reports
+from medstrata.plans import batches, models, reports, survivorship
 from medstrata.sources.declared import check_sources, read_declarations, scan_source
 from medstrata.sources.files import read_table
 from medstrata.sources.schemas import PATIENT_INSERTS, RAW_PATIENTS, RAW_VISITS, VISIT_INSERTS
@@ -265,3 +265,18 @@ def mart_change_report_job(spark: SparkSession, folder: str) -> DataFrame:
         _patients(spark, folder), _visits(spark, folder),
         _patient_inserts(spark, folder), _visit_inserts(spark, folder),
     )
+
+
+# ---------------------------------------------------------------- survivorship
+
+
+def patient_latest_record_job(spark: SparkSession, folder: str) -> DataFrame:
+    return survivorship.latest_patient_records(_patients(spark, folder))
+
+
+def visit_latest_version_job(spark: SparkSession, folder: str) -> DataFrame:
+    return survivorship.latest_visit_versions(_visits(spark, folder))
+
+
+def current_patient_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return survivorship.current_patient_summary(_patients(spark, folder), _visits(spark, folder))

@@ -53,6 +53,9 @@ JOBS = {
     "orphans_resolved_by_load": jobs.orphans_resolved_by_load_job,
     "mart_change_report": jobs.mart_change_report_job,
     "raw_load_reset": build_jobs.raw_load_reset_job,
+    "patient_latest_record": jobs.patient_latest_record_job,
+    "visit_latest_version": jobs.visit_latest_version_job,
+    "current_patient_summary": jobs.current_patient_summary_job,
     "layered_write": build_jobs.layered_write_job,
 }
 
