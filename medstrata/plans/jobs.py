@@ -280,3 +280,7 @@ def visit_latest_version_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_patient_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return survivorship.current_patient_summary(_patients(spark, folder), _visits(spark, folder))
+
+
+def diagnosis_code_normal_form_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.spend_by_normal_code(_visits(spark, folder))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medstrata.functions.codes import normal_codes
 from medstrata.functions.dates import strict_date
 from medstrata.functions.names import full_name, normal_id, upper_name
 from medstrata.operators.joins import left_join_balanced, mark_known
@@ -301,6 +302,28 @@ def spend_by_diagnosis_code(raw_visits: DataFrame) -> DataFrame:
     )
 
 
+def spend_by_normal_code(raw_visits: DataFrame) -> DataFrame:
+    """Visits and spend per diagnosis code in normal form.
+
+    A visit row counts once for every distinct normal code its text names,
+    so a row naming two codes adds to both; rows naming no recognisable code
+    are left out. ``spellings`` counts the distinct raw texts that name the
+    code.
+    """
+    coded = raw_visits.select(
+        "visit_id",
+        "total_amount",
+        "diagnosis_code",
+        F.explode(normal_codes("diagnosis_code")).alias("code"),
+    )
+    return coded.groupBy("code").agg(
+        _rows().alias("visit_rows"),
+        F.count("visit_id").alias("visits"),
+        _money_sum("total_amount").alias("total_amount"),
+        F.countDistinct("diagnosis_code").alias("spellings"),
+    )
+
+
 def late_visit_loads(raw_visits: DataFrame) -> DataFrame:
     dated = raw_visits.select(
         F.to_date("created_at").alias("load_date"), "created_at", strict_date("visit_date").alias("visit_date")

@@ -56,6 +56,7 @@ JOBS = {
     "patient_latest_record": jobs.patient_latest_record_job,
     "visit_latest_version": jobs.visit_latest_version_job,
     "current_patient_summary": jobs.current_patient_summary_job,
+    "diagnosis_code_normal_form": jobs.diagnosis_code_normal_form_job,
     "layered_write": build_jobs.layered_write_job,
 }
 
