@@ -73,12 +73,17 @@ def as_raw_rows(batch_rows: DataFrame, columns: list[str], loaded_at=None) -> Da
 
 
 def pending_visit_overlap(raw_visits: DataFrame, visit_inserts: DataFrame) -> DataFrame:
-    """Pending rows whose visit id is loaded already: 'resend' or 'correction'."""
+    """Pending rows whose visit id is loaded already: 'resend' or 'correction'.
+
+    The raw table is first cut down to the pending ids with a semi join, so
+    the work grows with the pending batches, not with everything loaded.
+    """
     pending = visit_inserts.where(F.col("visit_id").isNotNull()).select(
         "batch_id", "visit_id", "patient_id", "visit_date", "diagnosis_code",
         parse_amount_text("total_amount").alias("total_amount"),
     )
-    loaded = raw_visits.where(F.col("visit_id").isNotNull())
+    pending_ids = pending.select("visit_id").distinct()
+    loaded = raw_visits.join(pending_ids, "visit_id", "left_semi")
     per_id = loaded.groupBy("visit_id").agg(_rows().alias("raw_rows"))
     variants = loaded.select(*VISIT_COLUMNS).distinct().withColumn("same", F.lit(True))
     p, v = pending.alias("p"), variants.alias("v")
@@ -95,11 +100,15 @@ def pending_visit_overlap(raw_visits: DataFrame, visit_inserts: DataFrame) -> Da
 
 
 def pending_patient_changes(raw_patients: DataFrame, patient_inserts: DataFrame) -> DataFrame:
-    """Each pending patient row as 'null_id', 'new', 'resend' or 'change'."""
-    ids = raw_patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct().withColumn("known", F.lit(True))
+    """Each pending patient row as 'null_id', 'new', 'resend' or 'change'.
+
+    Only raw rows of pending ids are read past a semi join.
+    """
+    pending_ids = patient_inserts.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+    relevant = raw_patients.join(pending_ids, "patient_id", "left_semi")
+    ids = relevant.select("patient_id").distinct().withColumn("known", F.lit(True))
     variants = (
-        raw_patients.where(F.col("patient_id").isNotNull())
-        .select(*PATIENT_COLUMNS)
+        relevant.select(*PATIENT_COLUMNS)
         .distinct()
         .withColumn("same", F.lit(True))
     )
@@ -121,18 +130,23 @@ def pending_patient_changes(raw_patients: DataFrame, patient_inserts: DataFrame)
 
 
 def orphans_resolved_by_load(raw_patients: DataFrame, raw_visits: DataFrame, patient_inserts: DataFrame) -> DataFrame:
-    known = raw_patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
-    orphan_ids = (
-        raw_visits.where(F.col("patient_id").isNotNull())
-        .groupBy("patient_id")
-        .agg(_rows().alias("visit_rows"))
-        .join(known, "patient_id", "left_anti")
-    )
+    """Visit patient ids unmatched today that pending patient rows will match.
+
+    Both raw tables are cut down to the pending ids with semi joins first.
+    """
     pending = (
         patient_inserts.where(F.col("patient_id").isNotNull())
         .groupBy("patient_id")
         .agg(_rows().alias("pending_rows"), F.min("batch_id").alias("first_batch_id"))
     )
+    pending_ids = pending.select("patient_id")
+    known = raw_patients.join(pending_ids, "patient_id", "left_semi").select("patient_id").distinct()
+    orphan_ids = (
+        raw_visits.join(pending_ids, "patient_id", "left_semi")
+        .groupBy("patient_id")
+        .agg(_rows().alias("visit_rows"))
+        .join(known, "patient_id", "left_anti")
+    )
     return orphan_ids.join(pending, "patient_id", "inner").select(
         "patient_id", "visit_rows", "pending_rows", "first_batch_id"
     )
