@@ -1,9 +1,9 @@
-"""Each job with reference SQL returns exactly the rows the SQL returns."""
+"""Each job with expected-result SQL returns exactly the rows the SQL returns."""
 
 import pytest
 
 from medstrata.plans import build_jobs, jobs
-from medstrata.plans.sql import available, reference_sql
+from medstrata.plans.sql import available, expected_sql
 from tests.compare import diff_summary, duckdb_rows, spark_rows, table_views
 from tests.conftest import scale_dir
 
@@ -61,16 +61,16 @@ JOBS = {
 }
 
 
-def test_every_reference_sql_has_a_job():
+def test_every_expected_sql_has_a_job():
     assert set(available()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_expected_sql(spark, name, scale):
     folder = scale_dir(scale)
     df = JOBS[name](spark, folder)
-    names, expected = duckdb_rows(reference_sql(name), table_views(folder))
+    names, expected = duckdb_rows(expected_sql(name), table_views(folder))
     assert df.columns == names
     got = spark_rows(df)
     assert got == expected, diff_summary(got, expected)
