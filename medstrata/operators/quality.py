@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CLEAN = "ok"
+OUTCOME = "outcome"
+log = logging.getLogger(__name__)
 
 
 def first_broken_rule(rules: list[tuple[str, Column]]) -> Column:
@@ -23,3 +27,18 @@ def split_by_reason(tagged: DataFrame, reason: str = "reason") -> tuple[DataFram
 
 def reason_counts(tagged: DataFrame, reason: str = "reason") -> DataFrame:
     return tagged.groupBy(reason).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def store_split(tagged: DataFrame, path: str, reason: str = "reason") -> DataFrame:
+    """Write clean and quarantined rows in one pass; returns both, read back.
+
+    Rows land under ``<path>/outcome=clean`` and ``<path>/outcome=quarantine``,
+    so each sink is its own folder while the rows are computed once. The
+    counts per reason are logged from the stored rows.
+    """
+    outcome = F.when(F.col(reason) == CLEAN, "clean").otherwise("quarantine")
+    tagged.withColumn(OUTCOME, outcome).write.partitionBy(OUTCOME).parquet(path)
+    stored = tagged.sparkSession.read.parquet(path)
+    for row in reason_counts(stored, reason).collect():
+        log.info("%s: %s rows with reason %s", path, row["n_rows"], row[reason])
+    return stored.drop(OUTCOME)

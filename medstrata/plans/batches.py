@@ -41,11 +41,11 @@ def rejected_visit_batches(visit_inserts: DataFrame) -> DataFrame:
 
 
 def rejected_amount_texts(visit_inserts: DataFrame) -> DataFrame:
-    """The offending amount texts of rejected batches, with their counts."""
+    """Per rejected batch: its invalid amount texts counted, with the smallest as an example."""
     return (
         visit_inserts.where(~amount_text_is_valid("total_amount"))
-        .groupBy("batch_id", F.col("total_amount").alias("amount_text"))
-        .agg(_rows().alias("n_rows"))
+        .groupBy("batch_id")
+        .agg(_rows().alias("n_rows"), F.min("total_amount").alias("amount_text"))
     )
 
 

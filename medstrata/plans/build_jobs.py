@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medstrata.plans.pipeline import Layout, checked_refresh, load_pending, publish_staging, build_mart, reset_raw_tables
+from medstrata.operators.quality import store_split
+from medstrata.plans import reports
+from medstrata.plans.pipeline import Layout, build_mart, checked_refresh, load_pending, publish_staging, reset_raw_tables
 from medstrata.sources.catalog import Warehouse, layer_name
 from medstrata.sources.declared import read_declarations, schema_matches
 from medstrata.sources.files import fresh_workspace, read_table, table_path
-from medstrata.sources.schemas import PATIENT_INSERTS, VISIT_INSERTS
+from medstrata.sources.schemas import PATIENT_INSERTS, RAW_PATIENTS, RAW_VISITS, VISIT_INSERTS
 
 
 def warehouse_for(spark: SparkSession, purpose: str) -> Warehouse:
@@ -106,3 +108,42 @@ def model_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     attach_raw_sources(warehouse, folder, layout)
     patients, _ = publish_staging(warehouse, layout)
     return spark.table(patients)
+
+
+def _published(spark: SparkSession, folder: str, purpose: str) -> tuple[Warehouse, str, str]:
+    warehouse = warehouse_for(spark, purpose)
+    attach_raw_sources(warehouse, folder)
+    patients, visits = publish_staging(warehouse)
+    return warehouse, patients, visits
+
+
+def stg_patients_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the staging views over the raw tables and read stg_patients."""
+    _, patients, _ = _published(spark, folder, "stg")
+    return spark.table(patients)
+
+
+def stg_visits_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the staging views over the raw tables and read stg_visits."""
+    _, _, visits = _published(spark, folder, "stg")
+    return spark.table(visits)
+
+
+def fct_patient_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the views, replace analytics.fct_patient_summary, and read it back."""
+    warehouse, _, _ = _published(spark, folder, "mart")
+    return spark.read.parquet(build_mart(warehouse))
+
+
+def visits_quality_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean and quarantined visits; returns every visit row with its reason."""
+    tagged = reports.visits_quality(
+        read_table(spark, folder, "raw_patients", RAW_PATIENTS), read_table(spark, folder, "raw_visits", RAW_VISITS)
+    )
+    return store_split(tagged, f"{fresh_workspace(spark, 'visit-quality')}/raw_visits")
+
+
+def patients_quality_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean and quarantined patients; returns every patient row with its reason."""
+    tagged = reports.patients_quality(read_table(spark, folder, "raw_patients", RAW_PATIENTS))
+    return store_split(tagged, f"{fresh_workspace(spark, 'patient-quality')}/raw_patients")

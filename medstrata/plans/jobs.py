@@ -66,15 +66,15 @@ def source_scan_visits_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- models and mart tests
 
 
-def stg_patients_job(spark: SparkSession, folder: str) -> DataFrame:
+def stg_patients_rows(spark: SparkSession, folder: str) -> DataFrame:
     return models.stg_patients(_patients(spark, folder))
 
 
-def stg_visits_job(spark: SparkSession, folder: str) -> DataFrame:
+def stg_visits_rows(spark: SparkSession, folder: str) -> DataFrame:
     return models.stg_visits(_visits(spark, folder))
 
 
-def fct_patient_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+def fct_patient_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _mart(spark, folder)
 
 
@@ -196,11 +196,11 @@ def column_null_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.column_null_profile(_patients(spark, folder), _visits(spark, folder))
 
 
-def visits_quality_split_job(spark: SparkSession, folder: str) -> DataFrame:
+def visits_quality_split_rows(spark: SparkSession, folder: str) -> DataFrame:
     return reports.visits_quality(_patients(spark, folder), _visits(spark, folder))
 
 
-def patients_quality_split_job(spark: SparkSession, folder: str) -> DataFrame:
+def patients_quality_split_rows(spark: SparkSession, folder: str) -> DataFrame:
     return reports.patients_quality(_patients(spark, folder))
 
 

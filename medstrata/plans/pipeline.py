@@ -14,6 +14,7 @@ visible; a failed write leaves the previous mart in place.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from medstrata.plans import models
 from medstrata.plans.batches import (
     PATIENT_COLUMNS,
     VISIT_COLUMNS,
+    rejected_amount_texts,
     typed_visit_batch,
     visit_batch_verdicts,
 )
@@ -56,6 +58,8 @@ REPORT_SCHEMA = StructType(
     ]
 )
 
+log = logging.getLogger(__name__)
+
 LOAD_REPORT_SCHEMA = "table_name string, batch_id bigint, rows_in bigint, rows_loaded bigint, status string"
 
 
@@ -103,6 +107,10 @@ def load_pending(
     if visit_inserts is not None:
         rows = typed_visit_batch(visit_inserts).select(*VISIT_COLUMNS)
         _append_stamped(warehouse, f"`{raw}`.`{layout.visits}`", rows, VISIT_COLUMNS, stamp)
+        for r in rejected_amount_texts(visit_inserts).collect():
+            log.warning(
+                "visit batch %s rejected: %s invalid amount texts, such as %r", r["batch_id"], r["n_rows"], r["amount_text"]
+            )
     return batch_report(patient_inserts, visit_inserts, layout)
 
 

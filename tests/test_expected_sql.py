@@ -11,9 +11,9 @@ JOBS = {
     "check_sources": jobs.check_sources_job,
     "source_scan_patients": jobs.source_scan_patients_job,
     "source_scan_visits": jobs.source_scan_visits_job,
-    "stg_patients": jobs.stg_patients_job,
-    "stg_visits": jobs.stg_visits_job,
-    "fct_patient_summary": jobs.fct_patient_summary_job,
+    "stg_patients": build_jobs.stg_patients_job,
+    "stg_visits": build_jobs.stg_visits_job,
+    "fct_patient_summary": build_jobs.fct_patient_summary_job,
     "mart_check_unique": jobs.mart_check_unique_job,
     "mart_check_not_null": jobs.mart_check_not_null_job,
     "fct_patient_summary_as_of": jobs.fct_patient_summary_as_of_job,
@@ -40,8 +40,8 @@ JOBS = {
     "conflicting_patient_records": jobs.conflicting_patient_records_job,
     "exact_duplicate_visit_rows": jobs.exact_duplicate_visit_rows_job,
     "column_null_profile": jobs.column_null_profile_job,
-    "visits_quality_split": jobs.visits_quality_split_job,
-    "patients_quality_split": jobs.patients_quality_split_job,
+    "visits_quality_split": build_jobs.visits_quality_split_job,
+    "patients_quality_split": build_jobs.patients_quality_split_job,
     "daily_visit_activity": jobs.daily_visit_activity_job,
     "monthly_visit_summary": jobs.monthly_visit_summary_job,
     "spend_by_diagnosis_code": jobs.spend_by_diagnosis_code_job,
