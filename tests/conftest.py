@@ -28,3 +28,10 @@ def spark():
     if not (session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="medstrata-tests-"))
     yield session
+
+
+@pytest.fixture
+def warehouse(spark):
+    from tests.warehouses import fresh_warehouse
+
+    return fresh_warehouse(spark)
