@@ -66,17 +66,8 @@ def source_scan_visits_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- models and mart tests
 
 
-def stg_patients_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return models.stg_patients(_patients(spark, folder))
 
 
-def stg_visits_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return models.stg_visits(_visits(spark, folder))
-
-
-def fct_patient_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart(spark, folder)
-
 
 def mart_check_unique_job(spark: SparkSession, folder: str) -> DataFrame:
     return unique_violations(_mart(spark, folder), "patient_id")
@@ -196,12 +187,6 @@ def column_null_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.column_null_profile(_patients(spark, folder), _visits(spark, folder))
 
 
-def visits_quality_split_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.visits_quality(_patients(spark, folder), _visits(spark, folder))
-
-
-def patients_quality_split_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.patients_quality(_patients(spark, folder))
 
 
 # ---------------------------------------------------------------- activity and estimates

@@ -18,6 +18,7 @@ from medstrata.sources.schemas import RAW_SCHEMAS
 from tests import fixtures as fx
 from tests.warehouses import LAYOUT, LOAD_TIME, declarations, golden_inserts
 
+
 def mart_rows(wh):
     return Counter(tuple(r) for r in wh.table("t_analytics", "fct_patient_summary").collect())
 
