@@ -19,6 +19,8 @@ files and state of the last committed batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,7 @@ from medstrata.functions.dates import strict_date
 from medstrata.operators.joins import mark_known
 from medstrata.operators.quality import CLEAN, first_broken_rule
 from medstrata.plans.models import stg_visits, summary_from_totals, visit_totals
+from medstrata.sources.catalog import Warehouse
 from medstrata.sources.schemas import MONEY_TOTAL, RAW_VISITS
 
 EPOCH = "epoch"
@@ -41,19 +44,31 @@ def read_visit_stream(spark: SparkSession, landing: str, files_per_batch: int =
     )
 
 
-def _epoch_writer(changes: str):
+def _epoch_writer(changes: str, after_batch: Callable[[], object] | None):
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/{EPOCH}={epoch_id}")
+        if after_batch is not None:
+            after_batch()
 
     return write
 
 
-def run_changes(aggregated: DataFrame, changes: str, checkpoint: str) -> StreamingQuery:
-    """Run a streaming aggregation until the landed files are consumed."""
+def run_changes(
+    aggregated: DataFrame,
+    changes: str,
+    checkpoint: str,
+    after_batch: Callable[[], object] | None = None,
+) -> StreamingQuery:
+    """Run a streaming aggregation until the landed files are consumed.
+
+    ``after_batch`` runs once each batch's changes are stored, for example to
+    republish a table built from the current values; a replayed batch runs
+    it again over the same stored changes, so it must be idempotent.
+    """
     return (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_epoch_writer(changes))
+        .foreachBatch(_epoch_writer(changes, after_batch))
         .trigger(availableNow=True)
         .start()
     )
@@ -80,6 +95,19 @@ def patient_summary(spark: SparkSession, staged_patients: DataFrame, changes: st
     return summary_from_totals(staged_patients, current_values(spark, changes, ["patient_id"]))
 
 
+def summary_publisher(warehouse: Warehouse, staged_patients: DataFrame, changes: str, layer: str | None, name: str):
+    """A callback that replaces the summary table from the current totals.
+
+    It rebuilds from one row per patient id (the streamed totals), not from
+    the visits, and swaps the table in whole like any mart replacement.
+    """
+
+    def publish() -> str:
+        return warehouse.replace_table(layer, name, patient_summary(warehouse.spark, staged_patients, changes))
+
+    return publish
+
+
 # ---------------------------------------------------------------- daily activity
 
 
