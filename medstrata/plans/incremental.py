@@ -8,9 +8,11 @@ is written to a fresh folder and swapped in like any replacement.
 Progress is kept in a ledger table next to the mart, one row per applied
 batch. A run first records its batches as 'started' with the run's load
 time, then appends them, swaps the mart and records them 'applied'. A run
-resumed after a stop finds its 'started' batches: raw rows stamped with that
-load time show whether the append already happened, so no batch is appended
-or merged twice.
+resumed after a stop takes up exactly the batches recorded as 'started' (new
+arrivals wait for the next run): raw rows stamped with that load time show
+whether the append already happened, so no batch is appended or merged
+twice. Batch ids are load-run metadata, a handful per run, so the ledger's
+rows for a run are read to the driver.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ from medstrata.plans.batches import (
     summary_for_ids,
     typed_visit_batch,
 )
+from medstrata.plans.models import patient_summary_from_raw
 from medstrata.plans.pipeline import Layout
 from medstrata.sources.catalog import Warehouse, layer_name
-from medstrata.plans.models import patient_summary_from_raw
 from medstrata.sources.schemas import INGEST_COLUMN, PATIENT_SUMMARY
 
 SUMMARY_COLUMNS = PATIENT_SUMMARY.fieldNames()
@@ -100,11 +102,17 @@ def incremental_update(
             .distinct()
             .collect()
         ]
-        if not run:
+        if not run and warehouse.exists(mart_layer, layout.summary):
             return warehouse.location(mart_layer, layout.summary)
         _record(warehouse, layout, _ledger_rows(spark, run, stamp, "started"))
     stamp_col = F.lit(stamp).cast("timestamp_ntz").alias(INGEST_COLUMN)
 
+    def in_run(rows: DataFrame, table: str) -> DataFrame:
+        return rows.where(F.col("batch_id").isin([b for t, b in run if t == table]))
+
+    new_patients = in_run(new_patients, layout.patients)
+    new_visits = in_run(new_visits, layout.visits)
+
     patient_rows = new_patients.select(*PATIENT_COLUMNS, stamp_col)
     visit_rows = typed_visit_batch(new_visits).select(*VISIT_COLUMNS, stamp_col)
     for table, rows, cols in (

@@ -69,3 +69,22 @@ def test_resume_after_stop_applies_each_batch_once(spark, warehouse):
     again = incremental_update(warehouse, np, nv, LAYOUT)
     assert Counter(tuple(r) for r in spark.read.parquet(again).collect()) == mart
     assert warehouse.table("t_raw", "raw_visits").count() == 6
+
+
+def test_resume_leaves_later_batches_for_the_next_run(spark, warehouse):
+    p, v = golden_inserts(spark)
+    load_pending(warehouse, p, v, LAYOUT, LOAD_TIME)
+    publish_staging(warehouse, LAYOUT)
+    build_mart(warehouse, LAYOUT)
+    np, nv = new_batches(spark)
+    later = spark.createDataFrame([(9, "V2004", "P101", "2026-08-04", "A01", "5.00")], VISIT_SCHEMA)
+    first_p, first_v = np.where("batch_id = 7"), nv.where("batch_id = 7")
+    with pytest.raises(Exception):
+        incremental_update(StopOnce(spark, warehouse.root), first_p, first_v, LAYOUT)
+    incremental_update(warehouse, np, nv.unionByName(later), LAYOUT)
+    assert warehouse.table("t_raw", "raw_visits").count() == 6
+    incremental_update(warehouse, np, nv.unionByName(later), LAYOUT)
+    assert warehouse.table("t_raw", "raw_visits").count() == 7
+    location = incremental_update(warehouse, np, nv.unionByName(later), LAYOUT)
+    assert warehouse.table("t_raw", "raw_visits").count() == 7
+    assert Counter(tuple(r) for r in spark.read.parquet(location).collect()) == full_rebuild(warehouse)
