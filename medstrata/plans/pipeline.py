@@ -60,7 +60,6 @@ REPORT_SCHEMA = StructType(
 
 log = logging.getLogger(__name__)
 
-LOAD_REPORT_SCHEMA = "table_name string, batch_id bigint, rows_in bigint, rows_loaded bigint, status string"
 
 
 class RefreshFailed(RuntimeError):
