@@ -1,9 +1,10 @@
 """Load-health profile of table columns: NULL, blank and distinct counts.
 
-All columns of a table are profiled in one pass. Distinct counts are exact:
-the table is unpivoted to (column, value) pairs of non-NULL values, which are
-deduplicated and counted per column, so each value crosses the shuffle at
-most once per task after map-side deduplication.
+All columns of a table are profiled in one aggregate over one scan. The
+distinct counts are exact: Spark plans several ``count(DISTINCT ...)`` in
+one aggregate by expanding each row once per column and deduplicating
+(column, value) pairs with map-side partial aggregation before the shuffle,
+so values keep their own types and are never turned into text.
 """
 
 from __future__ import annotations
@@ -16,61 +17,38 @@ from pyspark.sql.types import StringType
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, column_name, n_rows, n_null, n_blank, n_distinct) per column."""
     fields = df.schema.fields
-    totals = df.select(
+    cols = [F.col(f"`{f.name}`") for f in fields]
+    totals = df.agg(
         F.count(F.lit(1)).alias("n_rows"),
-        *[F.count(F.col(f"`{f.name}`")).alias(f"nn_{i}") for i, f in enumerate(fields)],
+        *[F.count(c).alias(f"nn_{i}") for i, c in enumerate(cols)],
         *[
             (
-                F.count(F.when(F.trim(F.col(f"`{f.name}`")) == "", 1))
+                F.count(F.when(F.trim(c) == "", 1))
                 if isinstance(f.dataType, StringType)
                 else F.lit(0).cast("bigint")
             ).alias(f"bl_{i}")
-            for i, f in enumerate(fields)
+            for i, (f, c) in enumerate(zip(fields, cols))
         ],
+        *[F.count_distinct(c).alias(f"nd_{i}") for i, c in enumerate(cols)],
     )
-    per_column = totals.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f.name).alias("column_name"),
-                        (F.col("n_rows") - F.col(f"nn_{i}")).alias("n_null"),
-                        F.col(f"bl_{i}").cast("bigint").alias("n_blank"),
-                    )
-                    for i, f in enumerate(fields)
-                ]
-            )
-        ).alias("c"),
-        "n_rows",
-    ).select("c.column_name", "n_rows", "c.n_null", "c.n_blank")
-
-    values = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f.name).alias("column_name"),
-                        F.col(f"`{f.name}`").cast("string").alias("value"),
-                    )
-                    for f in fields
-                ]
-            )
-        ).alias("v")
-    ).select("v.column_name", "v.value")
-    distinct = (
-        values.where(F.col("value").isNotNull())
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("n_distinct"))
-    )
-    return (
-        per_column.join(distinct, "column_name", "left")
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "column_name",
-            "n_rows",
-            "n_null",
-            "n_blank",
-            F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
+    per_column = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(f.name).alias("column_name"),
+                    (F.col("n_rows") - F.col(f"nn_{i}")).alias("n_null"),
+                    F.col(f"bl_{i}").cast("bigint").alias("n_blank"),
+                    F.col(f"nd_{i}").cast("bigint").alias("n_distinct"),
+                )
+                for i, f in enumerate(fields)
+            ]
         )
     )
+    return totals.select(per_column.alias("c"), "n_rows").select(
+        F.lit(table_name).alias("table_name"),
+        "c.column_name",
+        "n_rows",
+        "c.n_null",
+        "c.n_blank",
+        "c.n_distinct",
+    )
