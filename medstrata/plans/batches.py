@@ -208,10 +208,13 @@ def load_change_report(
 
     Only patient ids that the batches touch can change, so both marts are
     computed for those ids alone; every other group is equal before and after.
+    The accepted batch rows feed four semi joins and two unions, so they are
+    checkpointed once (to the shared checkpoint folder) instead of being
+    typed and verified again for each use.
     """
     new_patients = as_raw_rows(accepted_patient_rows(patient_inserts), PATIENT_COLUMNS)
-    new_visits = as_raw_rows(typed_visit_batch(visit_inserts), VISIT_COLUMNS)
-    ids = affected_patient_ids(new_patients, new_visits)
+    new_visits = as_raw_rows(typed_visit_batch(visit_inserts), VISIT_COLUMNS).checkpoint()
+    ids = affected_patient_ids(new_patients, new_visits).checkpoint()
     before = summary_for_ids(raw_patients, raw_visits, ids)
     after = summary_for_ids(
         raw_patients.unionByName(new_patients), raw_visits.unionByName(new_visits), ids
