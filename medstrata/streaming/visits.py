@@ -74,14 +74,39 @@ def run_changes(
     )
 
 
-def current_values(spark: SparkSession, changes: str, keys: list[str]) -> DataFrame:
-    """Each key's row from the latest epoch that changed it."""
+def current_values(spark: SparkSession, changes: str, keys: list[str], snapshot: str | None = None) -> DataFrame:
+    """Each key's row from the latest epoch that changed it.
+
+    With a ``snapshot`` written by ``compact_changes``, only the epochs after
+    it are read from the log (partition pruning on ``epoch``).
+    """
     log = spark.read.parquet(changes)
+    if snapshot is not None:
+        upto = snapshot_epoch(snapshot)
+        log = log.where(F.col(EPOCH) > upto).unionByName(spark.read.parquet(snapshot).withColumn(EPOCH, F.lit(upto)))
     values = [c for c in log.columns if c not in keys and c != EPOCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def snapshot_epoch(snapshot: str) -> int:
+    return int(snapshot.rstrip("/").rsplit("=", 1)[1])
+
+
+def compact_changes(
+    spark: SparkSession, changes: str, snapshots: str, keys: list[str], previous: str | None = None
+) -> str:
+    """Write the current value of every key as of the latest stored epoch.
+
+    Returns the snapshot folder (``<snapshots>/upto=<epoch>``); readers then
+    skip every epoch up to it. Nothing is deleted: the log stays the record.
+    """
+    upto = spark.read.parquet(changes).agg(F.max(EPOCH)).first()[0]
+    path = f"{snapshots}/upto={upto}"
+    current_values(spark, changes, keys, previous).write.mode("overwrite").parquet(path)
+    return path
+
+
 # ---------------------------------------------------------------- patient summary
 
 
@@ -120,8 +145,11 @@ def daily_pairs_state(visits: DataFrame) -> DataFrame:
     )
 
 
-def daily_activity(spark: SparkSession, changes: str) -> DataFrame:
-    pairs = current_values(spark, changes, ["visit_date", "patient_id"])
+DAILY_KEYS = ["visit_date", "patient_id"]
+
+
+def daily_activity(spark: SparkSession, changes: str, snapshot: str | None = None) -> DataFrame:
+    pairs = current_values(spark, changes, DAILY_KEYS, snapshot)
     return pairs.groupBy("visit_date").agg(
         F.sum("visit_rows").cast("bigint").alias("visit_rows"),
         F.sum("visits").cast("bigint").alias("visits"),
@@ -140,8 +168,8 @@ def visit_variants_state(visits: DataFrame) -> DataFrame:
     return visits.where(F.col("visit_id").isNotNull()).groupBy(*VARIANT).agg(F.count(F.lit(1)).alias("n"))
 
 
-def duplicate_visit_ids(spark: SparkSession, changes: str) -> DataFrame:
-    variants = current_values(spark, changes, VARIANT)
+def duplicate_visit_ids(spark: SparkSession, changes: str, snapshot: str | None = None) -> DataFrame:
+    variants = current_values(spark, changes, VARIANT, snapshot)
     return (
         variants.groupBy("visit_id")
         .agg(F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_variants"))
