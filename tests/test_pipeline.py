@@ -86,6 +86,7 @@ def test_edge_refresh_publishes_and_reports_failures(spark, warehouse):
 
 
 def test_rejected_visit_batch_writes_nothing(spark, warehouse):
+    # Made-up batches; batch 2 holds an amount text that is not a number.
     v = spark.createDataFrame(
         [(1, "V1", "P1", "2025-01-01", None, "1.00"), (2, "V2", "P1", "2025-01-01", None, "n/a"), (2, "V3", "P1", "2025-01-01", None, "2.00")],
         "batch_id bigint, visit_id string, patient_id string, visit_date string, diagnosis_code string, total_amount string",

@@ -23,6 +23,7 @@ def test_sources_pass_with_exact_counts(spark, scale):
 
 
 def test_wrong_type_and_missing_table_fail(spark):
+    # A made-up broken source folder: amounts stored as double, patients table absent.
     folder = tempfile.mkdtemp(prefix="medstrata-sources-")
     declared = spark.read.parquet(f"{scale_dir('sf0.001')}/source_columns.parquet")
     declared.write.parquet(f"{folder}/source_columns.parquet")
