@@ -37,6 +37,7 @@ def visit_batch_verdicts(visit_inserts: DataFrame) -> DataFrame:
 
 
 def rejected_visit_batches(visit_inserts: DataFrame) -> DataFrame:
+    """Visit batches a load would reject whole: their rows and invalid amount texts counted."""
     return visit_batch_verdicts(visit_inserts).where(~F.col("accepted")).select("batch_id", "batch_rows", "bad_rows")
 
 
@@ -63,6 +64,7 @@ def typed_visit_batch(visit_inserts: DataFrame) -> DataFrame:
 
 
 def accepted_patient_rows(patient_inserts: DataFrame) -> DataFrame:
+    """Patient batches are never rejected: every pending row, with its batch."""
     return patient_inserts.select("batch_id", *PATIENT_COLUMNS)
 
 

@@ -78,6 +78,10 @@ def upper_names(raw_patients: DataFrame) -> DataFrame:
 
 
 def concat_full_name(raw_patients: DataFrame) -> DataFrame:
+    """Each patient row with its display name: upper first name, a space, upper last name.
+
+    NULL when either name is NULL; padded names keep their spaces.
+    """
     return raw_patients.select(
         "patient_id", "first_name", "last_name", full_name("first_name", "last_name").alias("full_name")
     )
@@ -98,16 +102,19 @@ def patient_visit_pairs(raw_patients: DataFrame, raw_visits: DataFrame) -> DataF
 
 
 def visit_ids_per_patient(raw_visits: DataFrame) -> DataFrame:
+    """Per patient id as stored (NULL one group): visit rows, and rows carrying a visit id."""
     return raw_visits.groupBy("patient_id").agg(
         _rows().alias("visit_rows"), F.count("visit_id").alias("visits")
     )
 
 
 def spend_per_patient(raw_visits: DataFrame) -> DataFrame:
+    """Per patient id as stored (NULL one group): exact sum of known amounts, 0.00 when none."""
     return raw_visits.groupBy("patient_id").agg(_money_sum("total_amount").alias("total_spent"))
 
 
 def latest_visit_per_patient(raw_visits: DataFrame) -> DataFrame:
+    """Per patient id as stored (NULL one group): latest strictly parsed visit date."""
     return raw_visits.groupBy("patient_id").agg(
         F.max(strict_date("visit_date")).alias("latest_visit_date")
     )
@@ -154,6 +161,7 @@ def visit_id_repeats(raw_visits: DataFrame) -> DataFrame:
 
 
 def raw_visit_null_keys(raw_visits: DataFrame) -> DataFrame:
+    """Visit rows lacking a visit id (not counted) or a patient id (never joined), and which."""
     vid, pid = F.col("visit_id").isNull(), F.col("patient_id").isNull()
     return raw_visits.where(vid | pid).select(
         "visit_id",
@@ -198,6 +206,10 @@ def patient_id_near_matches(raw_patients: DataFrame, raw_visits: DataFrame) -> D
 
 
 def patients_without_visits(raw_patients: DataFrame, raw_visits: DataFrame) -> DataFrame:
+    """Non-NULL patient ids that no visit row names exactly, with their patient row counts.
+
+    These show in the mart with zero totals.
+    """
     named = raw_visits.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
     return (
         raw_patients.where(F.col("patient_id").isNotNull())
@@ -221,11 +233,13 @@ def conflicting_patient_records(raw_patients: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_visit_rows(raw_visits: DataFrame) -> DataFrame:
+    """Visit rows loaded more than once with all six columns equal (NULLs equal), with copies."""
     cols = ["visit_id", "patient_id", "visit_date", "diagnosis_code", "total_amount", "created_at"]
     return raw_visits.groupBy(*cols).agg(_rows().alias("n_copies")).where(F.col("n_copies") > 1)
 
 
 def column_null_profile(raw_patients: DataFrame, raw_visits: DataFrame) -> DataFrame:
+    """NULL, blank and distinct counts for every column of both raw tables."""
     return column_profile(raw_patients, "raw_patients").unionByName(column_profile(raw_visits, "raw_visits"))
 
 
@@ -275,6 +289,7 @@ def patients_quality(raw_patients: DataFrame) -> DataFrame:
 
 
 def daily_visit_activity(raw_visits: DataFrame) -> DataFrame:
+    """Per parsed visit date (NULL one group): rows, visits with an id, distinct patients, spend."""
     return raw_visits.groupBy(strict_date("visit_date").alias("visit_date")).agg(
         _rows().alias("visit_rows"),
         F.count("visit_id").alias("visits"),
@@ -284,6 +299,10 @@ def daily_visit_activity(raw_visits: DataFrame) -> DataFrame:
 
 
 def monthly_visit_summary(raw_visits: DataFrame) -> DataFrame:
+    """Per month of a valid visit date: visits, distinct patients, spend and late-loaded rows.
+
+    A row is late when loaded more than 30 days after midnight of its visit date.
+    """
     dated = raw_visits.withColumn("visit_date", strict_date("visit_date")).where(F.col("visit_date").isNotNull())
     return dated.groupBy(F.trunc("visit_date", "month").alias("month")).agg(
         F.count("visit_id").alias("visits"),
@@ -294,6 +313,7 @@ def monthly_visit_summary(raw_visits: DataFrame) -> DataFrame:
 
 
 def spend_by_diagnosis_code(raw_visits: DataFrame) -> DataFrame:
+    """Per diagnosis code exactly as recorded (NULL one group): rows, visits, spend, latest date."""
     return raw_visits.groupBy("diagnosis_code").agg(
         _rows().alias("visit_rows"),
         F.count("visit_id").alias("visits"),
@@ -325,6 +345,7 @@ def spend_by_normal_code(raw_visits: DataFrame) -> DataFrame:
 
 
 def late_visit_loads(raw_visits: DataFrame) -> DataFrame:
+    """Per load day (NULL one group): rows loaded, rows late for their visit date, largest lag in days."""
     dated = raw_visits.select(
         F.to_date("created_at").alias("load_date"), "created_at", strict_date("visit_date").alias("visit_date")
     )
@@ -390,6 +411,9 @@ def top_diagnosis_codes(raw_visits: DataFrame, min_share: float = 0.01) -> DataF
 
 
 def summary_control_totals(mart: DataFrame) -> DataFrame:
+    """One row of mart totals to reconcile after each refresh: rows, zero-visit rows, NULL
+    names, dates and ids, visits, exact spend, and ids held by more than one row.
+    """
     duplicate_ids = (
         mart.where(F.col("patient_id").isNotNull())
         .groupBy("patient_id")
@@ -411,6 +435,7 @@ def summary_control_totals(mart: DataFrame) -> DataFrame:
 
 
 def summary_by_gender(mart: DataFrame) -> DataFrame:
+    """The mart rolled up by gender as recorded (NULL one group): rows, visits, spend, active rows."""
     return mart.groupBy("gender").agg(
         _rows().alias("summary_rows"),
         F.sum("total_visits").cast("bigint").alias("total_visits"),
@@ -420,6 +445,7 @@ def summary_by_gender(mart: DataFrame) -> DataFrame:
 
 
 def visit_count_distribution(mart: DataFrame) -> DataFrame:
+    """How many mart rows have each visit count (0 included), with their spend."""
     return mart.groupBy("total_visits").agg(
         _rows().alias("summary_rows"), _money_sum("total_spent", MONEY_GRAND_TOTAL).alias("total_spent")
     )
