@@ -142,14 +142,14 @@ def visit_id_repeats(raw_visits: DataFrame) -> DataFrame:
     """Non-NULL visit ids held by more than one row, with their distinct variants.
 
     A variant is a distinct (patient_id, visit_date, diagnosis_code,
-    total_amount) with NULLs equal; grouping twice gives that exactly. Rows
-    are hash-partitioned by visit_id once and both groupings reuse that
-    partitioning: variants are nearly all distinct, so a map-side partial
-    aggregate would not shrink the first shuffle, and the second one is saved.
+    total_amount) with NULLs equal; grouping twice gives that exactly. The
+    first grouping spreads the rows by the whole variant, the second combines
+    per visit id after map-side partial aggregation, so even an id holding a
+    large share of all rows never lands in one task. (Partitioning by
+    visit_id once would save an exchange but gather such an id in one task.)
     """
     variants = (
         raw_visits.where(F.col("visit_id").isNotNull())
-        .repartition("visit_id")
         .groupBy("visit_id", "patient_id", "visit_date", "diagnosis_code", "total_amount")
         .agg(_rows().alias("n"))
     )
@@ -221,7 +221,7 @@ def patients_without_visits(raw_patients: DataFrame, raw_visits: DataFrame) -> D
 
 def conflicting_patient_records(raw_patients: DataFrame) -> DataFrame:
     """Patient ids with two or more distinct (full_name, gender, birth_date) variants."""
-    staged = stg_patients(raw_patients).where(F.col("patient_id").isNotNull()).repartition("patient_id")
+    staged = stg_patients(raw_patients).where(F.col("patient_id").isNotNull())
     variants = staged.groupBy(
         "patient_id", full_name("first_name", "last_name").alias("full_name"), "gender", "birth_date"
     ).agg(_rows().alias("n"))
