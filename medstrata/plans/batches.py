@@ -20,6 +20,7 @@ from medstrata.sources.schemas import SUMMARY_KEYS, SUMMARY_MEASURES
 def _rows():
     return F.count(F.lit(1))
 
+
 VISIT_COLUMNS = ["visit_id", "patient_id", "visit_date", "diagnosis_code", "total_amount"]
 PATIENT_COLUMNS = ["patient_id", "first_name", "last_name", "gender", "dob"]
 

@@ -24,6 +24,7 @@ from medstrata.sources.schemas import MONEY_GRAND_TOTAL, MONEY_TOTAL
 def _rows():
     return F.count(F.lit(1))
 
+
 # A visit row is loaded late when it arrives more than this long after midnight of its visit date.
 LATE_AFTER = "INTERVAL 30 DAYS"
 
