@@ -110,8 +110,7 @@ class Warehouse:
         location = self.fresh_location(layer, name)
         result.write.parquet(location)
         qualified = _q(layer, name)
-        stored = self.spark.read.parquet(location)
-        if self.exists(layer, name) and _same_columns(self.table(layer, name), stored):
+        if self.exists(layer, name) and _same_columns(self.table(layer, name), result):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {qualified}")
         else:
