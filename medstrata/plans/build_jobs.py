@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from medstrata.operators.quality import store_split
 from medstrata.plans import reports
-from medstrata.plans.pipeline import Layout, build_mart, checked_refresh, load_pending, publish_staging, reset_raw_tables
+from medstrata.plans.refresh import Layout, build_mart, checked_refresh, load_pending, publish_staging, reset_raw_tables
 from medstrata.sources.catalog import Warehouse, layer_name
 from medstrata.sources.declared import read_declarations, schema_matches
 from medstrata.sources.files import fresh_workspace, read_table, table_path

@@ -30,7 +30,7 @@ from medstrata.plans.batches import (
     typed_visit_batch,
 )
 from medstrata.plans.models import patient_summary_from_raw
-from medstrata.plans.pipeline import Layout
+from medstrata.plans.refresh import Layout
 from medstrata.sources.catalog import Warehouse, layer_name
 from medstrata.sources.schemas import INGEST_COLUMN, PATIENT_SUMMARY
 

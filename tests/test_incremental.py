@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from medstrata.plans.incremental import incremental_update
 from medstrata.plans.models import patient_summary_from_raw
-from medstrata.plans.pipeline import build_mart, load_pending, publish_staging
+from medstrata.plans.refresh import build_mart, load_pending, publish_staging
 from medstrata.sources.catalog import Warehouse
 from tests.warehouses import LAYOUT, LOAD_TIME, golden_inserts
 

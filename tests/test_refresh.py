@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from medstrata.plans.pipeline import (
+from medstrata.plans.refresh import (
     RefreshFailed,
     build_mart,
     checked_refresh,

@@ -1,6 +1,6 @@
 """A small warehouse of made-up rows for the write-path tests."""
 
-from medstrata.plans.pipeline import Layout, reset_raw_tables
+from medstrata.plans.refresh import Layout, reset_raw_tables
 from medstrata.sources.catalog import Warehouse
 from medstrata.sources.declared import read_declarations
 from medstrata.sources.files import fresh_workspace
