@@ -113,3 +113,32 @@ def test_names(spark, first, last, want):
     df = spark.createDataFrame([(first, last)], "f string, l string")
     assert df.select(full_name("f", "l")).first()[0] == want
     assert df.select(upper_name("f")).first()[0] == first.upper().replace("ß", "SS") or first == "straße"
+
+
+def _python_amount(text):
+    """Independent statement of the amount rule with Python decimals."""
+    import re
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+
+    if text is None:
+        return True, None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t):
+        return False, None
+    try:
+        value = Decimal(t).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    except InvalidOperation:
+        return False, None
+    if abs(value) >= Decimal(10) ** 8:
+        return False, None
+    return True, value
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789+-., ", min_size=0, max_size=14), min_size=1, max_size=40))
+def test_amount_parser_matches_decimal_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(parse_amount_text("t").alias("v"), amount_text_is_valid("t").alias("ok")).collect()
+    for text, row in zip(texts, got):
+        ok, value = _python_amount(text)
+        assert (row["ok"], row["v"]) == (ok, value), text
