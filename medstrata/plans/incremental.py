@@ -1,17 +1,21 @@
 """Bringing the stored mart up to date with new load runs, without a full rebuild.
 
-Only patient ids named by the new batch rows can change in the mart, so
-only their groups are recomputed, from those ids' raw rows alone (found
-with a semi join); every other stored row is kept as it is. The merged mart
-is written to a fresh folder and swapped in like any replacement.
+Only patient ids named by the new batch rows can change in the mart. The
+mart is grouped from per-patient visit totals (count, sum, latest date),
+which the build stores beside it; they are additive, so a run adds the new
+visit rows' totals to them and never reads the visits loaded before. The
+touched ids' groups are then regrouped from their patient rows (a semi join
+on the patient table, which is far smaller than the visits) and the new
+totals; every other stored mart row is kept. Totals and mart are written to
+fresh folders and swapped in like any replacement.
 
 Progress is kept in a ledger table next to the mart, one row per applied
 batch. A run first records its batches as 'started' with the run's load
 time, then appends them, swaps the mart and records them 'applied'. A run
 resumed after a stop takes up exactly the batches recorded as 'started' (new
 arrivals wait for the next run): raw rows stamped with that load time show
-whether the append already happened, so no batch is appended or merged
-twice. Batch ids are load-run metadata, a handful per run, so the ledger's
+whether the append already happened, and the totals' ``through`` column
+whether they already hold the run, so no batch is appended or added twice. Batch ids are load-run metadata, a handful per run, so the ledger's
 rows for a run are read to the driver.
 """
 
@@ -26,13 +30,20 @@ from medstrata.plans.batches import (
     PATIENT_COLUMNS,
     VISIT_COLUMNS,
     affected_patient_ids,
-    summary_for_ids,
+    restrict_to,
     typed_visit_batch,
 )
-from medstrata.plans.models import patient_summary_from_raw
-from medstrata.plans.refresh import Layout
+from medstrata.plans.models import (
+    SUMMARY_MEASURES,
+    patient_summary_from_raw,
+    stg_patients,
+    stg_visits,
+    summary_from_totals,
+    visit_totals,
+)
+from medstrata.plans.refresh import THROUGH, Layout, totals_name
 from medstrata.sources.catalog import Warehouse, layer_name
-from medstrata.sources.schemas import INGEST_COLUMN, PATIENT_SUMMARY
+from medstrata.sources.schemas import INGEST_COLUMN, MONEY_TOTAL, PATIENT_SUMMARY
 
 SUMMARY_COLUMNS = PATIENT_SUMMARY.fieldNames()
 
@@ -125,9 +136,12 @@ def incremental_update(
 
     ids = affected_patient_ids(patient_rows, visit_rows)
     patients, visits = warehouse.table(raw, layout.patients), warehouse.table(raw, layout.visits)
+    totals = _merged_totals(warehouse, layout, stg_visits(visit_rows), visits, stamp)
+    touched_totals = totals.join(ids, "patient_id", "left_semi")
+    recomputed = summary_from_totals(stg_patients(restrict_to(patients, ids)), touched_totals)
     if warehouse.exists(mart_layer, layout.summary):
         stored = spark.read.parquet(warehouse.location(mart_layer, layout.summary))
-        merged = merge_groups(stored, summary_for_ids(patients, visits, ids), ids)
+        merged = merge_groups(stored, recomputed, ids)
     else:
         merged = patient_summary_from_raw(patients, visits)
     location = warehouse.replace_table(layout.mart, layout.summary, merged.select(*SUMMARY_COLUMNS))
@@ -135,5 +149,41 @@ def incremental_update(
     return location
 
 
+def _merged_totals(warehouse: Warehouse, layout: Layout, new_visits: DataFrame, all_visits: DataFrame, stamp) -> DataFrame:
+    """Per-patient visit totals holding this run, stored; returns them read back.
+
+    Without stored totals they are derived once from the raw visits (which
+    already hold the run). Stored totals whose ``through`` is this run's load
+    time already hold it and are used as they are.
+    """
+    spark = warehouse.spark
+    mart_layer = layer_name(spark, layout.mart)
+    name = totals_name(layout)
+    stamp_col = F.lit(stamp).cast("timestamp_ntz").alias(THROUGH)
+    if not warehouse.exists(mart_layer, name):
+        fresh = visit_totals(stg_visits(all_visits)).select("*", stamp_col)
+        location = warehouse.replace_table(layout.mart, name, fresh)
+    else:
+        location = warehouse.location(mart_layer, name)
+        stored = spark.read.parquet(location)
+        through = stored.agg(F.max(THROUGH)).first()[0]
+        if through != stamp:
+            added = stored.drop(THROUGH).unionByName(visit_totals(new_visits))
+            merged = added.groupBy("patient_id").agg(
+                *[_combine(m).alias(f"__{m.name}") for m in SUMMARY_MEASURES]
+            )
+            location = warehouse.replace_table(layout.mart, name, merged.select("*", stamp_col))
+    return spark.read.parquet(location).drop(THROUGH)
+
+
+def _combine(measure):
+    combined = F.max(f"__{measure.name}") if measure.kind == "max" else F.sum(f"__{measure.name}")
+    return combined.cast(visit_totals_type(measure))
+
+
+def visit_totals_type(measure):
+    return {"count": "bigint", "sum": MONEY_TOTAL, "max": "date"}[measure.kind]
+
+
 def _ledger_rows(spark, run: list[tuple[str, int]], stamp, state: str) -> DataFrame:
     return spark.createDataFrame([(t, b, stamp, state) for t, b in run], LEDGER_SCHEMA)

@@ -60,6 +60,9 @@ REPORT_SCHEMA = StructType(
 
 log = logging.getLogger(__name__)
 
+# Column of the stored visit totals: the load time of the last run merged into them.
+THROUGH = "through"
+
 
 
 class RefreshFailed(RuntimeError):
@@ -230,14 +233,27 @@ def publish_staging(warehouse: Warehouse, layout: Layout = Layout()) -> tuple[st
     return p, v
 
 
+def totals_name(layout: Layout) -> str:
+    """The table of per-patient visit totals stored beside the mart."""
+    return f"{layout.summary}_visit_totals"
+
+
 def build_mart(warehouse: Warehouse, layout: Layout = Layout()) -> str:
-    """Replace the mart from the published staging views; returns its location."""
+    """Replace the mart from the published staging views; returns its location.
+
+    The per-patient visit totals the mart is grouped from are stored first,
+    beside the mart, so that incremental updates can add new visits to them
+    without reading all visits again. Their ``through`` is NULL: as of a full
+    build.
+    """
     spark = warehouse.spark
     stg = layer_name(spark, layout.staging)
-    mart = models.fct_patient_summary(
-        spark.table(f"`{stg}`.`{layout.stg_patients}`"), spark.table(f"`{stg}`.`{layout.stg_visits}`")
-    )
-    return warehouse.replace_table(layout.mart, layout.summary, mart)
+    patients = spark.table(f"`{stg}`.`{layout.stg_patients}`")
+    visits = spark.table(f"`{stg}`.`{layout.stg_visits}`")
+    totals = models.visit_totals(visits).withColumn(THROUGH, F.lit(None).cast("timestamp_ntz"))
+    totals_location = warehouse.replace_table(layout.mart, totals_name(layout), totals)
+    stored_totals = spark.read.parquet(totals_location).drop(THROUGH)
+    return warehouse.replace_table(layout.mart, layout.summary, models.summary_from_totals(patients, stored_totals))
 
 
 def mart_test_failures(mart: DataFrame) -> tuple[int, int]:
