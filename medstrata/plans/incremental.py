@@ -35,13 +35,11 @@ from medstrata.plans.batches import (
 )
 from medstrata.plans.models import (
     SUMMARY_MEASURES,
-    patient_summary_from_raw,
     stg_patients,
     stg_visits,
-    summary_from_totals,
     visit_totals,
 )
-from medstrata.plans.refresh import THROUGH, Layout, totals_name
+from medstrata.plans.refresh import THROUGH, Layout, publish_mart, totals_name
 from medstrata.sources.catalog import Warehouse, layer_name
 from medstrata.sources.schemas import INGEST_COLUMN, MONEY_TOTAL, PATIENT_SUMMARY
 
@@ -72,12 +70,6 @@ def _record(warehouse: Warehouse, layout: Layout, rows: DataFrame) -> None:
     warehouse.append(f"`{mart}`.`{name}`", rows, ["table_name", "batch_id", "loaded_at", "state"])
 
 
-def merge_groups(stored: DataFrame, recomputed: DataFrame, ids: DataFrame) -> DataFrame:
-    """Stored rows of untouched ids, plus the recomputed rows of the touched ones."""
-    kept = stored.join(ids, stored["patient_id"].eqNullSafe(ids["patient_id"]), "left_anti")
-    return kept.unionByName(recomputed.select(*stored.columns))
-
-
 def incremental_update(
     warehouse: Warehouse,
     patient_inserts: DataFrame,
@@ -136,44 +128,36 @@ def incremental_update(
 
     ids = affected_patient_ids(patient_rows, visit_rows)
     patients, visits = warehouse.table(raw, layout.patients), warehouse.table(raw, layout.visits)
-    totals = _merged_totals(warehouse, layout, stg_visits(visit_rows), visits, stamp)
-    touched_totals = totals.join(ids, "patient_id", "left_semi")
-    recomputed = summary_from_totals(stg_patients(restrict_to(patients, ids)), touched_totals)
+    totals = _totals_with_run(warehouse, layout, stg_visits(visit_rows), visits, stamp)
     if warehouse.exists(mart_layer, layout.summary):
-        stored = spark.read.parquet(warehouse.location(mart_layer, layout.summary))
-        merged = merge_groups(stored, recomputed, ids)
+        stored = spark.read.parquet(warehouse.location(mart_layer, layout.summary)).select(*SUMMARY_COLUMNS)
+        location = publish_mart(warehouse, layout, stg_patients(restrict_to(patients, ids)), totals, stored, ids)
     else:
-        merged = patient_summary_from_raw(patients, visits)
-    location = warehouse.replace_table(layout.mart, layout.summary, merged.select(*SUMMARY_COLUMNS))
+        location = publish_mart(warehouse, layout, stg_patients(patients), totals)
     _record(warehouse, layout, _ledger_rows(spark, run, stamp, "applied"))
     return location
 
 
-def _merged_totals(warehouse: Warehouse, layout: Layout, new_visits: DataFrame, all_visits: DataFrame, stamp) -> DataFrame:
-    """Per-patient visit totals holding this run, stored; returns them read back.
+def _totals_with_run(warehouse: Warehouse, layout: Layout, new_visits: DataFrame, all_visits: DataFrame, stamp) -> DataFrame:
+    """Per-patient visit totals holding this run, marked ``through`` its load time.
 
     Without stored totals they are derived once from the raw visits (which
     already hold the run). Stored totals whose ``through`` is this run's load
-    time already hold it and are used as they are.
+    time already hold it and are taken as they are; otherwise the run's new
+    visits are added to them.
     """
     spark = warehouse.spark
     mart_layer = layer_name(spark, layout.mart)
     name = totals_name(layout)
     stamp_col = F.lit(stamp).cast("timestamp_ntz").alias(THROUGH)
     if not warehouse.exists(mart_layer, name):
-        fresh = visit_totals(stg_visits(all_visits)).select("*", stamp_col)
-        location = warehouse.replace_table(layout.mart, name, fresh)
-    else:
-        location = warehouse.location(mart_layer, name)
-        stored = spark.read.parquet(location)
-        through = stored.agg(F.max(THROUGH)).first()[0]
-        if through != stamp:
-            added = stored.drop(THROUGH).unionByName(visit_totals(new_visits))
-            merged = added.groupBy("patient_id").agg(
-                *[_combine(m).alias(f"__{m.name}") for m in SUMMARY_MEASURES]
-            )
-            location = warehouse.replace_table(layout.mart, name, merged.select("*", stamp_col))
-    return spark.read.parquet(location).drop(THROUGH)
+        return visit_totals(stg_visits(all_visits)).select("*", stamp_col)
+    stored = spark.read.parquet(warehouse.location(mart_layer, name))
+    if stored.agg(F.max(THROUGH)).first()[0] == stamp:
+        return stored
+    added = stored.drop(THROUGH).unionByName(visit_totals(new_visits))
+    merged = added.groupBy("patient_id").agg(*[_combine(m).alias(f"__{m.name}") for m in SUMMARY_MEASURES])
+    return merged.select("*", stamp_col)
 
 
 def _combine(measure):

@@ -241,19 +241,42 @@ def totals_name(layout: Layout) -> str:
 def build_mart(warehouse: Warehouse, layout: Layout = Layout()) -> str:
     """Replace the mart from the published staging views; returns its location.
 
-    The per-patient visit totals the mart is grouped from are stored first,
-    beside the mart, so that incremental updates can add new visits to them
-    without reading all visits again. Their ``through`` is NULL: as of a full
-    build.
+    The per-patient visit totals the mart is grouped from are stored beside
+    it, so that incremental updates can add new visits to them without
+    reading all visits again (their ``through`` is NULL: as of a full build).
+    Both new versions are written in full before either table is repointed,
+    so a failed write leaves mart and totals as they were, together.
     """
     spark = warehouse.spark
     stg = layer_name(spark, layout.staging)
     patients = spark.table(f"`{stg}`.`{layout.stg_patients}`")
     visits = spark.table(f"`{stg}`.`{layout.stg_visits}`")
     totals = models.visit_totals(visits).withColumn(THROUGH, F.lit(None).cast("timestamp_ntz"))
-    totals_location = warehouse.replace_table(layout.mart, totals_name(layout), totals)
+    return publish_mart(warehouse, layout, patients, totals)
+
+
+def publish_mart(
+    warehouse: Warehouse, layout: Layout, staged_patients: DataFrame, totals: DataFrame, base: DataFrame | None = None,
+    ids: DataFrame | None = None,
+) -> str:
+    """Write new totals and the mart grouped from them, then repoint both tables.
+
+    With ``base`` and ``ids``, only the groups of those patient ids are
+    regrouped and the other rows of ``base`` (the stored mart) are kept.
+    """
+    spark = warehouse.spark
+    totals_location = warehouse.write_version(layout.mart, totals_name(layout), totals)
     stored_totals = spark.read.parquet(totals_location).drop(THROUGH)
-    return warehouse.replace_table(layout.mart, layout.summary, models.summary_from_totals(patients, stored_totals))
+    if ids is None:
+        mart = models.summary_from_totals(staged_patients, stored_totals)
+    else:
+        touched = models.summary_from_totals(staged_patients, stored_totals.join(ids, "patient_id", "left_semi"))
+        kept = base.join(ids, base["patient_id"].eqNullSafe(ids["patient_id"]), "left_anti")
+        mart = kept.unionByName(touched.select(*base.columns))
+    mart_location = warehouse.write_version(layout.mart, layout.summary, mart)
+    warehouse.publish_version(layout.mart, totals_name(layout), totals_location, totals)
+    warehouse.publish_version(layout.mart, layout.summary, mart_location, mart)
+    return mart_location
 
 
 def mart_test_failures(mart: DataFrame) -> tuple[int, int]:

@@ -106,9 +106,20 @@ class Warehouse:
 
         The new rows are complete on storage before the table points at them.
         """
+        location = self.write_version(configured_layer, name, result)
+        self.publish_version(configured_layer, name, location, result)
+        return location
+
+    def write_version(self, configured_layer: str | None, name: str, result: DataFrame) -> str:
+        """Write a complete new version of a table to a fresh folder, unpublished."""
         layer = self.ensure_layer(configured_layer)
         location = self.fresh_location(layer, name)
         result.write.parquet(location)
+        return location
+
+    def publish_version(self, configured_layer: str | None, name: str, location: str, result: DataFrame) -> None:
+        """Point the table at a written version (a catalog change only)."""
+        layer = self.ensure_layer(configured_layer)
         qualified = _q(layer, name)
         if self.exists(layer, name) and _same_columns(self.table(layer, name), result):
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
@@ -116,7 +127,6 @@ class Warehouse:
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
-        return location
 
     def location(self, layer: str, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_q(layer, name)}").where("col_name = 'Location'")

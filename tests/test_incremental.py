@@ -16,19 +16,19 @@ VISIT_SCHEMA = "batch_id bigint, visit_id string, patient_id string, visit_date
 
 
 class StopOnce(Warehouse):
-    """Fails the next table replacement part-way, as a stopped job would."""
+    """Fails the next write of the mart part-way, as a stopped job would."""
 
     stop = True
 
-    def replace_table(self, configured_layer, name, result):
-        if self.stop:
+    def write_version(self, configured_layer, name, result):
+        if self.stop and name == LAYOUT.summary:
             self.stop = False
             broken = result.repartition(3).select(
                 F.when(F.spark_partition_id() == 1, F.raise_error(F.lit("stopped"))).otherwise(F.col("patient_id")).alias("patient_id"),
                 *result.columns[1:],
             )
-            return super().replace_table(configured_layer, name, broken)
-        return super().replace_table(configured_layer, name, result)
+            return super().write_version(configured_layer, name, broken)
+        return super().write_version(configured_layer, name, result)
 
 
 def new_batches(spark):
