@@ -132,3 +132,26 @@ def test_failed_write_keeps_old_mart(spark, warehouse):
     with pytest.raises(Exception):
         warehouse.replace_table(LAYOUT.mart, "fct_patient_summary", broken)
     assert mart_rows(warehouse) == before
+
+
+def test_failed_mart_write_keeps_mart_and_totals_together(spark, warehouse):
+    from medstrata.plans.refresh import totals_name
+    from medstrata.sources.catalog import Warehouse
+
+    class FailingMartWrite(Warehouse):
+        def write_version(self, configured_layer, name, result):
+            if name == LAYOUT.summary:
+                result = result.select(F.raise_error(F.lit("made-up write failure")).alias("patient_id"), *result.columns[1:])
+            return super().write_version(configured_layer, name, result)
+
+    p, v = golden_inserts(spark)
+    load_pending(warehouse, p, v, LAYOUT, LOAD_TIME)
+    publish_staging(warehouse, LAYOUT)
+    build_mart(warehouse, LAYOUT)
+    before = (warehouse.location("t_analytics", "fct_patient_summary"), warehouse.location("t_analytics", totals_name(LAYOUT)))
+    load_pending(warehouse, None, v, LAYOUT, LOAD_TIME)
+    with pytest.raises(Exception):
+        build_mart(FailingMartWrite(spark, warehouse.root), LAYOUT)
+    after = (warehouse.location("t_analytics", "fct_patient_summary"), warehouse.location("t_analytics", totals_name(LAYOUT)))
+    assert after == before
+    assert mart_rows(warehouse) == Counter(fx.GOLDEN_SUMMARY)
