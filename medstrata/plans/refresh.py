@@ -10,6 +10,11 @@ any write if one fails), publish both staging views, replace the mart, then
 run the mart's two data tests on the stored result. Tests run after the
 mart is published, so a failing test fails the job but leaves the new mart
 visible; a failed write leaves the previous mart in place.
+
+``publish_mart`` stores the mart together with the per-patient visit totals
+it is grouped from: both new versions are written in full, then both tables
+are repointed, so the pair always matches. Incremental updates build on
+those totals.
 """
 
 from __future__ import annotations
