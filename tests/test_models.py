@@ -18,10 +18,7 @@ def test_golden_summary(spark):
     mart = models.patient_summary_from_raw(
         fx.patients_df(spark, fx.GOLDEN_PATIENTS), fx.visits_df(spark, fx.GOLDEN_VISITS)
     )
-    assert mart.schema == schemas.PATIENT_SUMMARY or [f.dataType for f in mart.schema] == [
-        f.dataType for f in schemas.PATIENT_SUMMARY
-    ]
-    assert mart.columns == schemas.PATIENT_SUMMARY.fieldNames()
+    assert [(f.name, f.dataType) for f in mart.schema] == [(f.name, f.dataType) for f in schemas.PATIENT_SUMMARY]
     assert rows(mart) == Counter(fx.GOLDEN_SUMMARY)
     assert unique_violations(mart, "patient_id").count() == 0
     assert not_null_violations(mart, "patient_id").count() == 0
