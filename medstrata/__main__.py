@@ -1,12 +1,15 @@
-"""Command line: run the load or the checked refresh against a folder of tables.
+"""Command line: load raw tables, build the summary mart and write reports.
 
-    python -m medstrata refresh <folder>   check sources, publish views, rebuild and test the mart
+    python -m medstrata refresh <folder>   check the folder's raw tables and build the mart over them
     python -m medstrata load <folder>      reset the raw tables and load the pending batches
-    python -m medstrata report <name> <folder>   print any named report
-
-The session comes from ``spark-submit`` or the local defaults; write jobs
-work under ``spark.checkpoint.dir``. ``refresh`` exits with status 1 when a
-check fails, after the new mart is published.
+    python -m medstrata append <folder>    append the pending batches to the raw tables
+    python -m medstrata rebuild <folder>   check and build over the raw tables as loaded
+    python -m medstrata update <folder>    append new batches and bring the mart up to date
+    python -m medstrata report <name> <folder>   any named report
+
+Each prints all rows of its result, or writes them as Parquet to a further
+argument ``<output>``. Loaded tables last as long as the session's catalog.
+``refresh`` and ``rebuild`` exit with status 1 when a check fails.
 """
 
 from __future__ import annotations
@@ -26,25 +29,33 @@ def _report_jobs() -> dict:
     }
 
 
+WRITE_JOBS = {
+    "refresh": build_jobs.checked_refresh_job,
+    "load": build_jobs.raw_load_reset_job,
+    "append": build_jobs.append_job,
+    "rebuild": build_jobs.rebuild_job,
+    "update": build_jobs.update_job,
+}
+
+
 def main(argv: list[str]) -> int:
-    if len(argv) < 2:
+    command, rest = (argv or [""])[0], argv[1:]
+    job = WRITE_JOBS.get(command)
+    if command == "report" and rest:
+        job, rest = _report_jobs().get(rest[0]), rest[1:]
+    if job is None or len(rest) not in (1, 2):
         print(__doc__)
         return 2
-    spark = SparkSession.builder.getOrCreate()
-    command = argv[0]
-    if command == "refresh":
-        report = build_jobs.checked_refresh_job(spark, argv[1]).collect()
-        for row in report:
+    result = job(SparkSession.builder.getOrCreate(), rest[0])
+    if len(rest) == 2:
+        result.write.parquet(rest[1])
+    else:
+        print("\t".join(result.columns))
+        for row in result.toLocalIterator():
             print("\t".join("" if v is None else str(v) for v in row))
-        return 0 if all(r["status"] == "pass" for r in report) else 1
-    if command == "load":
-        build_jobs.raw_load_reset_job(spark, argv[1]).show(1000, truncate=False)
-        return 0
-    if command == "report" and len(argv) == 3:
-        _report_jobs()[argv[1]](spark, argv[2]).show(100, truncate=False)
-        return 0
-    print(__doc__)
-    return 2
+    if command in ("refresh", "rebuild"):
+        return 0 if result.where("status <> 'pass'").isEmpty() else 1
+    return 0
 
 
 if __name__ == "__main__":

@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shape of an amount text after trimming.
-AMOUNT_TEXT_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+AMOUNT_TEXT_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Largest number of integer digits (leading zeros removed) that fits decimal(10,2).
 AMOUNT_INTEGER_DIGITS = 8
 AMOUNT_LIMIT = 10**8
@@ -34,7 +34,7 @@ def _parts(text: Column | str) -> tuple[Column, Column, Column]:
     trimmed = F.trim(_as_column(text))
     well_formed = trimmed.rlike(AMOUNT_TEXT_SHAPE)
     integer_digits = F.regexp_extract(trimmed, r"^[+-]?0*([0-9]*)", 1)
-    fraction = F.regexp_extract(trimmed, r"\.([0-9]+)$", 1)
+    fraction = F.regexp_extract(trimmed, r"\.([0-9]+)\z", 1)
     three_places = F.rpad(F.substring(fraction, 1, 3), 3, "0")
     integer_part = F.when(integer_digits == "", F.lit("0")).otherwise(integer_digits)
     magnitude = F.when(

@@ -14,8 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ICD-10-like shapes, with and without the dot after the category.
-DOTTED_CODE = r"^[A-Z][0-9][0-9A-Z](\.[0-9A-Z]{1,4})?$"
-UNDOTTED_CODE = r"^[A-Z][0-9][0-9A-Z][0-9A-Z]{1,4}$"
+DOTTED_CODE = r"^[A-Z][0-9][0-9A-Z](\.[0-9A-Z]{1,4})?\z"
+UNDOTTED_CODE = r"^[A-Z][0-9][0-9A-Z][0-9A-Z]{1,4}\z"
 CODE_SEPARATOR = ";"
 
 

@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shape of an accepted date text: four-digit year, one- or two-digit month and day.
-DATE_TEXT_SHAPE = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# Shape of an accepted date text: four-digit year, one- or two-digit month and day, and
+# nothing after it ('$' would allow a final newline).
+DATE_TEXT_SHAPE = "(?s)^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?!.)"
 
 
 def _as_column(text: Column | str) -> Column:

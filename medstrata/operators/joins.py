@@ -26,6 +26,16 @@ def left_join_balanced(left: DataFrame, right: DataFrame, key: str) -> DataFrame
     return matched.unionByName(unmatched)
 
 
+def mark_known_balanced(df: DataFrame, key: str, known_keys: DataFrame, flag: str = "known") -> DataFrame:
+    """``mark_known`` for batch tables, as a semi and an anti join against the keys as stored.
+
+    Without an aggregate above the shuffle, adaptive execution can split a hot key.
+    """
+    keys = known_keys.select(key)
+    known = df.join(keys, key, "left_semi").withColumn(flag, F.lit(True))
+    return known.unionByName(df.join(keys, key, "left_anti").withColumn(flag, F.lit(False)))
+
+
 def mark_known(df: DataFrame, key: str, known_keys: DataFrame, flag: str = "known") -> DataFrame:
     """Add a boolean ``flag``: whether ``key`` equals some value of ``known_keys[key]``.
 

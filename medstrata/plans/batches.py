@@ -9,6 +9,8 @@ never gathered into one task.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from medstrata.plans.models import patient_summary_from_raw
 from medstrata.sources.schemas import SUMMARY_KEYS, SUMMARY_MEASURES
 
 
+log = logging.getLogger(__name__)
+
+
 def _rows():
     return F.count(F.lit(1))
 
@@ -43,14 +48,20 @@ def rejected_visit_batches(visit_inserts: DataFrame) -> DataFrame:
 
 
 def rejected_amount_texts(visit_inserts: DataFrame) -> DataFrame:
-    """Per rejected batch: its invalid amount texts counted, with the smallest as an example."""
+    """Every distinct invalid amount text of each rejected batch, with its rows."""
     return (
         visit_inserts.where(~amount_text_is_valid("total_amount"))
-        .groupBy("batch_id")
-        .agg(_rows().alias("n_rows"), F.min("total_amount").alias("amount_text"))
+        .groupBy("batch_id", F.col("total_amount").alias("amount_text"))
+        .agg(_rows().alias("n_rows"))
     )
 
 
+def log_rejected(visit_inserts: DataFrame) -> None:
+    """Log each invalid amount text of the rejected batches, read a partition at a time."""
+    for r in rejected_amount_texts(visit_inserts).toLocalIterator():
+        log.warning("visit batch %s rejected: invalid amount text %r in %s rows", r["batch_id"], r["amount_text"], r["n_rows"])
+
+
 def typed_visit_batch(visit_inserts: DataFrame) -> DataFrame:
     """Rows of accepted visit batches with the amount typed to decimal(10,2)."""
     accepted = visit_batch_verdicts(visit_inserts).where(F.col("accepted")).select("batch_id")
@@ -145,7 +156,7 @@ def orphans_resolved_by_load(raw_patients: DataFrame, raw_visits: DataFrame, pat
     pending_ids = pending.select("patient_id")
     known = raw_patients.join(pending_ids, "patient_id", "left_semi").select("patient_id").distinct()
     orphan_ids = (
-        raw_visits.join(pending_ids, "patient_id", "left_semi")
+        raw_visits.join(patient_inserts.select("patient_id"), "patient_id", "left_semi")
         .groupBy("patient_id")
         .agg(_rows().alias("visit_rows"))
         .join(known, "patient_id", "left_anti")

@@ -8,22 +8,41 @@ location, never copied and never written to.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medstrata.operators.quality import store_split
 from medstrata.plans import reports
-from medstrata.plans.refresh import Layout, build_mart, checked_refresh, load_pending, publish_staging, reset_raw_tables
+from medstrata.plans.incremental import incremental_update
+from medstrata.plans.refresh import (
+    Layout,
+    append_run,
+    build_mart,
+    checked_refresh,
+    load_pending,
+    publish_staging,
+    reset_raw_tables,
+)
 from medstrata.sources.catalog import Warehouse, layer_name
 from medstrata.sources.declared import read_declarations, schema_matches
 from medstrata.sources.files import fresh_workspace, read_table, table_path
 from medstrata.sources.schemas import PATIENT_INSERTS, RAW_PATIENTS, RAW_VISITS, VISIT_INSERTS
 
 
+log = logging.getLogger(__name__)
+
+
 def warehouse_for(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, fresh_workspace(spark, purpose))
 
 
+def lasting_warehouse(spark: SparkSession) -> Warehouse:
+    """Loaded tables and marts live beside the session's other tables, not with its checkpoints."""
+    return Warehouse(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/medstrata")
+
+
 def attach_raw_sources(warehouse: Warehouse, folder: str, layout: Layout = Layout()) -> None:
     """Register a folder's raw tables as the raw layer's sources, in place."""
     for name in (layout.patients, layout.visits):
@@ -31,24 +50,54 @@ def attach_raw_sources(warehouse: Warehouse, folder: str, layout: Layout = Layou
 
 
 def checked_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    warehouse = warehouse_for(spark, "refresh")
-    attach_raw_sources(warehouse, folder)
+    """Check the folder's raw tables, then build over them; a bad source is reported and nothing is written."""
     declared = read_declarations(read_table(spark, folder, "source_columns"))
-    return checked_refresh(warehouse, declared)
+    return checked_refresh(warehouse_for(spark, "refresh"), declared, files=lambda table: table_path(folder, table))
 
 
-def raw_load_reset_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Reset both raw tables, then load the pending batches; one row per batch."""
-    warehouse = warehouse_for(spark, "load")
+def load_then_build_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the pending batches into fresh raw tables and build over those; returns the stored mart."""
+    warehouse = lasting_warehouse(spark)
     declared = read_declarations(read_table(spark, folder, "source_columns"))
-    reset_raw_tables(warehouse, declared)
-    return load_pending(
-        warehouse,
+    raw_load_reset_job(spark, folder)
+    report = checked_refresh(warehouse, declared)
+    for row in report.collect():
+        log.info("%s: %s, %s failures", row["check_name"], row["status"], row["failures"])
+    layout = Layout()
+    return spark.read.parquet(warehouse.location(layer_name(spark, layout.mart), layout.summary))
+
+
+def append_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the folder's pending batches to the raw tables as they are; one row per table."""
+    return append_run(lasting_warehouse(spark), *pending_batches(spark, folder))
+
+
+def update_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Append batches not yet applied and bring the mart up to date; returns the mart."""
+    return spark.read.parquet(incremental_update(lasting_warehouse(spark), *pending_batches(spark, folder)))
+
+
+def rebuild_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The checked build over the raw tables as loaded; the folder gives the declared columns."""
+    declared = read_declarations(read_table(spark, folder, "source_columns"))
+    return checked_refresh(lasting_warehouse(spark), declared)
+
+
+def pending_batches(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return (
         read_table(spark, folder, "patient_inserts", PATIENT_INSERTS),
         read_table(spark, folder, "visit_inserts", VISIT_INSERTS),
     )
 
 
+def raw_load_reset_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reset both raw tables, then load the pending batches; one row per batch."""
+    warehouse = lasting_warehouse(spark)
+    declared = read_declarations(read_table(spark, folder, "source_columns"))
+    reset_raw_tables(warehouse, declared)
+    return load_pending(warehouse, *pending_batches(spark, folder))
+
+
 def raw_table_state(warehouse: Warehouse, declared, layout: Layout = Layout()) -> DataFrame:
     """(table_name, row_count, schema_ok) of each declared raw table as stored."""
     raw = layer_name(warehouse.spark, layout.raw)

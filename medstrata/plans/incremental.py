@@ -30,8 +30,10 @@ from medstrata.plans.batches import (
     PATIENT_COLUMNS,
     VISIT_COLUMNS,
     affected_patient_ids,
+    log_rejected,
     restrict_to,
     typed_visit_batch,
+    visit_batch_verdicts,
 )
 from medstrata.plans.models import (
     SUMMARY_MEASURES,
@@ -39,7 +41,7 @@ from medstrata.plans.models import (
     stg_visits,
     visit_totals,
 )
-from medstrata.plans.refresh import THROUGH, Layout, publish_mart, totals_name
+from medstrata.plans.refresh import COVERED, Layout, covering, publish_mart, totals_name
 from medstrata.sources.catalog import Warehouse, layer_name
 from medstrata.sources.schemas import INGEST_COLUMN, MONEY_TOTAL, PATIENT_SUMMARY
 
@@ -98,66 +100,61 @@ def incremental_update(
         run = [(r["table_name"], r["batch_id"]) for r in resumed if r["loaded_at"] == stamp]
     else:
         stamp = loaded_at or spark.sql("SELECT localtimestamp() AS t").first()["t"]
-        run = [
-            (r["table_name"], r["batch_id"])
-            for r in new_patients.select(F.lit(layout.patients).alias("table_name"), "batch_id")
-            .unionByName(new_visits.select(F.lit(layout.visits).alias("table_name"), "batch_id"))
-            .distinct()
-            .collect()
-        ]
-        if not run and warehouse.exists(mart_layer, layout.summary):
-            return warehouse.location(mart_layer, layout.summary)
-        _record(warehouse, layout, _ledger_rows(spark, run, stamp, "started"))
+        verdicts = visit_batch_verdicts(new_visits).collect()
+        run = [(layout.visits, r["batch_id"]) for r in verdicts if r["accepted"]]
+        run += [(layout.patients, r["batch_id"]) for r in new_patients.select("batch_id").distinct().collect()]
+        rejected = [(layout.visits, r["batch_id"]) for r in verdicts if not r["accepted"]]
+        if rejected:
+            log_rejected(new_visits)
+            _record(warehouse, layout, _ledger_rows(spark, rejected, stamp, "rejected"))
+        if run:
+            _record(warehouse, layout, _ledger_rows(spark, run, stamp, "started"))
     stamp_col = F.lit(stamp).cast("timestamp_ntz").alias(INGEST_COLUMN)
+    in_run = _ledger_rows(spark, run, stamp, "started")
 
-    def in_run(rows: DataFrame, table: str) -> DataFrame:
-        return rows.where(F.col("batch_id").isin([b for t, b in run if t == table]))
+    def of_run(rows: DataFrame, table: str) -> DataFrame:
+        return rows.join(in_run.where(F.col("table_name") == table), "batch_id", "left_semi")
 
-    new_patients = in_run(new_patients, layout.patients)
-    new_visits = in_run(new_visits, layout.visits)
-
-    patient_rows = new_patients.select(*PATIENT_COLUMNS, stamp_col)
-    visit_rows = typed_visit_batch(new_visits).select(*VISIT_COLUMNS, stamp_col)
+    patient_rows = of_run(new_patients, layout.patients).select(*PATIENT_COLUMNS, stamp_col).checkpoint()
+    visit_rows = typed_visit_batch(of_run(new_visits, layout.visits)).select(*VISIT_COLUMNS, stamp_col).checkpoint()
     for table, rows, cols in (
         (layout.patients, patient_rows, PATIENT_COLUMNS),
         (layout.visits, visit_rows, VISIT_COLUMNS),
     ):
         stamped = warehouse.table(raw, table).where(F.col(INGEST_COLUMN) == F.lit(stamp).cast("timestamp_ntz"))
-        if stamped.isEmpty():
+        if run and stamped.isEmpty():
             warehouse.append(f"`{raw}`.`{table}`", rows, [*cols, INGEST_COLUMN])
 
-    ids = affected_patient_ids(patient_rows, visit_rows)
     patients, visits = warehouse.table(raw, layout.patients), warehouse.table(raw, layout.visits)
-    totals = _totals_with_run(warehouse, layout, stg_visits(visit_rows), visits, stamp)
-    if warehouse.exists(mart_layer, layout.summary):
-        stored = spark.read.parquet(warehouse.location(mart_layer, layout.summary)).select(*SUMMARY_COLUMNS)
-        location = publish_mart(warehouse, layout, stg_patients(restrict_to(patients, ids)), totals, stored, ids)
-    else:
+    now = (patients.count(), visits.count())
+    stored = _stored_totals(warehouse, layout)
+    covered = stored and stored.select(*COVERED).first()
+    before_run = (now[0] - patient_rows.count(), now[1] - visit_rows.count())
+    if not covered or tuple(covered) not in (now, before_run):
+        totals = covering(visit_totals(stg_visits(visits)), *now)
         location = publish_mart(warehouse, layout, stg_patients(patients), totals)
-    _record(warehouse, layout, _ledger_rows(spark, run, stamp, "applied"))
+    elif not run:
+        return warehouse.location(mart_layer, layout.summary)
+    else:
+        totals = stored.drop(*COVERED)
+        if tuple(covered) != now:
+            added = totals.unionByName(visit_totals(stg_visits(visit_rows)))
+            totals = added.groupBy("patient_id").agg(*[_combine(m).alias(f"__{m.name}") for m in SUMMARY_MEASURES])
+        ids = affected_patient_ids(patient_rows, visit_rows)
+        mart = spark.read.parquet(warehouse.location(mart_layer, layout.summary)).select(*SUMMARY_COLUMNS)
+        touched = stg_patients(restrict_to(patients, ids))
+        location = publish_mart(warehouse, layout, touched, covering(totals, *now), mart, ids)
+    if run:
+        _record(warehouse, layout, _ledger_rows(spark, run, stamp, "applied"))
     return location
 
 
-def _totals_with_run(warehouse: Warehouse, layout: Layout, new_visits: DataFrame, all_visits: DataFrame, stamp) -> DataFrame:
-    """Per-patient visit totals holding this run, marked ``through`` its load time.
-
-    Without stored totals they are derived once from the raw visits (which
-    already hold the run). Stored totals whose ``through`` is this run's load
-    time already hold it and are taken as they are; otherwise the run's new
-    visits are added to them.
-    """
-    spark = warehouse.spark
-    mart_layer = layer_name(spark, layout.mart)
-    name = totals_name(layout)
-    stamp_col = F.lit(stamp).cast("timestamp_ntz").alias(THROUGH)
-    if not warehouse.exists(mart_layer, name):
-        return visit_totals(stg_visits(all_visits)).select("*", stamp_col)
-    stored = spark.read.parquet(warehouse.location(mart_layer, name))
-    if stored.agg(F.max(THROUGH)).first()[0] == stamp:
-        return stored
-    added = stored.drop(THROUGH).unionByName(visit_totals(new_visits))
-    merged = added.groupBy("patient_id").agg(*[_combine(m).alias(f"__{m.name}") for m in SUMMARY_MEASURES])
-    return merged.select("*", stamp_col)
+def _stored_totals(warehouse: Warehouse, layout: Layout) -> DataFrame | None:
+    """The per-patient visit totals published with the mart, if there are any."""
+    mart_layer = layer_name(warehouse.spark, layout.mart)
+    if warehouse.exists(mart_layer, layout.summary) and warehouse.exists(mart_layer, totals_name(layout)):
+        return warehouse.spark.read.parquet(warehouse.location(mart_layer, totals_name(layout)))
+    return None
 
 
 def _combine(measure):

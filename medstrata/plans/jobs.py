@@ -8,8 +8,6 @@ read, and filters reach the Parquet scan.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from medstrata.sources.declared import check_sources, read_declarations, scan_so
 from medstrata.sources.files import read_table
 from medstrata.sources.schemas import PATIENT_INSERTS, RAW_PATIENTS, RAW_VISITS, VISIT_INSERTS
 
-log = logging.getLogger(__name__)
 
 # Load time before which rows count for the point-in-time mart, by default.
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
@@ -232,10 +229,9 @@ def rejected_visit_batches_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_visit_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted visit rows with typed amounts; rejected batches are logged with an example text."""
+    """Accepted visit rows with typed amounts; rejected batches are logged with every invalid text."""
     inserts = _visit_inserts(spark, folder)
-    for r in batches.rejected_amount_texts(inserts).collect():
-        log.warning("visit batch %s rejected: %s invalid amount texts, such as %r", r["batch_id"], r["n_rows"], r["amount_text"])
+    batches.log_rejected(inserts)
     return batches.typed_visit_batch(inserts)
 
 

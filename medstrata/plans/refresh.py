@@ -19,7 +19,7 @@ those totals.
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ from medstrata.plans import models
 from medstrata.plans.batches import (
     PATIENT_COLUMNS,
     VISIT_COLUMNS,
-    rejected_amount_texts,
+    log_rejected,
     typed_visit_batch,
     visit_batch_verdicts,
 )
@@ -63,11 +63,8 @@ REPORT_SCHEMA = StructType(
     ]
 )
 
-log = logging.getLogger(__name__)
-
-# Column of the stored visit totals: the load time of the last run merged into them.
-THROUGH = "through"
-
+# Columns of the stored visit totals: how many raw rows mart and totals were built from.
+COVERED = ["covered_patients", "covered_visits"]
 
 
 class RefreshFailed(RuntimeError):
@@ -114,10 +111,7 @@ def load_pending(
     if visit_inserts is not None:
         rows = typed_visit_batch(visit_inserts).select(*VISIT_COLUMNS)
         _append_stamped(warehouse, f"`{raw}`.`{layout.visits}`", rows, VISIT_COLUMNS, stamp)
-        for r in rejected_amount_texts(visit_inserts).collect():
-            log.warning(
-                "visit batch %s rejected: %s invalid amount texts, such as %r", r["batch_id"], r["n_rows"], r["amount_text"]
-            )
+        log_rejected(visit_inserts)
     return batch_report(patient_inserts, visit_inserts, layout)
 
 
@@ -248,7 +242,7 @@ def build_mart(warehouse: Warehouse, layout: Layout = Layout()) -> str:
 
     The per-patient visit totals the mart is grouped from are stored beside
     it, so that incremental updates can add new visits to them without
-    reading all visits again (their ``through`` is NULL: as of a full build).
+    reading all visits again; they note how many raw rows they cover.
     Both new versions are written in full before either table is repointed,
     so a failed write leaves mart and totals as they were, together.
     """
@@ -256,10 +250,15 @@ def build_mart(warehouse: Warehouse, layout: Layout = Layout()) -> str:
     stg = layer_name(spark, layout.staging)
     patients = spark.table(f"`{stg}`.`{layout.stg_patients}`")
     visits = spark.table(f"`{stg}`.`{layout.stg_visits}`")
-    totals = models.visit_totals(visits).withColumn(THROUGH, F.lit(None).cast("timestamp_ntz"))
+    totals = covering(models.visit_totals(visits), patients.count(), visits.count())
     return publish_mart(warehouse, layout, patients, totals)
 
 
+def covering(totals: DataFrame, patients: int, visits: int) -> DataFrame:
+    """Totals marked with the number of raw rows behind them."""
+    return totals.select("*", *(F.lit(n).cast("bigint").alias(c) for c, n in zip(COVERED, (patients, visits))))
+
+
 def publish_mart(
     warehouse: Warehouse, layout: Layout, staged_patients: DataFrame, totals: DataFrame, base: DataFrame | None = None,
     ids: DataFrame | None = None,
@@ -271,7 +270,7 @@ def publish_mart(
     """
     spark = warehouse.spark
     totals_location = warehouse.write_version(layout.mart, totals_name(layout), totals)
-    stored_totals = spark.read.parquet(totals_location).drop(THROUGH)
+    stored_totals = spark.read.parquet(totals_location).drop(*COVERED)
     if ids is None:
         mart = models.summary_from_totals(staged_patients, stored_totals)
     else:
@@ -299,11 +298,18 @@ def checked_refresh(
     declared: dict[str, DeclaredTable],
     layout: Layout = Layout(),
     raise_on_failure: bool = False,
+    files: Callable[[str], str] | None = None,
 ) -> DataFrame:
-    """Check sources, publish views, replace the mart, test it; returns the report."""
+    """Check sources, publish views, replace the mart, test it; returns the report.
+
+    Builds over the raw tables as stored. With ``files``, which gives each table's
+    location, the files there are checked and, if they pass, registered as the raw tables first.
+    """
     spark = warehouse.spark
     raw = layer_name(spark, layout.raw)
-    sources = check_sources(spark, declared, lambda t: warehouse.table(raw, t))
+    sources = check_sources(
+        spark, declared, lambda t: spark.read.parquet(files(t)) if files else warehouse.table(raw, t)
+    )
     source_failures = sources.where(F.col("status") != "pass").count()
     source_name = next(iter(declared.values())).source_name if declared else None
     rows: list[tuple] = [("sources", source_name, None, source_failures, _status(source_failures))]
@@ -313,6 +319,8 @@ def checked_refresh(
             ("not_null", layout.summary, "patient_id", None, "skipped"),
         ]
     else:
+        for name in (layout.patients, layout.visits) if files else ():
+            warehouse.attach_table(layout.raw, name, files(name))
         publish_staging(warehouse, layout)
         try:
             location = build_mart(warehouse, layout)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from medstrata.functions.codes import normal_codes
 from medstrata.functions.dates import strict_date
 from medstrata.functions.names import full_name, normal_id, upper_name
-from medstrata.operators.joins import left_join_balanced, mark_known
+from medstrata.operators.joins import left_join_balanced, mark_known_balanced
 from medstrata.operators.profile import column_profile
 from medstrata.operators.quality import first_broken_rule
 from medstrata.plans.models import stg_patients
@@ -176,8 +176,7 @@ def raw_visit_null_keys(raw_visits: DataFrame) -> DataFrame:
 
 def orphan_visits(raw_patients: DataFrame, raw_visits: DataFrame) -> DataFrame:
     """Visit rows whose patient id is NULL or equals no patient row's id."""
-    known = raw_patients.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
-    orphans = raw_visits.join(known, "patient_id", "left_anti")
+    orphans = raw_visits.join(raw_patients.select("patient_id"), "patient_id", "left_anti")
     return orphans.select(
         "visit_id",
         "patient_id",
@@ -250,7 +249,7 @@ def column_null_profile(raw_patients: DataFrame, raw_visits: DataFrame) -> DataF
 def visits_quality(raw_patients: DataFrame, raw_visits: DataFrame) -> DataFrame:
     """Each visit row with the first rule it breaks, or 'ok'."""
     cols = raw_visits.columns
-    marked = mark_known(raw_visits, "patient_id", raw_patients, "known_patient")
+    marked = mark_known_balanced(raw_visits, "patient_id", raw_patients, "known_patient")
     reason = first_broken_rule(
         [
             ("null_visit_id", F.col("visit_id").isNull()),

@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
@@ -86,12 +87,12 @@ def schema_matches(actual: StructType, declared: DeclaredTable) -> bool:
     return have == want
 
 
-def try_read(reader: Callable[[str], DataFrame], table: str) -> DataFrame | None:
+def try_read(reader: Callable[[str], DataFrame], table: str) -> tuple[StructType, int] | None:
+    """Schema and row count of a table; None if it is missing or can't be read."""
     try:
         df = reader(table)
-        _ = df.schema
-        return df
-    except AnalysisException:
+        return df.schema, df.count()
+    except (PySparkException, Py4JJavaError):
         return None
 
 
@@ -107,25 +108,16 @@ def check_sources(
     """
     parts = []
     for name, table in declared.items():
-        df = try_read(reader, name)
-        if df is None:
-            part = spark.range(1).select(
+        schema, count = try_read(reader, name) or (None, None)
+        parts.append(
+            spark.range(1).select(
                 F.lit(table.source_name).alias("source_name"),
                 F.lit(name).alias("table_name"),
-                F.lit(False).alias("readable"),
-                F.lit(False).alias("schema_ok"),
-                F.lit(None).cast("bigint").alias("row_count"),
+                F.lit(schema is not None).alias("readable"),
+                F.lit(schema is not None and schema_matches(schema, table)).alias("schema_ok"),
+                F.lit(count).cast("bigint").alias("row_count"),
             )
-        else:
-            ok = schema_matches(df.schema, table)
-            part = df.select(
-                F.lit(table.source_name).alias("source_name"),
-                F.lit(name).alias("table_name"),
-                F.lit(True).alias("readable"),
-                F.lit(ok).alias("schema_ok"),
-                F.count(F.lit(1)).alias("row_count"),
-            )
-        parts.append(part)
+        )
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)

@@ -6,14 +6,17 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from medstrata.functions import (
     amount_text_is_valid,
     full_name,
     parse_amount_text,
     strict_date,
+    strict_date_sql,
     upper_name,
 )
+from medstrata.functions.codes import normal_codes
 
 D = datetime.date
 DATES = [
@@ -142,3 +145,10 @@ def test_amount_parser_matches_decimal_rule(spark, texts):
     for text, row in zip(texts, got):
         ok, value = _python_amount(text)
         assert (row["ok"], row["v"]) == (ok, value), text
+
+
+def test_texts_with_a_final_newline_are_rejected(spark):
+    row = spark.createDataFrame([("2024-01-05\n", "12.50\n", "E11.9\n")], "d string, a string, c string").select(
+        strict_date("d"), F.expr(strict_date_sql("d")), amount_text_is_valid("a"), parse_amount_text("a"), normal_codes("c")
+    )
+    assert tuple(row.first()) == (None, None, False, None, [])

@@ -88,3 +88,38 @@ def test_resume_leaves_later_batches_for_the_next_run(spark, warehouse):
     location = incremental_update(warehouse, np, nv.unionByName(later), LAYOUT)
     assert warehouse.table("t_raw", "raw_visits").count() == 7
     assert Counter(tuple(r) for r in spark.read.parquet(location).collect()) == full_rebuild(warehouse)
+
+
+def start(spark, warehouse):
+    load_pending(warehouse, *golden_inserts(spark), LAYOUT, LOAD_TIME)
+    publish_staging(warehouse, LAYOUT)
+    build_mart(warehouse, LAYOUT)
+
+
+def stored(spark, location):
+    return Counter(tuple(r) for r in spark.read.parquet(location).collect())
+
+
+def test_full_build_between_stop_and_resume(spark, warehouse):
+    start(spark, warehouse)
+    batches = new_batches(spark)
+    with pytest.raises(Exception):
+        incremental_update(StopOnce(spark, warehouse.root), *batches, LAYOUT)
+    build_mart(warehouse, LAYOUT)
+    assert stored(spark, incremental_update(warehouse, *batches, LAYOUT)) == full_rebuild(warehouse)
+
+
+def test_corrected_resend_of_a_rejected_batch_is_loaded(spark, warehouse):
+    start(spark, warehouse)
+    p, v = new_batches(spark)
+    incremental_update(warehouse, p, v, LAYOUT)
+    corrected = v.replace({"n/a": "4.00"}, subset=["total_amount"])
+    location = incremental_update(warehouse, p, corrected, LAYOUT)
+    assert warehouse.table("t_raw", "raw_visits").where("visit_id = 'V2003'").count() == 1
+    assert stored(spark, location) == full_rebuild(warehouse)
+
+
+def test_plain_append_before_an_update_is_taken_in(spark, warehouse):
+    start(spark, warehouse)
+    load_pending(warehouse, *golden_inserts(spark), LAYOUT)
+    assert stored(spark, incremental_update(warehouse, *new_batches(spark), LAYOUT)) == full_rebuild(warehouse)
