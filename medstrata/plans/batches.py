@@ -146,7 +146,7 @@ def pending_patient_changes(raw_patients: DataFrame, patient_inserts: DataFrame)
 def orphans_resolved_by_load(raw_patients: DataFrame, raw_visits: DataFrame, patient_inserts: DataFrame) -> DataFrame:
     """Visit patient ids unmatched today that pending patient rows will match.
 
-    Both raw tables are cut down to the pending ids with semi joins first.
+    The patient table is cut down to the pending ids with a semi join first.
     """
     pending = (
         patient_inserts.where(F.col("patient_id").isNotNull())
@@ -155,12 +155,9 @@ def orphans_resolved_by_load(raw_patients: DataFrame, raw_visits: DataFrame, pat
     )
     pending_ids = pending.select("patient_id")
     known = raw_patients.join(pending_ids, "patient_id", "left_semi").select("patient_id").distinct()
-    orphan_ids = (
-        raw_visits.join(patient_inserts.select("patient_id"), "patient_id", "left_semi")
-        .groupBy("patient_id")
-        .agg(_rows().alias("visit_rows"))
-        .join(known, "patient_id", "left_anti")
-    )
+    # counted before any join, so that a hot id is one row per task by then
+    visits = raw_visits.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(_rows().alias("visit_rows"))
+    orphan_ids = visits.join(known, "patient_id", "left_anti")
     return orphan_ids.join(pending, "patient_id", "inner").select(
         "patient_id", "visit_rows", "pending_rows", "first_batch_id"
     )

@@ -10,8 +10,9 @@ import tempfile
 
 import pytest
 
-from medstrata.plans import jobs
+from medstrata.plans import jobs, reports
 from medstrata.plans.sql import expected_sql
+from medstrata.sources.files import read_table
 from tests.compare import diff_summary, duckdb_rows, spark_rows, table_views
 from tests.conftest import scale_dir
 
@@ -46,8 +47,13 @@ def split_copy(spark):
     return folder
 
 
-def test_hot_key_partition_is_split(spark, skew_splitting, split_copy, capsys):
-    df = jobs.patient_visit_left_join_job(spark, split_copy)
+def visits_quality(spark, folder):
+    return reports.visits_quality(read_table(spark, folder, "raw_patients"), read_table(spark, folder, "raw_visits"))
+
+
+@pytest.mark.parametrize("job", [jobs.patient_visit_left_join_job, jobs.orphan_visits_job, visits_quality])
+def test_hot_key_partition_is_split(spark, skew_splitting, split_copy, capsys, job):
+    df = job(spark, split_copy)
     df.collect()
     capsys.readouterr()
     df.explain()
@@ -59,6 +65,7 @@ def test_hot_key_partition_is_split(spark, skew_splitting, split_copy, capsys):
     [
         ("patient_visit_left_join", jobs.patient_visit_left_join_job),
         ("orphan_visits", jobs.orphan_visits_job),
+        ("orphans_resolved_by_load", jobs.orphans_resolved_by_load_job),
         ("heavy_patients", jobs.heavy_patients_job),
         ("mart_change_report", jobs.mart_change_report_job),
         ("pending_visit_overlap", jobs.pending_visit_overlap_job),
@@ -73,7 +80,6 @@ def test_exact_under_skew_splitting(spark, skew_splitting, split_copy, name, job
 
 def test_mart_exact_under_skew_splitting(spark, skew_splitting, split_copy):
     from medstrata.plans import models
-    from medstrata.sources.files import read_table
 
     folder = split_copy
     mart = models.patient_summary_from_raw(read_table(spark, folder, "raw_patients"), read_table(spark, folder, "raw_visits"))
