@@ -2,8 +2,8 @@
 
 ``load_pending`` appends one load run: every patient batch, and every visit
 batch whose amounts all type to decimal(10,2); a visit batch with any
-invalid amount is rejected whole. Each raw table gets one INSERT statement,
-so every appended row of a run carries the same load time.
+invalid amount is rejected whole. Each raw table gets one INSERT statement;
+the rows of a batch share one load time, and later batches have later ones.
 
 ``checked_refresh`` is the build: check the declared sources (stop before
 any write if one fails), publish both staging views, replace the mart, then
@@ -13,7 +13,8 @@ visible; a failed write leaves the previous mart in place.
 
 ``publish_mart`` stores the mart together with the per-patient visit totals
 it is grouped from: both new versions are written in full, then both tables
-are repointed, so the pair always matches. Incremental updates build on
+are repointed, the mart first: after a stop in between, the older totals no
+longer cover the raw rows, and the next update starts from there. Incremental updates build on
 those totals.
 """
 
@@ -21,8 +22,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -97,29 +100,39 @@ def load_pending(
     patient_inserts: DataFrame | None,
     visit_inserts: DataFrame | None,
     layout: Layout = Layout(),
-    loaded_at: str | None = None,
+    loaded_at: str | datetime | None = None,
 ) -> DataFrame:
     """Append one load run to the raw tables; one report row per (table, batch).
 
-    Without ``loaded_at`` the rows take the tables' load-time default. Either
-    input may be None to load only the other table.
+    ``loaded_at`` is the load time of each table's first batch, by default the
+    current time. Either input may be None to load only the other table.
     """
     raw = layer_name(warehouse.spark, layout.raw)
-    stamp = F.lit(loaded_at).cast("timestamp_ntz").alias(INGEST_COLUMN) if loaded_at is not None else None
+    start = loaded_at or current_time(warehouse.spark)
     if patient_inserts is not None:
-        _append_stamped(warehouse, f"`{raw}`.`{layout.patients}`", patient_inserts.select(*PATIENT_COLUMNS), PATIENT_COLUMNS, stamp)
+        append_stamped(warehouse, f"`{raw}`.`{layout.patients}`", patient_inserts, PATIENT_COLUMNS, start)
     if visit_inserts is not None:
-        rows = typed_visit_batch(visit_inserts).select(*VISIT_COLUMNS)
-        _append_stamped(warehouse, f"`{raw}`.`{layout.visits}`", rows, VISIT_COLUMNS, stamp)
+        append_stamped(warehouse, f"`{raw}`.`{layout.visits}`", typed_visit_batch(visit_inserts), VISIT_COLUMNS, start)
         log_rejected(visit_inserts)
     return batch_report(patient_inserts, visit_inserts, layout)
 
 
-def _append_stamped(warehouse: Warehouse, qualified: str, rows: DataFrame, columns: list[str], stamp) -> None:
-    if stamp is None:
-        warehouse.append(qualified, rows, list(columns))
-    else:
-        warehouse.append(qualified, rows.select("*", stamp), [*columns, INGEST_COLUMN])
+def current_time(spark: SparkSession) -> datetime:
+    return spark.sql("SELECT localtimestamp() AS t").first()["t"]
+
+
+def batch_times(rows: DataFrame, start: str | datetime) -> DataFrame:
+    """Each batch's load time: ``start``, and a microsecond more for every batch with a smaller id."""
+    smaller = F.row_number().over(Window.orderBy("batch_id")) - 1  # over one row per batch
+    later = F.make_dt_interval(secs=(smaller * F.lit(Decimal("0.000001"))).cast("decimal(18,6)"))
+    return rows.select("batch_id").distinct().select("batch_id", (F.lit(start).cast("timestamp_ntz") + later).alias(INGEST_COLUMN))
+
+
+def append_stamped(warehouse: Warehouse, qualified: str, rows: DataFrame, columns: list[str], start: str | datetime) -> None:
+    """Append the batches' rows in one statement, each with its batch's load time."""
+    times = batch_times(rows, start)
+    stamped = rows.join(times, rows["batch_id"].eqNullSafe(times["batch_id"]))
+    warehouse.append(qualified, stamped.select(*columns, INGEST_COLUMN), [*columns, INGEST_COLUMN])
 
 
 def append_run(
@@ -127,7 +140,7 @@ def append_run(
     patient_inserts: DataFrame,
     visit_inserts: DataFrame,
     layout: Layout = Layout(),
-    loaded_at: str | None = None,
+    loaded_at: str | datetime | None = None,
 ) -> DataFrame:
     """Append a load run to existing raw tables; one summary row per raw table.
 
@@ -163,31 +176,26 @@ def stamp_report(
     warehouse: Warehouse,
     patient_inserts: DataFrame,
     visit_inserts: DataFrame,
-    run_started,
+    loaded_at: str | datetime,
     layout: Layout = Layout(),
 ) -> DataFrame:
-    """Per appended batch: its rows and the load times its table's new rows carry.
+    """Per batch appended by the run of ``loaded_at``: its stored rows and the load times they carry.
 
-    Each raw table receives a run in one statement, so all of a run's rows in
-    a table share one load time; rows stamped at or after ``run_started`` are
-    the run's.
+    Rows loaded before are told apart by their load time, even those dated later than the run.
     """
     raw = layer_name(warehouse.spark, layout.raw)
-    since = F.lit(run_started).cast("timestamp_ntz")
-    out = None
-    for table, batches in (
-        (layout.patients, patient_inserts.select("batch_id")),
-        (layout.visits, typed_visit_batch(visit_inserts).select("batch_id")),
-    ):
-        stamps = warehouse.table(raw, table).where(F.col(INGEST_COLUMN) >= since)
-        n_stamps = stamps.select(F.count_distinct(INGEST_COLUMN)).scalar()
-        first = stamps.select(F.min(INGEST_COLUMN)).scalar()
-        part = batches.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table).alias("table_name"), "batch_id", "row_count",
-            n_stamps.alias("n_stamps"), first.alias("created_at"),
+    parts = []
+    for table, batches in ((layout.patients, patient_inserts), (layout.visits, typed_visit_batch(visit_inserts))):
+        stored = warehouse.table(raw, table).where(F.col(INGEST_COLUMN) >= F.lit(loaded_at).cast("timestamp_ntz"))
+        per_time = stored.groupBy(INGEST_COLUMN).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(
+            per_time.join(batch_times(batches, loaded_at), INGEST_COLUMN).groupBy("batch_id").agg(
+                F.sum("n").alias("row_count"),
+                F.count_distinct(INGEST_COLUMN).alias("n_stamps"),
+                F.min(INGEST_COLUMN).alias(INGEST_COLUMN),
+            ).select(F.lit(table).alias("table_name"), "*")
         )
-        out = part if out is None else out.unionByName(part)
-    return out
+    return parts[0].unionByName(parts[1])
 
 
 def batch_report(patient_inserts: DataFrame | None, visit_inserts: DataFrame | None, layout: Layout = Layout()) -> DataFrame:
@@ -278,8 +286,8 @@ def publish_mart(
         kept = base.join(ids, base["patient_id"].eqNullSafe(ids["patient_id"]), "left_anti")
         mart = kept.unionByName(touched.select(*base.columns))
     mart_location = warehouse.write_version(layout.mart, layout.summary, mart)
-    warehouse.publish_version(layout.mart, totals_name(layout), totals_location, totals)
     warehouse.publish_version(layout.mart, layout.summary, mart_location, mart)
+    warehouse.publish_version(layout.mart, totals_name(layout), totals_location, totals)
     return mart_location
 
 

@@ -123,3 +123,20 @@ def test_plain_append_before_an_update_is_taken_in(spark, warehouse):
     start(spark, warehouse)
     load_pending(warehouse, *golden_inserts(spark), LAYOUT)
     assert stored(spark, incremental_update(warehouse, *new_batches(spark), LAYOUT)) == full_rebuild(warehouse)
+
+
+def test_stop_between_publishing_mart_and_totals(spark, warehouse):
+    class StopBeforeTotals(Warehouse):
+        def publish_version(self, configured_layer, name, location, result):
+            if name != LAYOUT.summary:
+                raise RuntimeError("stopped")
+            super().publish_version(configured_layer, name, location, result)
+
+    load_pending(warehouse, *golden_inserts(spark), LAYOUT, LOAD_TIME)
+    publish_staging(warehouse, LAYOUT)
+    build_mart(warehouse, LAYOUT)
+    load_pending(warehouse, *golden_inserts(spark), LAYOUT, LOAD_TIME)
+    with pytest.raises(RuntimeError):
+        build_mart(StopBeforeTotals(spark, warehouse.root), LAYOUT)
+    location = incremental_update(warehouse, *new_batches(spark), LAYOUT)
+    assert Counter(tuple(r) for r in spark.read.parquet(location).collect()) == full_rebuild(warehouse)

@@ -9,8 +9,10 @@ from medstrata.plans.refresh import (
     RefreshFailed,
     build_mart,
     checked_refresh,
+    current_time,
     load_pending,
     publish_staging,
+    stamp_report,
 )
 from medstrata.sources.catalog import layer_name
 from medstrata.sources.declared import SourceSchemaError, scan_source
@@ -43,11 +45,18 @@ def test_load_refresh_golden(spark, warehouse):
     assert layer_name(spark, LAYOUT.staging) == "t_stg"
 
 
-def test_default_load_time_is_one_stamp_per_statement(spark, warehouse):
+def test_each_batch_has_one_load_time(spark, warehouse):
     p, v = golden_inserts(spark)
-    load_pending(warehouse, p, v, LAYOUT)
-    stamps = warehouse.table("t_raw", "raw_visits").select(F.count_distinct("created_at"), F.count("created_at")).first()
-    assert tuple(stamps) == (1, 4)
+    load_pending(warehouse, p, v, LAYOUT, "2999-01-01")  # loaded before, but dated after the next run
+    more = v.unionByName(v.withColumn("batch_id", F.lit(9)).limit(3)).unionByName(v.withColumn("batch_id", F.lit(-5)))
+    started = current_time(spark)
+    load_pending(warehouse, p, more, LAYOUT, started)
+    rows = {(r["table_name"], r["batch_id"]): r for r in stamp_report(warehouse, p, more, started, LAYOUT).collect()}
+    assert {k: (r["row_count"], r["n_stamps"]) for k, r in rows.items()} == {
+        ("raw_patients", 1): (3, 1), ("raw_visits", -5): (4, 1), ("raw_visits", 1): (4, 1), ("raw_visits", 9): (3, 1),
+    }
+    times = [rows["raw_visits", b]["created_at"] for b in (-5, 1, 9)]
+    assert started == times[0] < times[1] < times[2] <= current_time(spark)
 
 
 def test_append_accumulates_and_view_is_live(spark, warehouse):
