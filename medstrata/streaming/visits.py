@@ -10,8 +10,9 @@ Exactly-once output: ``foreachBatch`` writes a batch's changed keys to
 ``<changes>/epoch=<id>``, overwriting that folder if the batch is replayed
 after a restart, so a replay can neither lose nor double a row. The current
 value of a key is its row from the latest epoch; readers take it with one
-grouped ``max_by``, so each micro-batch costs in proportion to the keys it
-touched, not to the whole table.
+grouped ``max_by`` over the log since the last snapshot of all current values.
+
+State is kept in RocksDB, on the executors' disks, so it may outgrow their memory.
 
 Progress lives in the query's checkpoint folder: a restart resumes with the
 files and state of the last committed batch.
@@ -34,6 +35,9 @@ from medstrata.sources.schemas import MONEY_TOTAL, RAW_VISITS
 
 EPOCH = "epoch"
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_visit_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Visit rows from Parquet files landing in a folder, a few files per micro-batch."""
@@ -44,11 +48,11 @@ def read_visit_stream(spark: SparkSession, landing: str, files_per_batch: int =
     )
 
 
-def _epoch_writer(changes: str, after_batch: Callable[[], object] | None):
+def _epoch_writer(changes: str, after_batch: Callable[[int], object] | None):
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/{EPOCH}={epoch_id}")
         if after_batch is not None:
-            after_batch()
+            after_batch(epoch_id)
 
     return write
 
@@ -57,21 +61,27 @@ def run_changes(
     aggregated: DataFrame,
     changes: str,
     checkpoint: str,
-    after_batch: Callable[[], object] | None = None,
+    after_batch: Callable[[int], object] | None = None,
 ) -> StreamingQuery:
     """Run a streaming aggregation until the landed files are consumed.
 
-    ``after_batch`` runs once each batch's changes are stored, for example to
+    ``after_batch`` gets the epoch's number once its changes are stored, for example to
     republish a table built from the current values; a replayed batch runs
     it again over the same stored changes, so it must be idempotent.
     """
-    return (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_epoch_writer(changes, after_batch))
-        .trigger(availableNow=True)
-        .start()
-    )
+    conf = aggregated.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings it was started with
+    try:
+        return (
+            aggregated.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(_epoch_writer(changes, after_batch))
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def current_values(spark: SparkSession, changes: str, keys: list[str], snapshot: str | None = None) -> DataFrame:
@@ -115,20 +125,35 @@ def patient_totals_state(visits: DataFrame) -> DataFrame:
     return visit_totals(stg_visits(visits))
 
 
-def patient_summary(spark: SparkSession, staged_patients: DataFrame, changes: str) -> DataFrame:
+def patient_summary(
+    spark: SparkSession, staged_patients: DataFrame, changes: str, snapshot: str | None = None
+) -> DataFrame:
     """The mart from static staged patients and the streamed per-patient totals."""
-    return summary_from_totals(staged_patients, current_values(spark, changes, ["patient_id"]))
+    return summary_from_totals(staged_patients, current_values(spark, changes, ["patient_id"], snapshot))
 
 
-def summary_publisher(warehouse: Warehouse, staged_patients: DataFrame, changes: str, layer: str | None, name: str):
-    """A callback that replaces the summary table from the current totals.
+def summary_publisher(
+    warehouse: Warehouse, staged_patients: DataFrame, changes: str, layer: str | None, name: str,
+    snapshot_every: int = 20, publish_every: int = 1,
+):
+    """A callback that keeps the summary table current and the change log short.
 
-    It rebuilds from one row per patient id (the streamed totals), not from
-    the visits, and swaps the table in whole like any mart replacement.
+    The summary is rebuilt from one row per patient id (the streamed totals), not from
+    the visits, and swapped in whole like any mart replacement, every
+    ``publish_every`` epochs. Every ``snapshot_every`` epochs the current totals are
+    stored, and earlier epochs are not read again; only a restarted stream reads
+    the whole log once more.
     """
-
-    def publish() -> str:
-        return warehouse.replace_table(layer, name, patient_summary(warehouse.spark, staged_patients, changes))
+    spark = warehouse.spark
+    snapshots: list[str] = []
+
+    def publish(epoch_id: int) -> None:
+        last = snapshots[-1] if snapshots else None
+        if (epoch_id + 1) % snapshot_every == 0:
+            last = compact_changes(spark, changes, f"{changes}-snapshots", ["patient_id"], last)
+            snapshots.append(last)
+        if (epoch_id + 1) % publish_every == 0:
+            warehouse.replace_table(layer, name, patient_summary(spark, staged_patients, changes, last))
 
     return publish
 

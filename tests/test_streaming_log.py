@@ -6,7 +6,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from medstrata.streaming.visits import EPOCH, compact_changes, current_values
+from medstrata.plans.models import stg_patients, stg_visits, visit_totals
+from medstrata.streaming.visits import EPOCH, compact_changes, current_values, summary_publisher
+from tests.fixtures import GOLDEN_PATIENTS, GOLDEN_VISITS, patients_df, visits_df
 
 
 def _write_epoch(spark, root, epoch, rows):
@@ -29,3 +31,25 @@ def test_snapshot_gives_same_current_values(spark):
     later = compact_changes(spark, changes, snapshots, ["k"], snap)
     assert Counter(tuple(r) for r in current_values(spark, changes, ["k"], later).collect()) == plain
     assert spark.read.parquet(later).where(F.col("k") == "b").first()["n"] == 4
+
+
+def test_late_epochs_read_nothing_before_the_last_snapshot(spark, warehouse):
+    changes = f"{tempfile.mkdtemp(prefix='medstrata-log-')}/changes"
+    patients = stg_patients(patients_df(spark, GOLDEN_PATIENTS))
+    publish = summary_publisher(warehouse, patients, changes, "t_analytics", "live", snapshot_every=2)
+
+    def land(epoch, rows):
+        visits = visits_df(spark, rows)
+        visit_totals(stg_visits(visits)).write.mode("overwrite").parquet(f"{changes}/{EPOCH}={epoch}")
+
+    def published():
+        return {r["patient_id"]: r["total_visits"] for r in warehouse.table("t_analytics", "live").collect()}
+
+    for epoch in (0, 1):
+        land(epoch, GOLDEN_VISITS[: epoch + 1])
+        publish(epoch)
+    assert published() == {"P101": 1, "P102": 1, "P103": 0}
+    land(0, GOLDEN_VISITS[3:])  # would show if it were read again
+    land(2, GOLDEN_VISITS[:1] + GOLDEN_VISITS[2:3])
+    publish(2)
+    assert published() == {"P101": 2, "P102": 1, "P103": 0}
