@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medstrata.operators.checks import not_null_violations, unique_violations
-from medstrata.plans import batches, models, reports, survivorship
+from medstrata.plans import batches, models, patterns, reports, survivorship
 from medstrata.sources.declared import check_sources, read_declarations, scan_source
 from medstrata.sources.files import read_table
 from medstrata.sources.schemas import PATIENT_INSERTS, RAW_PATIENTS, RAW_VISITS, VISIT_INSERTS
@@ -273,3 +273,22 @@ def current_patient_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def diagnosis_code_normal_form_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.spend_by_normal_code(_visits(spark, folder))
+
+
+# ---------------------------------------------------------------- rows of one patient or person
+
+
+def return_visits_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.return_visits_by_month(_visits(spark, folder))
+
+
+def same_person_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.same_person_records(_patients(spark, folder), _visits(spark, folder))
+
+
+def frequent_diagnosis_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.frequent_diagnosis_pairs(_visits(spark, folder))
+
+
+def late_load_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.late_load_impact(_patients(spark, folder), _visits(spark, folder))

@@ -5,6 +5,7 @@ registered as views under their own names. Tests run both and compare.
 
 The patient summary is stated once, in ``mart.txt``. Other files name it as
 ``@mart[patients | visits]``, over any two relations with the raw columns.
+``@date[column]`` is the date that a text column holds.
 """
 
 from __future__ import annotations
@@ -21,14 +22,13 @@ def expected_sql(name: str) -> str:
 
 
 def with_mart(sql: str) -> str:
-    """The SQL text with every ``@mart[patients | visits]`` written out."""
+    """The SQL text with every ``@mart[patients | visits]`` written and ``@date[column]`` written out."""
     mart = resources.files(__package__).joinpath("mart.txt").read_text()
-    mart = re.sub(r"@date\[(\w+)\]", DATE, mart)
 
     def over(found: re.Match) -> str:
         return "(" + mart.replace("@patients", found[1]).replace("@visits", found[2]) + ")"
 
-    return re.sub(r"@mart\[(.*?) \| (.*?)\]", over, sql)
+    return re.sub(r"@date\[(\w+)\]", DATE, re.sub(r"@mart\[(.*?) \| (.*?)\]", over, sql))
 
 
 def available() -> list[str]:

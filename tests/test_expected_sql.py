@@ -57,6 +57,10 @@ JOBS = {
     "visit_latest_version": jobs.visit_latest_version_job,
     "current_patient_summary": jobs.current_patient_summary_job,
     "diagnosis_code_normal_form": jobs.diagnosis_code_normal_form_job,
+    "return_visits_by_month": jobs.return_visits_by_month_job,
+    "same_person_records": jobs.same_person_records_job,
+    "frequent_diagnosis_pairs": jobs.frequent_diagnosis_pairs_job,
+    "late_load_impact": jobs.late_load_impact_job,
     "layered_write": build_jobs.layered_write_job,
     "checked_refresh": build_jobs.checked_refresh_job,
     "raw_table_reset": build_jobs.raw_table_reset_job,
