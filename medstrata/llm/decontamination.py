@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medstrata.llm.rows import documents, drop_ids, text_bytes
+from medstrata.llm.rows import documents, drop_ids, restore_id, text_bytes
 from medstrata.sources.files import read_table
 
 SHINGLE_WORDS = 5
@@ -183,8 +183,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items of under five words match only documents that consist of them.
     """
     spark = docs.sparkSession
-    id_kind, item_kind = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id {id_kind}, item_id {item_kind}, first_word long, n_words int, similarity double, differing_bits int"
+    schema = "doc_id string, item_id string, first_word long, n_words int, similarity double, differing_bits int"
     passes = max(1, -(-benchmark.count() // ITEMS_AT_ONCE))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     found = None
@@ -202,7 +201,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         hits = text_bytes(docs, "doc_id").mapInPandas(of_batches, schema)
         found = hits if found is None else found.union(hits)
-    return found
+    return restore_id(restore_id(found, docs), benchmark, "item_id")
 
 
 def by_size(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:

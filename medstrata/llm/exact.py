@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medstrata.llm.rows import documents, text_bytes
+from medstrata.llm.rows import documents, restore_id, text_bytes
 
 DIGESTS_PER_BUCKET = 20_000
 LEAST_BUCKETS = 32
@@ -32,8 +32,7 @@ def digests(docs: DataFrame) -> DataFrame:
             found = [hashlib.sha256((body or b"").lower()).digest() for body in batch["body"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": found})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return text_bytes(docs, "doc_id").mapInPandas(of_batches, f"doc_id {kind}, digest binary")
+    return restore_id(text_bytes(docs, "doc_id").mapInPandas(of_batches, "doc_id string, digest binary"), docs)
 
 
 class PerfectHash:
@@ -99,14 +98,15 @@ def groups_of_texts(kept: DataFrame, new: DataFrame) -> DataFrame:
     """
 
     def distinct(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n"))
+        # a new column on each side: when both come from one table, Spark else loses the second one's
+        return rows.groupBy(F.col("digest").alias("digest")).agg(F.max("doc_id").cast("string").alias("keep_id"), F.count("*").alias("n"))
 
     stored, asked = distinct(kept).checkpoint(), distinct(new)
     buckets = max(LEAST_BUCKETS, stored.count() // DIGESTS_PER_BUCKET)
     bucket = F.pmod(F.xxhash64("digest"), F.lit(buckets)).alias("bucket")
-    kind = stored.schema["keep_id"].dataType.simpleString()
     both = stored.groupBy(bucket).cogroup(asked.groupBy(bucket))
-    return both.applyInPandas(look_up, f"digest binary, keep_id {kind}, n long")
+    groups = both.applyInPandas(look_up, "digest binary, keep_id string, n long")
+    return groups.withColumn("keep_id", F.col("keep_id").cast(kept.schema["doc_id"].dataType))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

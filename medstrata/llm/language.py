@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medstrata.llm.rows import documents, drop_ids, is_held_out, text_bytes
+from medstrata.llm.rows import documents, drop_ids, is_held_out, restore_id, text_bytes
 
 #: Letters of labelled text that each language's automaton is built from, and the most one text gives.
 SAMPLE_LETTERS = 60_000
@@ -206,8 +206,7 @@ def identify(docs: DataFrame, parser: Parser) -> DataFrame:
                 names, scores = shared.value.predict([b and b.decode("utf-8", "replace") for b in part["body"]])
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "lang_pred": names, "score": scores})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return text_bytes(docs, "doc_id").mapInPandas(of_batches, f"doc_id {kind}, lang_pred string, score double")
+    return restore_id(text_bytes(docs, "doc_id").mapInPandas(of_batches, "doc_id string, lang_pred string, score double"), docs)
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medstrata.llm.lcp_merge import front_code, merge_runs
-from medstrata.llm.rows import documents, text_bytes
+from medstrata.llm.rows import documents, restore_id, text_bytes
 
 PASSAGE = 200
 #: A window names one of its first CHOICE positions, by the hash of GRAM bytes there.
@@ -230,7 +230,6 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     begin and end), kept (the remaining bytes). NULL texts count as empty; texts under
     200 bytes have no spans.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = parts = max(LEAST_BLOCKS, size // BLOCK_BYTES)
     texts = text_bytes(docs, "doc_id").withColumn("key", F.xxhash64("doc_id", "body"))
@@ -258,8 +257,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     runs = texts.groupBy("block").cogroup(flags.groupBy("block")).applyInPandas(send, "part int, run binary")
     answers = runs.groupBy("part").applyInPandas(merge, "block int, answers binary").checkpoint()
     marks = flags.withColumn("answers", F.lit(None).cast("binary")).unionByName(answers.withColumn("flags", F.lit(None).cast("binary")))
-    schema = f"doc_id {kind}, n_bytes long, spans array<array<long>>, kept binary"
-    return texts.groupBy("block").cogroup(marks.groupBy("block")).applyInPandas(remove, schema)
+    schema = "doc_id string, n_bytes long, spans array<array<long>>, kept binary"
+    return restore_id(texts.groupBy("block").cogroup(marks.groupBy("block")).applyInPandas(remove, schema), docs)
 
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,9 +15,18 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
-def text_bytes(df: DataFrame, *keep: str) -> DataFrame:
-    """The named columns and ``body``, the text as UTF-8 bytes (NULL stays NULL)."""
-    return df.select(*keep, F.col("text").cast("binary").alias("body"))
+def text_bytes(df: DataFrame, id_column: str, *keep: str) -> DataFrame:
+    """The id as a string, the other named columns and ``body``, the text as UTF-8 bytes (NULL stays NULL).
+
+    Pandas turns whole numbers beside NULLs into floats, which would round large ids;
+    ``restore_id`` gives the id its own type again.
+    """
+    return df.select(F.col(id_column).cast("string"), *keep, F.col("text").cast("binary").alias("body"))
+
+
+def restore_id(found: DataFrame, source: DataFrame, column: str = "doc_id") -> DataFrame:
+    """``found`` with its id column in the type that it has in ``source``."""
+    return found.withColumn(column, F.col(column).cast(source.schema[column].dataType))
 
 
 def word_count(text: F.Column) -> F.Column:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medstrata.llm.rows import documents, drop_ids, text_bytes
+from medstrata.llm.rows import documents, drop_ids, restore_id, text_bytes
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -64,8 +64,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
             fps = np.array([fingerprint(b, words) for b in batch["body"]], np.uint64).view(np.int64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": fps})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return text_bytes(docs, "doc_id").mapInPandas(of_batches, f"doc_id {kind}, fp long")
+    return restore_id(text_bytes(docs, "doc_id").mapInPandas(of_batches, "doc_id string, fp long"), docs)
 
 
 def block_keys(distinct: int, max_bits: int) -> list[int]:

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medstrata.llm.rows import documents, is_held_out, text_bytes
+from medstrata.llm.rows import documents, is_held_out, restore_id, text_bytes
 from medstrata.sources.files import read_table
 
 #: Labelled texts of each class that the lexicon and the score are fitted on, at most.
@@ -211,7 +211,7 @@ def learn(docs: DataFrame, labels: DataFrame, seed: int = 3) -> tuple[Lexicon, n
     order = F.xxhash64(F.lit(seed), "doc_id")
     sample = known.where("toxic").orderBy(order).limit(TEXTS_PER_CLASS).union(
         known.where("not toxic").orderBy(order).limit(TEXTS_PER_CLASS)
-    )
+    ).withColumn("doc_id", F.col("doc_id").cast("string"))
     texts = (
         text_bytes(docs.where("text is not null"), "doc_id").join(F.broadcast(sample), "doc_id")  # two numbers a sampled text
         .groupBy(F.xxhash64("body").alias("copy")).agg(F.first("body").alias("body"), F.max("toxic").alias("toxic"))
@@ -240,8 +240,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, weights: np.ndarray) -> Da
             rows = np.array([features(b and b.decode("utf-8", "replace"), known) for b in batch["body"]]).reshape(-1, 4)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-rows @ factors))})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return text_bytes(docs, "doc_id").mapInPandas(of_batches, f"doc_id {kind}, score double")
+    return restore_id(text_bytes(docs, "doc_id").mapInPandas(of_batches, "doc_id string, score double"), docs)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
