@@ -10,6 +10,10 @@ sorted in a distributed merge sort:
 2. The others are sorted in runs, front-coded and exchanged by key range. A
    loser tree merges the runs, and neighbours sharing their beginning form groups.
 3. Within a group, the windows around each suffix are compared.
+
+Equal rows are settled where they arise: a task sends two of them at most, and the
+others are known to be repeats. A beginning with very many different surroundings isn't gathered
+in one group: its windows are spread by their own hashes.
 """
 
 from __future__ import annotations
@@ -34,7 +38,11 @@ BLOCK_BYTES = 10_000_000
 LEAST_BLOCKS = 24
 _PIECE = 1 << 20
 
-REPEATED, ASK, SENT_TOO = 1, 2, 3
+#: Different surroundings of one beginning that are compared in one group, at most.
+MOST_AROUND = 10_000
+
+#: Bits of a flag: the suffix lies in a repeat; it is sent to be compared; its windows are spread.
+REPEATED, SENT, SPREAD = 1, 2, 4
 _NAMED = np.dtype([("key", "<i8"), ("at", "<i4"), ("start", "<u8"), ("around", "<u8")])
 _FLAG = np.dtype([("key", "<i8"), ("at", "<i4"), ("kind", "u1")])
 _BASE = 0x9E3779B97F4A7C15
@@ -97,7 +105,37 @@ def by_part(rows: np.ndarray, where: np.ndarray, parts: int) -> list[np.ndarray]
     return np.split(rows[order], np.searchsorted(where[order], np.arange(1, parts)))
 
 
-def flag_repeats(texts: DataFrame, blocks: int, parts: int) -> DataFrame:
+def settle_copies(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two of each set of equal suffixes, in key order, and flags that call the others repeated."""
+    rows = rows[np.lexsort((rows["around"], rows["start"]))]
+    same = np.concatenate(([False], (rows["start"][1:] == rows["start"][:-1]) & (rows["around"][1:] == rows["around"][:-1])))[: len(rows)]
+    third = same & np.concatenate(([False], same))[: len(rows)]
+    return rows[~third], flags_for(rows[third], REPEATED)
+
+
+def flags_for(rows: np.ndarray, kind: np.ndarray | int) -> np.ndarray:
+    flags = np.zeros(len(rows), _FLAG)
+    flags["key"], flags["at"], flags["kind"] = rows["key"], rows["at"], kind
+    return flags
+
+
+def judge(rows: np.ndarray, most_around: int = MOST_AROUND) -> np.ndarray:
+    """Flags of the suffixes that occur again or may do so; ``rows`` holds all with the same beginnings."""
+    rows = rows[np.lexsort((rows["around"], rows["start"]))]
+    new_start = np.concatenate(([True], rows["start"][1:] != rows["start"][:-1]))[: len(rows)]
+    new_around = new_start | np.concatenate(([True], rows["around"][1:] != rows["around"][:-1]))[: len(rows)]
+    group, ring = np.cumsum(new_start) - 1, np.cumsum(new_around) - 1
+    copies, kinds = np.bincount(ring)[ring], np.bincount(group[new_around], minlength=len(new_start))[group]
+    sent = new_around & (kinds > 1)
+    flags = flags_for(rows, REPEATED * (copies > 1) + SENT * sent + SPREAD * (sent & (kinds > most_around)))
+    return flags[flags["kind"] > 0]
+
+
+def joined(blobs: pd.Series, kind: np.dtype) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(b, kind) for b in blobs if b is not None)])
+
+
+def flag_repeats(texts: DataFrame, blocks: int, parts: int, most_around: int) -> DataFrame:
     """Per block of texts: suffixes that may or must lie in a repeat."""
 
     def name(batches):
@@ -108,47 +146,42 @@ def flag_repeats(texts: DataFrame, blocks: int, parts: int) -> DataFrame:
                 named = np.empty(len(at), _NAMED)
                 named["key"], named["at"], named["start"], named["around"] = key, at, start, around
                 rows.append(named)
-            rows = np.concatenate(rows) if rows else np.zeros(0, _NAMED)
+            rows, settled = settle_copies(np.concatenate([np.zeros(0, _NAMED), *rows]))
             split = by_part(rows, part_of(rows["start"], parts), parts)
-            yield pd.DataFrame({"part": range(parts), "named": [s.tobytes() for s in split]})
+            known = by_part(settled, settled["key"] % parts, parts)
+            yield pd.DataFrame({"part": range(parts), "named": [s.tobytes() for s in split], "settled": [s.tobytes() for s in known]})
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
-        rows = np.concatenate([np.frombuffer(n, _NAMED) for n in part["named"]])
-        rows = rows[np.lexsort((rows["around"], rows["start"]))]
-        new_start = np.concatenate(([True], rows["start"][1:] != rows["start"][:-1]))[: len(rows)]
-        new_around = new_start | np.concatenate(([True], rows["around"][1:] != rows["around"][:-1]))[: len(rows)]
-        group, ring = np.cumsum(new_start) - 1, np.cumsum(new_around) - 1
-        copies, kinds = np.bincount(ring)[ring], np.bincount(group[new_around], minlength=len(new_start))[group]
-        flags = np.zeros(len(rows), _FLAG)
-        flags["key"], flags["at"] = rows["key"], rows["at"]
-        flags["kind"] = np.where(copies > 1, np.where(new_around & (kinds > 1), SENT_TOO, REPEATED), np.where(kinds > 1, ASK, 0))
-        flags = flags[flags["kind"] > 0]
+        flags = np.concatenate([judge(joined(part["named"], _NAMED), most_around), joined(part["settled"], _FLAG)])
         split = by_part(flags, flags["key"] % blocks, blocks)
         return pd.DataFrame([(b, s.tobytes()) for b, s in enumerate(split) if len(s)], columns=["block", "flags"])
 
-    named = texts.select("key", "body").mapInPandas(name, "part int, named binary")
+    named = texts.select("key", "body").mapInPandas(name, "part int, named binary, settled binary")
     return named.groupBy("part").applyInPandas(compare, "block int, flags binary")
 
 
 def flagged(texts: pd.DataFrame, flags: pd.DataFrame, column: str, kind: np.dtype) -> dict[int, np.ndarray]:
     """The block's flags by text key."""
-    rows = np.concatenate([np.frombuffer(f, kind) for f in flags[column]] or [np.zeros(0, kind)])
+    rows = joined(flags[column], kind)
     rows = rows[np.lexsort((rows["at"], rows["key"]))]
     edges = np.flatnonzero(np.concatenate(([True], rows["key"][1:] != rows["key"][:-1])))[: len(rows)]
     return {int(part["key"][0]): part for part in np.split(rows, edges[1:])} if len(rows) else {}
 
 
 def sorted_runs(texts: pd.DataFrame, flags: pd.DataFrame, parts: int) -> pd.DataFrame:
-    """One front-coded run per key range of the block's undecided suffixes."""
-    entries, known, done = [], flagged(texts, flags, "flags", _FLAG), set()
+    """Per key range, a front-coded run of the block's undecided suffixes, and windows that are spread."""
+    entries, spread, known, done = [], [np.zeros(0, _NAMED)], flagged(texts, flags, "flags", _FLAG), set()
     for key, body in zip(texts["key"], texts["body"]):
         asked = known.get(key)
         if asked is None or key in done:
             continue
         done.add(key)
-        asked = asked["at"][asked["kind"] >= ASK]
+        many = asked["at"][asked["kind"] & SPREAD > 0]
+        asked = asked["at"][asked["kind"] & SENT > 0]
         at, first, last, start, _ = named_suffixes(body)
-        for i in np.flatnonzero(np.isin(at, asked)).tolist():
+        many = np.isin(at, many)
+        spread.extend(own_windows(body, key, int(first[i]), int(last[i])) for i in np.flatnonzero(many))
+        for i in np.flatnonzero(np.isin(at, asked) & ~many).tolist():
             p = int(at[i])
             sort_key = int(start[i]).to_bytes(8, "big") + body[p : p + PASSAGE]
             entries.append((sort_key, body[max(0, p - BEFORE) : p], key, p, p - int(last[i]), p - int(first[i])))
@@ -157,8 +190,21 @@ def sorted_runs(texts: pd.DataFrame, flags: pd.DataFrame, parts: int) -> pd.Data
     rows = []
     for part in np.unique(where).tolist():
         run = entries[slice(*np.searchsorted(where, [part, part + 1]))]
-        rows.append((part, pickle.dumps((front_code([e[0] for e in run]), [e[1:] for e in run]))))
-    return pd.DataFrame(rows, columns=["part", "run"])
+        rows.append((part, pickle.dumps((front_code([e[0] for e in run]), [e[1:] for e in run])), None, None))
+    windows, settled = settle_copies(np.concatenate(spread))
+    split, sure = by_part(windows, part_of(windows["start"], parts), parts), by_part(settled, settled["key"] % parts, parts)
+    rows.extend((p, None, w.tobytes(), s.tobytes()) for p, (w, s) in enumerate(zip(split, sure)) if len(w) or len(s))
+    return pd.DataFrame(rows, columns=["part", "run", "windows", "settled"])
+
+
+def own_windows(body: bytes, key: int, first: int, last: int) -> np.ndarray:
+    """The windows that begin at ``first`` to ``last``, each under the hash of its bytes."""
+    text = np.frombuffer(body, np.uint8, last + PASSAGE - first, first).astype(np.uint64) + np.uint64(1)
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(text * _UP[: len(text)])))
+    rows = np.zeros(last - first + 1, _NAMED)
+    rows["key"], rows["at"] = key, np.arange(first, last + 1)
+    rows["start"] = mix((sums[PASSAGE:] - sums[:-PASSAGE]) * _DOWN[: len(rows)])
+    return rows
 
 
 _ANSWER = np.dtype([("key", "<i8"), ("at", "<i4"), ("again", "u1", (CHOICE // 8,))])
@@ -166,7 +212,7 @@ _ANSWER = np.dtype([("key", "<i8"), ("at", "<i4"), ("again", "u1", (CHOICE // 8,
 
 def merged_groups(part: pd.DataFrame, blocks: int) -> pd.DataFrame:
     """For each suffix of a key range, which windows around it occur again: bit a is the one a bytes before it."""
-    runs = [pickle.loads(run) for run in part["run"]]
+    runs = [pickle.loads(run) for run in part["run"] if run is not None]
     answers, group, groups = [], [], 0
     for run, place, shared, text in merge_runs([r[0] for r in runs]):
         if shared < 8 + PREFIX and group:
@@ -177,7 +223,10 @@ def merged_groups(part: pd.DataFrame, blocks: int) -> pd.DataFrame:
         group.append((groups, text[8:], *runs[run][1][place]))
     if group:
         answers.append(compare_windows(group))
-    rows = np.concatenate(answers or [np.zeros(0, _ANSWER)])
+    again = np.concatenate([judge(joined(part["windows"], _NAMED)), joined(part["settled"], _FLAG)])
+    windows = np.zeros(len(again), _ANSWER)
+    windows["key"], windows["at"], windows["again"][:, 0] = again["key"], again["at"], 1
+    rows = np.concatenate([windows, *answers])
     split = by_part(rows, rows["key"] % blocks, blocks)
     return pd.DataFrame([(b, s.tobytes()) for b, s in enumerate(split) if len(s)], columns=["block", "answers"])
 
@@ -209,32 +258,31 @@ def repeated_bytes(body: bytes, flags: np.ndarray | None, answers: np.ndarray |
         return np.zeros((0, 2), np.int64)
     at, first, last, _, _ = named_suffixes(body)
     edges = np.zeros(len(body) + 1, np.int32)
-    sure = np.isin(at, flags["at"][flags["kind"] != ASK])
+    sure = np.isin(at, flags["at"][flags["kind"] & REPEATED > 0])
     np.add.at(edges, first[sure], 1)
     np.add.at(edges, last[sure] + PASSAGE, -1)
     if answers is not None:
-        own = answers[~np.isin(answers["at"], flags["at"][flags["kind"] != ASK])]
-        row, before = np.nonzero(np.unpackbits(own["again"], axis=1, bitorder="little"))
-        starts = own["at"][row] - before
+        row, before = np.nonzero(np.unpackbits(answers["again"], axis=1, bitorder="little"))
+        starts = answers["at"][row] - before
         np.add.at(edges, starts, 1)
         np.add.at(edges, starts + PASSAGE, -1)
     inside = np.concatenate(([False], np.cumsum(edges[:-1]) > 0, [False]))
     return np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
+def repeated_passages(docs: DataFrame, most_around: int = MOST_AROUND) -> DataFrame:
     """Every document with ``spans``, the byte ranges (begin, end) that 200-byte repeats cover, and what is left.
 
     A string counts as repeated if it starts at any other place, in the same
     text included; matches never cross texts. Columns: doc_id, n_bytes, spans (array of
     begin and end), kept (the remaining bytes). NULL texts count as empty; texts under
-    200 bytes have no spans.
+    200 bytes have no spans. ``most_around`` bounds the groups compared in one place, not the result.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = parts = max(LEAST_BLOCKS, size // BLOCK_BYTES)
     texts = text_bytes(docs, "doc_id").withColumn("key", F.xxhash64("doc_id", "body"))
     texts = texts.withColumn("block", F.pmod("key", F.lit(blocks)).cast("int"))
-    flags = flag_repeats(texts, blocks, parts).checkpoint()
+    flags = flag_repeats(texts, blocks, parts, most_around).checkpoint()
 
     def send(block: pd.DataFrame, marks: pd.DataFrame) -> pd.DataFrame:
         return sorted_runs(block, marks, parts)
@@ -254,7 +302,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             rows.append((doc_id, len(body), spans, kept))
         return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "spans", "kept"])
 
-    runs = texts.groupBy("block").cogroup(flags.groupBy("block")).applyInPandas(send, "part int, run binary")
+    runs = texts.groupBy("block").cogroup(flags.groupBy("block")).applyInPandas(send, "part int, run binary, windows binary, settled binary")
     answers = runs.groupBy("part").applyInPandas(merge, "block int, answers binary").checkpoint()
     marks = flags.withColumn("answers", F.lit(None).cast("binary")).unionByName(answers.withColumn("flags", F.lit(None).cast("binary")))
     schema = "doc_id string, n_bytes long, spans array<array<long>>, kept binary"

@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter, defaultdict
 from os.path import commonprefix
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -41,10 +42,11 @@ def test_near_duplicate_components(docs, no_docs, texts):
     assert near_duplicates(no_docs).isEmpty()
 
 
-def test_repeated_passages(docs, no_docs, texts):
+@pytest.mark.parametrize("most_around", [10_000, 1])
+def test_repeated_passages(docs, no_docs, texts, most_around):
     bodies = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(b[k : k + 200] for b in bodies.values() for k in range(len(b) - 199))
-    for row in repeated_passages(docs).collect():
+    for row in repeated_passages(docs, most_around).collect():
         body = bodies[row["doc_id"]]
         covered = {p for k in range(len(body) - 199) if seen[body[k : k + 200]] > 1 for p in range(k, k + 200)}
         assert {p for a, b in row["spans"] for p in range(a, b)} == covered
