@@ -53,14 +53,14 @@ def _final(m: ChildMeasure) -> Column:
     return value.cast(m.dtype).alias(m.name)
 
 
-def child_aggregates(children: DataFrame, key: str, measures: list[ChildMeasure]) -> DataFrame:
-    """One row per non-NULL key with each measure's partial value (count, sum or max).
+def child_aggregates(children: DataFrame, key: str, measures: list[ChildMeasure], *within: str) -> DataFrame:
+    """One row per non-NULL key (and values of ``within``) with each measure's partial value (count, sum or max).
 
     Works on a batch or a streaming DataFrame; a stream keeps these in state.
     """
     return (
         children.where(F.col(key).isNotNull())
-        .groupBy(key)
+        .groupBy(key, *within)
         .agg(*[_PARTIAL[m.kind](m.column).alias(f"__{m.name}") for m in measures])
     )
 
@@ -68,7 +68,7 @@ def child_aggregates(children: DataFrame, key: str, measures: list[ChildMeasure]
 def regroup_parents(
     parents: DataFrame,
     per_key: DataFrame,
-    key: str,
+    key: str | list[str],
     group_by: list[str],
     measures: list[ChildMeasure],
 ) -> DataFrame:

@@ -9,12 +9,14 @@ location, never copied and never written to.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medstrata.operators.quality import store_split
 from medstrata.plans import reports
+from medstrata.plans.history import apply_patient_batches, start_patient_history, store_marts, stored_marts
 from medstrata.plans.incremental import incremental_update
 from medstrata.plans.refresh import (
     Layout,
@@ -33,6 +35,9 @@ from medstrata.sources.schemas import PATIENT_INSERTS, RAW_PATIENTS, RAW_VISITS,
 
 log = logging.getLogger(__name__)
 
+#: Refresh times kept by default: the first day of each month from February 2024 to February 2027.
+MONTH_STARTS = [datetime(2024 + month // 12, month % 12 + 1, 1) for month in range(1, 38)]
+
 
 def warehouse_for(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, fresh_workspace(spark, purpose))
@@ -184,6 +189,21 @@ def fct_patient_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(build_mart(warehouse))
 
 
+def mart_history_job(spark: SparkSession, folder: str, times: list[datetime] = MONTH_STARTS) -> DataFrame:
+    """Store the mart as it was at each refresh time; returns the stored marts of all of them."""
+    warehouse = warehouse_for(spark, "mart-history")
+    patients, visits = read_table(spark, folder, "raw_patients", RAW_PATIENTS), read_table(spark, folder, "raw_visits", RAW_VISITS)
+    store_marts(warehouse, patients, visits, times)
+    return stored_marts(warehouse)
+
+
+def patient_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store which patient details were current from which batch to which, over all batches; returns that history."""
+    warehouse = warehouse_for(spark, "patient-history")
+    start_patient_history(warehouse, read_table(spark, folder, "raw_patients", RAW_PATIENTS))
+    return spark.read.parquet(apply_patient_batches(warehouse, pending_batches(spark, folder)[0]))
+
+
 def visits_quality_split_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean and quarantined visits; returns every visit row with its reason."""
     tagged = reports.visits_quality(

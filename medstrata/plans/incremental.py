@@ -36,14 +36,14 @@ from medstrata.plans.batches import (
     visit_batch_verdicts,
 )
 from medstrata.plans.models import (
-    SUMMARY_MEASURES,
+    added_totals,
     stg_patients,
     stg_visits,
     visit_totals,
 )
 from medstrata.plans.refresh import COVERED, Layout, covering, publish_mart, totals_name
 from medstrata.sources.catalog import Warehouse, layer_name
-from medstrata.sources.schemas import INGEST_COLUMN, MONEY_TOTAL, PATIENT_SUMMARY
+from medstrata.sources.schemas import INGEST_COLUMN, PATIENT_SUMMARY
 
 SUMMARY_COLUMNS = PATIENT_SUMMARY.fieldNames()
 
@@ -138,8 +138,7 @@ def incremental_update(
     else:
         totals = stored.drop(*COVERED)
         if tuple(covered) != now:
-            added = totals.unionByName(visit_totals(stg_visits(visit_rows)))
-            totals = added.groupBy("patient_id").agg(*[_combine(m).alias(f"__{m.name}") for m in SUMMARY_MEASURES])
+            totals = added_totals(totals.unionByName(visit_totals(stg_visits(visit_rows))), "patient_id")
         ids = affected_patient_ids(patient_rows, visit_rows)
         mart = spark.read.parquet(warehouse.location(mart_layer, layout.summary)).select(*SUMMARY_COLUMNS)
         touched = stg_patients(restrict_to(patients, ids))
@@ -157,14 +156,5 @@ def _stored_totals(warehouse: Warehouse, layout: Layout) -> DataFrame | None:
     return None
 
 
-def _combine(measure):
-    combined = F.max(f"__{measure.name}") if measure.kind == "max" else F.sum(f"__{measure.name}")
-    return combined.cast(visit_totals_type(measure))
-
-
-def visit_totals_type(measure):
-    return {"count": "bigint", "sum": MONEY_TOTAL, "max": "date"}[measure.kind]
-
-
 def _ledger_rows(spark, run: list[tuple[str, int]], stamp, state: str) -> DataFrame:
     return spark.createDataFrame([(t, b, stamp, state) for t, b in run], LEDGER_SCHEMA)

@@ -8,7 +8,8 @@ temporary views). Both are one row out per row in, with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from medstrata.functions.dates import strict_date_sql
 from medstrata.operators.rollup import ChildMeasure, child_aggregates, regroup_parents
@@ -57,19 +58,30 @@ def stg_visits_sql(source: str) -> str:
     return f"SELECT {', '.join(STG_VISITS_SELECT)} FROM {source}"
 
 
-def summary_parents(staged_patients: DataFrame) -> DataFrame:
-    """The mart's group columns per staged patient row."""
+def summary_parents(staged_patients: DataFrame, *also: str) -> DataFrame:
+    """The mart's group columns, and the other named ones, per staged patient row."""
     return staged_patients.selectExpr(
         "patient_id",
         "concat(first_name, ' ', last_name) AS full_name",
         "gender",
         "birth_date",
+        *also,
     )
 
 
-def visit_totals(staged_visits: DataFrame) -> DataFrame:
-    """Per patient id: visit count, amount sum and latest date (batch or stream)."""
-    return child_aggregates(staged_visits, "patient_id", SUMMARY_MEASURES)
+def visit_totals(staged_visits: DataFrame, *within: str) -> DataFrame:
+    """Per patient id (and values of ``within``): visit count, amount sum and latest date (batch or stream)."""
+    return child_aggregates(staged_visits, "patient_id", SUMMARY_MEASURES, *within)
+
+
+def added_totals(totals: DataFrame, *keys: str) -> DataFrame:
+    """Visit totals of several sets of visits brought together, one row per key."""
+    return totals.groupBy(*keys).agg(*[_combine(m).alias(f"__{m.name}") for m in SUMMARY_MEASURES])
+
+
+def _combine(measure: ChildMeasure) -> Column:
+    combined = F.max(f"__{measure.name}") if measure.kind == "max" else F.sum(f"__{measure.name}")
+    return combined.cast({"count": "bigint", "sum": MONEY_TOTAL, "max": "date"}[measure.kind])
 
 
 def summary_from_totals(staged_patients: DataFrame, totals: DataFrame) -> DataFrame:
