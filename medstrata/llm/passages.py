@@ -46,7 +46,7 @@ REPEATED, SENT, SPREAD = 1, 2, 4
 _NAMED = np.dtype([("key", "<i8"), ("at", "<i4"), ("start", "<u8"), ("around", "<u8")])
 _FLAG = np.dtype([("key", "<i8"), ("at", "<i4"), ("kind", "u1")])
 _BASE = 0x9E3779B97F4A7C15
-_UP = np.full(_PIECE + PASSAGE + BEFORE + 2, _BASE, np.uint64)
+_UP = np.full(_PIECE + BEFORE + PASSAGE + CHOICE, _BASE, np.uint64)
 _DOWN = np.full(len(_UP), pow(_BASE, -1, 1 << 64), np.uint64)
 for _table in (_UP, _DOWN):
     _table[0] = 1
@@ -61,7 +61,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 def named_suffixes(body: bytes) -> tuple[np.ndarray, ...]:
     """Suffixes that windows of a text name: position, first and last window, hashes of start and surroundings.
 
-    Long texts are read in overlapping pieces, which name the same suffixes.
+    Long texts are read in overlapping pieces. Windows on both sides of a border may name
+    one suffix, which is returned once, with all its windows.
     """
     found = []
     windows = len(body) - PASSAGE + 1
@@ -92,7 +93,10 @@ def named_suffixes(body: bytes) -> tuple[np.ndarray, ...]:
         found.append((at + low, begins + first, ends + first, hashed(at, at + PREFIX), around))
     if not found:
         return tuple(np.zeros(0, np.int64) for _ in range(3)) + tuple(np.zeros(0, np.uint64) for _ in range(2))
-    return tuple(np.concatenate(columns) for columns in zip(*found))
+    at, begins, ends, start, around = (np.concatenate(columns) for columns in zip(*found))
+    new = np.concatenate(([True], at[1:] != at[:-1]))
+    final = np.concatenate((new[1:], [True]))
+    return at[new], begins[new], ends[final], start[new], around[new]
 
 
 def part_of(starts: np.ndarray, parts: int) -> np.ndarray:

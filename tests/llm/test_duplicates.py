@@ -1,9 +1,11 @@
 """Exact copies, near copies and repeated passages, against brute force."""
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 from os.path import commonprefix
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -54,6 +56,21 @@ def test_repeated_passages(docs, no_docs, texts, most_around):
     assert repeated_passages(no_docs).isEmpty()
 
 
+def test_repeated_passages_of_a_long_text(spark):
+    text = random.Random(3).randbytes(1_150_000).hex()
+    text += text[2**20 - 150 : 2**20 + 250]  # a passage that lies across the border of two pieces
+    body = text.encode()
+    windows = np.fromiter((hash(body[k : k + 200]) for k in range(len(body) - 199)), np.int64)
+    _, place, counts = np.unique(windows, return_inverse=True, return_counts=True)
+    covered = np.zeros(len(body), bool)
+    for k in np.flatnonzero(counts[place] > 1):
+        covered[k : k + 200] = True
+    found = repeated_passages(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [p for a, b in found["spans"] for p in range(a, b)] == np.flatnonzero(covered).tolist()
+    unique = body[: 2**20 + 5000]
+    assert repeated_passages(spark.createDataFrame([(1, unique.decode())], "doc_id long, text string")).first()["spans"] == []
+
+
 @given(st.lists(st.lists(st.text("ab", max_size=6).map(str.encode)), max_size=6))
 def test_merging_front_coded_runs(runs):
     merged = list(merge_runs([front_code(sorted(run)) for run in runs]))
