@@ -77,3 +77,15 @@ def test_likelihoods(docs, no_docs, texts):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(counts[w] > 0 for w in own), total)
         assert r["score"] < 0
     assert likelihood.score_texts(no_docs.withColumn("held_out", F.lit(False))).isEmpty()
+
+
+def test_network_learns_from_every_document(spark, monkeypatch):
+    monkeypatch.setattr(likelihood, "FIT_DOCUMENTS", 5)
+    texts = spark.range(300).select(
+        F.col("id").alias("doc_id"), F.lit(False).alias("held_out"), (F.col("id") % 7).cast("int").alias("block"),
+        F.repeat(F.concat(F.lit("w"), F.col("id") % 50, F.lit(" ")), F.lit(20)).cast("binary").alias("body"),
+    )
+    symbols = likelihood.Symbols(likelihood.count_words(texts, 3).where("block = -1").collect())
+    assert len(symbols.ids) == 51
+    moved = abs(likelihood.fit(texts, symbols)["x"] - likelihood.recurrent.new_weights()["x"]).max(axis=1)
+    assert (moved[:51] > 1e-4).all()  # averaging alone moves weights by rounding errors
