@@ -159,16 +159,21 @@ class Parser:
 
 
 def learn(labelled: DataFrame, seed: int = 5) -> Parser:
-    """Automata from a bounded sample: per language, the start of seeded random texts.
+    """Automata from a bounded sample: per language, seeded excerpts of seeded random texts.
 
     At most ``SAMPLE_LETTERS`` letters per language reach the driver, however many rows there are.
+    Copies of a text count once.
     """
     texts = SAMPLE_LETTERS // LETTERS_PER_TEXT * 2
-    rank = F.struct(F.xxhash64(F.lit(seed), "text").alias("order"), F.left("text", F.lit(LETTERS_PER_TEXT * 2)).alias("text"))
+    usable = labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("order"))
+    plain = F.regexp_replace("text", r"[^\p{L}]+", " ")
+    begin = F.pmod(F.xxhash64("order"), F.greatest(F.length("plain") - LETTERS_PER_TEXT, F.lit(0)) + 1) + 1
+    excerpt = F.col("plain").substr(begin.cast("int"), F.lit(LETTERS_PER_TEXT))
     drawn = (
-        labelled.where("lang is not null and length(trim(text)) > 0")
-        .select("lang", rank.alias("drawn"), F.pmod(F.xxhash64("text"), F.lit(64)).alias("salt"))
-        .where(F.pmod("drawn.order", F.lit(1_000_000)) < thinning(labelled, texts))
+        usable.join(F.broadcast(thinning(usable, texts)), "lang")  # a row per language
+        .where(F.pmod("order", F.lit(1_000_000)) < F.col("share"))
+        .select("lang", "order", plain.alias("plain"))
+        .select("lang", F.struct("order", excerpt.alias("text")).alias("drawn"), F.pmod(F.xxhash64("order"), F.lit(64)).alias("salt"))
         .groupBy("lang", "salt").agg(F.slice(F.sort_array(F.collect_set("drawn")), 1, texts).alias("some"))
         .groupBy("lang").agg(F.slice(F.sort_array(F.flatten(F.collect_list("some"))), 1, texts).alias("some"))
     )
@@ -185,10 +190,10 @@ def learn(labelled: DataFrame, seed: int = 5) -> Parser:
     return Parser(samples)
 
 
-def thinning(labelled: DataFrame, texts: int) -> int:
-    """How many texts in a million to draw from, with ample left for every language."""
-    rarest = labelled.where("lang is not null").groupBy("lang").count().agg(F.min("count")).first()[0] or 0
-    return min(1_000_000, 8_000_000 * texts // max(rarest, 1) + 1)
+def thinning(usable: DataFrame, texts: int) -> DataFrame:
+    """Per language, how many in a million of its different texts to draw from (``share``), with ample left."""
+    different = F.approx_count_distinct("order")
+    return usable.groupBy("lang").agg((F.lit(8_000_000 * texts) / F.greatest(different, F.lit(1)) + 1).alias("share"))
 
 
 def identify(docs: DataFrame, parser: Parser) -> DataFrame:

@@ -23,6 +23,17 @@ def test_language_of_whole_texts(docs, no_docs, texts):
     assert {r["lang_pred"] for r in language.identify(docs, language.learn(no_docs)).collect()} == {"und"}
 
 
+def test_language_of_copies_and_of_texts_with_a_shared_opening(spark):
+    rng = random.Random(6)
+    opening = "lorem ipsum dolor sit amet " * 50
+    known = [(k, lang, opening + prose(rng, lang, 400)) for lang in ("aa", "bb") for k in range(20)]
+    texts = spark.createDataFrame(known, "k long, lang string, text string")
+    copies = spark.range(100_000).select((F.col("id") % 20).alias("k")).join(F.broadcast(texts), "k")
+    parser = language.learn(copies)
+    assert parser.names == ["aa", "bb"]
+    assert parser.predict([prose(rng, lang, 60) for lang in ("aa", "bb") * 5])[0] == ["aa", "bb"] * 5
+
+
 def test_suffix_automaton_reads_every_substring():
     word = [0, 1, 0, 0, 1, 2, 1, 0]
     table = language.suffix_automaton(word, 3)
