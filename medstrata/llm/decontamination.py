@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medstrata.llm.rows import documents, drop_ids, restore_id, text_bytes
+from medstrata.llm.rows import documents, drop_rows, restore_id, text_bytes
 from medstrata.sources.files import read_table
 
 SHINGLE_WORDS = 5
@@ -214,7 +214,7 @@ def by_size(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
 
 def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item occurs."""
-    return drop_ids(docs, find_items(docs, benchmark))
+    return drop_rows(docs, lambda texts: find_items(texts, benchmark))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medstrata.llm.rows import documents, drop_ids, is_held_out, restore_id, text_bytes
+from medstrata.llm.rows import documents, drop_rows, is_held_out, restore_id, text_bytes
 
 #: Letters of labelled text that each language's automaton is built from, and the most one text gives.
 SAMPLE_LETTERS = 60_000
@@ -216,7 +216,8 @@ def identify(docs: DataFrame, parser: Parser) -> DataFrame:
 
 def with_known_language(docs: DataFrame) -> DataFrame:
     """The documents whose text has a language; those without letters go."""
-    return drop_ids(docs, identify(docs, learn(docs)).where(F.col("lang_pred") == UNKNOWN))
+    parser = learn(docs)
+    return drop_rows(docs, lambda texts: identify(texts, parser).where(F.col("lang_pred") == UNKNOWN))
 
 
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:

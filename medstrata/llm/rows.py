@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,17 @@ def is_held_out(doc_id: F.Column, folds: int, fold: int) -> F.Column:
     return F.pmod(crc, F.lit(folds)) == fold
 
 
-def drop_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not in ``ids``; rows without an id stay."""
-    gone = ids.select(F.col("doc_id").alias("__gone"))
-    return docs.join(gone, docs["doc_id"] == gone["__gone"], "left_anti")
+def row_key() -> F.Column:
+    """A hash of a row's text and its id: what is found in one text holds for every row with this key."""
+    text = F.coalesce(F.md5(F.col("text").cast("binary")), F.lit("-" * 32))
+    return F.concat(text, F.coalesce(F.concat(F.lit(":"), F.col("doc_id").cast("string")), F.lit("")))
+
+
+def drop_rows(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows whose text ``find`` doesn't return, with or without an id.
+
+    ``find`` gets ``text`` with a key of the row as ``doc_id``, and returns the keys of rows to drop.
+    """
+    keyed = docs.withColumn("__row", row_key())
+    gone = find(keyed.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__gone")).distinct()
+    return keyed.join(gone, F.col("__row") == F.col("__gone"), "left_anti").drop("__row")

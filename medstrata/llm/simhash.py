@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medstrata.llm.rows import documents, drop_ids, restore_id, text_bytes
+from medstrata.llm.rows import documents, restore_id, row_key, text_bytes
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -231,9 +231,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near-duplicates of smaller doc_id."""
-    groups = near_duplicates(docs, SHINGLE_WORDS, MAX_BITS)
-    return drop_ids(docs, groups.where("doc_id <> component_id"))
+    """One row of each group of near-duplicates: that of the smallest doc_id, or any if none has one."""
+    keyed = docs.withColumn("__row", row_key())
+    prints = fingerprints(keyed.select(F.col("__row").alias("doc_id"), "text"), SHINGLE_WORDS)
+    own_id = F.when(F.length("doc_id") > 33, F.expr("substr(doc_id, 34)")).cast(docs.schema["doc_id"].dataType)
+    rank = F.struct(own_id.isNull().alias("unnamed"), own_id.alias("id"), F.col("doc_id").alias("row"))
+    nodes = prints.groupBy("fp").agg(F.min(rank).alias("first")).withColumn("node", F.col("fp")).checkpoint()
+    roots = components(links(nodes.select("node", "fp"), MAX_BITS, nodes.count()))
+    kept = nodes.join(roots, "node", "left").groupBy(F.coalesce("root", "node")).agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.row").alias("__kept"))
+    return keyed.join(kept, F.col("__row") == F.col("__kept"), "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from medstrata.llm.decontamination import find_items, without_items
+from medstrata.llm.language import with_known_language
 from medstrata.llm.mixing import mix_sources
 from medstrata.llm.revisits import canonical_url, resolve_revisits
 from medstrata.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards
+from medstrata.llm.simhash import one_of_each_group
 from tests.llm.conftest import prose
 
 
@@ -102,3 +104,16 @@ def test_pipeline_keeps_columns_until_sharding(spark, docs, no_docs, tmp_path):
     result = corpus_pipeline.run(spark, f"{tmp_path}/some")
     assert result.columns == [*columns, "shard", "slot"] and result.count() > 20
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").isEmpty()
+
+
+def test_stages_decide_row_by_row(spark):
+    rng = random.Random(12)
+    one, two, item = (prose(rng, "aa", 60) for _ in range(3))
+    rows = [(1, one)] * 5 + [(None, one)] * 2 + [(2, two), (2, "123"), (None, "456"), (3, item), (None, item), (2, item)]
+    docs = spark.createDataFrame([(i, t, "aa") for i, t in rows], "doc_id long, text string, lang string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    key = lambda row: (row[0] or 0, row[1])
+    found = lambda df: sorted((tuple(r) for r in df.select("doc_id", "text").collect()), key=key)
+    assert found(with_known_language(docs)) == sorted((r for r in rows if r[1] not in ("123", "456")), key=key)
+    assert found(without_items(docs, benchmark)) == sorted((r for r in rows if r[1] != item), key=key)
+    assert found(one_of_each_group(docs.where("length(text) > 3"))) == sorted([(1, one), (2, two), (2, item)], key=key)
