@@ -3,9 +3,9 @@
 Token ``t`` may follow token ``s`` if the merges turn the bytes of both into exactly those
 two again; a sequence is the encoding of its bytes if every neighbouring pair may stand
 together, and each prefix of a text has one such sequence. That makes the merges a
-nondeterministic transducer: a path is its tokens so far and the bytes of one begun. States,
-sets of paths, are determinised when a text first reaches them. A token is emitted once all
-paths agree on it, which takes no more bytes than the longest token has.
+nondeterministic transducer: a path is the last whole token and the bytes of one begun. States,
+sets of paths, are determinised when a text first reaches them. A token is settled once all
+paths have it behind them, which takes few bytes more than the longest token has.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ Ranks = dict[bytes, int]
 #: Splits texts into pieces before merging: contractions, words, numbers, punctuation, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: States and pieces that a task remembers, at most; beyond that it begins anew.
-MOST_STATES, MOST_PIECES, LONGEST_PIECE = 50_000, 100_000, 64
+#: Moves and pieces that a Python process remembers, at most; beyond that it begins anew.
+MOST_MOVES, MOST_PIECES, LONGEST_PIECE = 400_000, 100_000, 64
+#: In long pieces, settled tokens are emitted after so many bytes.
+EMIT_AFTER = 4096
 UNRANKED = 1 << 62
 
 
@@ -39,99 +41,141 @@ def read_ranks(path: str) -> Ranks:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class State(dict):
-    """Maps a byte to (tokens emitted, next state)."""
+class Merges:
+    """The ranked merges as tables over token ids and over nodes, the beginnings of tokens.
 
-    __slots__ = ("paths",)
-
-    def __init__(self, paths: tuple):
-        self.paths = paths
-
-
-class Transducer:
-    """Encodes pieces of text by ranked merges, one byte after the other."""
+    A token's id is its rank. ``children`` leads from node and byte to the next node, ``token_at`` tells which
+    token ends at a node (-1: none that merges can make), and ``pairs`` what two tokens merge to.
+    """
 
     def __init__(self, ranks: Ranks):
-        self.ranks = ranks
-        self.begun = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.made_of: dict[bytes, tuple[bytes, bytes] | None] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        # a path: bytes of the token begun, the last whole token, tokens not yet emitted
-        start = ((b"", None, ()),)
-        self.start = State(start)
-        self.states = {start: self.start}
-
-    def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
-        """The two parts whose merge makes the token last; None for a single byte or if merges never make it."""
-        if token not in self.made_of:
-            parts = [token[i : i + 1] for i in range(len(token))]
-            while len(parts) > 2:
-                ranked = [self.ranks.get(a + b, UNRANKED) for a, b in zip(parts, parts[1:])]
-                least = min(ranked)
-                if least == UNRANKED:
-                    break
-                at = ranked.index(least)
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            self.made_of[token] = tuple(parts) if len(parts) == 2 else None
-        return self.made_of[token]
-
-    def may_follow(self, last: bytes | None, token: bytes) -> bool:
+        self.ranks, self.size = ranks, max(ranks.values(), default=0) + 1
+        self.length, self.left, self.right = [0] * self.size, [-1] * self.size, [-1] * self.size
+        self.pairs: dict[int, int] = {}
+        self.children: dict[int, int] = {}
+        self.token_at, self.depth, self.is_leaf = [-1], [0], [False]
+        for token, rank in ranks.items():
+            self.length[rank] = len(token)
+            for n in range(1, len(token)):
+                if token[:n] in ranks and token[n:] in ranks:
+                    self.pairs[ranks[token[:n]] * self.size + ranks[token[n:]]] = rank
+            parts = self._before_last_merge(token)
+            if len(parts) > 2:
+                continue
+            if len(parts) == 2:
+                self.left[rank], self.right[rank] = parts
+            node = 0
+            for byte in token:
+                self.is_leaf[node] = False
+                child = self.children.get(node << 8 | byte)
+                if child is None:
+                    child = self.children[node << 8 | byte] = len(self.depth)
+                    self.token_at.append(-1)
+                    self.depth.append(self.depth[node] + 1)
+                    self.is_leaf.append(True)
+                node = child
+            self.token_at[node] = rank
+
+    def _before_last_merge(self, token: bytes) -> list[int]:
+        """Ids of the two parts merged last to make the token; more if merges never make it."""
+        parts = [token[i : i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            ranked = [self.ranks.get(a + b, UNRANKED) for a, b in zip(parts, parts[1:])]
+            least = min(ranked)
+            if least == UNRANKED:
+                break
+            at = ranked.index(least)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return [self.ranks[part] for part in parts]
+
+    def may_follow(self, last: int, token: int) -> bool:
         """Whether no merge joins the end of ``last`` to the beginning of ``token``.
 
         Undoes the merges on both sides of the border, the latest first, and looks
         whether one across it would have come earlier than the one undone.
         """
-        if len(token) > 1 and self.halves(token) is None:
-            return False
-        if last is None:
-            return True
-        ranks, left_until, right_until = self.ranks, UNRANKED, UNRANKED
-        while True:
-            across = ranks.get(last + token, UNRANKED)
+        left_until = right_until = UNRANKED
+        while last >= 0:
+            across = self.pairs.get(last * self.size + token, UNRANKED)
             if across < left_until and across <= right_until and across < UNRANKED:  # of equal merges, the left one comes first
                 return False
-            if len(last) > 1 and (len(token) == 1 or ranks[last] > ranks[token]):
-                left_until, last = ranks[last], self.halves(last)[1]
-            elif len(token) > 1:
-                right_until, token = ranks[token], self.halves(token)[0]
+            left, right = self.left[token], self.right[last]
+            if right >= 0 and (left < 0 or last > token):
+                left_until, last = last, right
+            elif left >= 0:
+                right_until, token = token, left
             else:
-                return True
-
-    def _step(self, state: State, byte: int) -> tuple[tuple[int, ...], State]:
-        paths, whole = [], None
-        for begun, last, waiting in state.paths:
-            begun += bytes([byte])
-            if begun in self.begun:
-                paths.append((begun, last, waiting))
-            if whole is None and begun in self.ranks and self.may_follow(last, begun):
-                whole = (b"", begun, (*waiting, self.ranks[begun]))
-        paths.append(whole)  # single bytes are tokens, so every prefix has an encoding
-        agreed = 0
-        shortest = min(len(waiting) for _, _, waiting in paths)
-        while agreed < shortest and len({waiting[agreed] for _, _, waiting in paths}) == 1:
-            agreed += 1
-        emitted = whole[2][:agreed]
-        key = tuple((begun, last, waiting[agreed:]) for begun, last, waiting in paths)
-        if len(self.states) >= MOST_STATES:
-            self._forget()
-        found = self.states.get(key)
-        if found is None:
-            found = self.states[key] = State(key)
-        state[byte] = emitted, found
-        return emitted, found
+                break
+        return True
+
+
+class Transducer:
+    """Encodes pieces of text one byte after the other.
+
+    A state is a tuple of paths, each a node and the token before it, written one after the
+    other. Each move tells which token ends at the byte read; the tokens on the way to a place are settled
+    once every path comes from there.
+    """
+
+    def __init__(self, merges: Merges):
+        self.merges = merges
+        self._forget()
+
+    def _forget(self) -> None:
+        self.states: list[tuple[int, ...]] = [(0, -1)]
+        self.numbers = {(0, -1): 0}
+        self.moves: dict[int, tuple[int, int]] = {}  # from state and byte to last token and next state
+
+    def _move(self, state: int, byte: int) -> tuple[int, int]:
+        merges, old = self.merges, self.states[state]
+        paths, whole = [], -1
+        for k in range(0, len(old), 2):
+            node = merges.children.get(old[k] << 8 | byte)
+            if node is None:
+                continue
+            last, token = old[k + 1], merges.token_at[node]
+            if whole < 0 <= token and merges.may_follow(last, token):
+                whole = token
+            if not merges.is_leaf[node]:
+                paths += (node, last)
+        key = (*paths, 0, whole)  # single bytes are tokens, so every prefix has an encoding
+        number = self.numbers.setdefault(key, len(self.states))
+        if number == len(self.states):
+            self.states.append(key)
+        self.moves[state << 8 | byte] = whole, number
+        return whole, number
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is a token itself is that token."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        ids, state = [], self.start
+        if piece in self.merges.ranks:
+            return [self.merges.ranks[piece]]
+        if len(self.moves) >= MOST_MOVES:
+            self._forget()
+        ids, ends, state, moves = [], [], 0, self.moves
         for byte in piece:
-            emitted, state = state.get(byte) or self._step(state, byte)
-            if emitted:
-                ids += emitted
-        return ids + list(state.paths[-1][2])
+            last, state = moves.get(state << 8 | byte) or self._move(state, byte)
+            ends.append(last)
+            if len(ends) >= EMIT_AFTER:
+                settled = self._settled(ends, self.states[state])
+                ids += self._tokens(ends, settled)
+                del ends[:settled]
+        return ids + self._tokens(ends, len(ends))
+
+    def _settled(self, ends: list[int], paths: tuple[int, ...]) -> int:
+        """The last place that all paths come through."""
+        places = {len(ends) - self.merges.depth[node] for node in paths[::2]}
+        while len(places) > 1:
+            latest = max(places)
+            places.remove(latest)
+            places.add(latest - self.merges.length[ends[latest - 1]])
+        return max(places.pop(), 0)
+
+    def _tokens(self, ends: list[int], place: int) -> list[int]:
+        ids = []
+        while place > 0:
+            ids.append(ends[place - 1])
+            place -= self.merges.length[ids[-1]]
+        return ids[::-1]
 
 
 class Pieces(dict):
@@ -141,7 +185,7 @@ class Pieces(dict):
     """
 
     def __init__(self, ranks: Ranks):
-        self.transducer = Transducer(ranks)
+        self.transducer = Transducer(Merges(ranks))
 
     def __missing__(self, piece: str) -> bytes:
         packed = np.array(self.transducer.encode(piece.encode()), np.int32).tobytes()
