@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ Ranks = dict[bytes, int]
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Moves and pieces that a Python process remembers, at most; beyond that it begins anew.
-MOST_MOVES, MOST_PIECES, LONGEST_PIECE = 400_000, 100_000, 64
+MOST_MOVES, MOST_PIECES, LONGEST_PIECE = 400_000, 150_000, 64
 #: In long pieces, settled tokens are emitted after so many bytes.
 EMIT_AFTER = 4096
 UNRANKED = 1 << 62
@@ -124,10 +125,10 @@ class Transducer:
     def _forget(self) -> None:
         self.states: list[tuple[int, ...]] = [(0, -1)]
         self.numbers = {(0, -1): 0}
-        self.moves: dict[int, tuple[int, int]] = {}  # from state and byte to last token and next state
+        self.moves: dict[int, tuple[int, int]] = {}  # from 256 * state + byte to last token and 256 * next state
 
-    def _move(self, state: int, byte: int) -> tuple[int, int]:
-        merges, old = self.merges, self.states[state]
+    def _move(self, read: int) -> tuple[int, int]:
+        merges, old, byte = self.merges, self.states[read >> 8], read & 255
         paths, whole = [], -1
         for k in range(0, len(old), 2):
             node = merges.children.get(old[k] << 8 | byte)
@@ -142,8 +143,8 @@ class Transducer:
         number = self.numbers.setdefault(key, len(self.states))
         if number == len(self.states):
             self.states.append(key)
-        self.moves[state << 8 | byte] = whole, number
-        return whole, number
+        self.moves[read] = whole, number << 8
+        return self.moves[read]
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is a token itself is that token."""
@@ -151,14 +152,15 @@ class Transducer:
             return [self.merges.ranks[piece]]
         if len(self.moves) >= MOST_MOVES:
             self._forget()
-        ids, ends, state, moves = [], [], 0, self.moves
-        for byte in piece:
-            last, state = moves.get(state << 8 | byte) or self._move(state, byte)
-            ends.append(last)
-            if len(ends) >= EMIT_AFTER:
-                settled = self._settled(ends, self.states[state])
+        ids, ends, state, known = [], [], 0, self.moves.get
+        for at in range(0, len(piece), EMIT_AFTER):
+            if at:
+                settled = self._settled(ends, self.states[state >> 8])
                 ids += self._tokens(ends, settled)
                 del ends[:settled]
+            for byte in piece[at : at + EMIT_AFTER]:
+                last, state = known(state + byte) or self._move(state + byte)
+                ends.append(last)
         return ids + self._tokens(ends, len(ends))
 
     def _settled(self, ends: list[int], paths: tuple[int, ...]) -> int:
@@ -186,11 +188,13 @@ class Pieces(dict):
 
     def __init__(self, ranks: Ranks):
         self.transducer = Transducer(Merges(ranks))
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.transducer.encode(piece.encode()), np.int32).tobytes()
+        packed = self.earlier.get(piece) or array("i", self.transducer.encode(piece.encode())).tobytes()
         if len(piece) <= LONGEST_PIECE:
             if len(self) >= MOST_PIECES:
+                self.earlier = dict(self)
                 self.clear()
             self[piece] = packed
         return packed
