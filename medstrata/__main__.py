@@ -5,10 +5,12 @@
     python -m medstrata append <folder>    append the pending batches to the raw tables
     python -m medstrata rebuild <folder>   check and build over the raw tables as loaded
     python -m medstrata update <folder>    append new batches and bring the mart up to date
+    python -m medstrata back-out <folder>  take the load with the smallest batch id of the folder out again
     python -m medstrata report <name> <folder>   any named report
 
 Each prints all rows of its result, or writes them as Parquet to a further
-argument ``<output>``. Loaded tables last as long as the session's catalog.
+argument ``<output>``. Loaded tables live under ``spark.sql.warehouse.dir``, where later
+sessions find them.
 ``refresh`` and ``rebuild`` exit with status 1 when a check fails.
 """
 
@@ -35,6 +37,7 @@ WRITE_JOBS = {
     "append": build_jobs.append_job,
     "rebuild": build_jobs.rebuild_job,
     "update": build_jobs.update_job,
+    "back-out": build_jobs.back_out_job,
 }
 
 

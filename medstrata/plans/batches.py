@@ -56,15 +56,22 @@ def rejected_amount_texts(visit_inserts: DataFrame) -> DataFrame:
     )
 
 
-def log_rejected(visit_inserts: DataFrame) -> None:
-    """Log each invalid amount text of the rejected batches, read a partition at a time."""
-    for r in rejected_amount_texts(visit_inserts).toLocalIterator():
-        log.warning("visit batch %s rejected: invalid amount text %r in %s rows", r["batch_id"], r["amount_text"], r["n_rows"])
+def log_rejected(visit_inserts: DataFrame, place: str) -> None:
+    """Store every invalid amount text of the rejected batches at ``place``, and log how many rows each batch has of them."""
+    rejected_amount_texts(visit_inserts).write.parquet(place)
+    texts = visit_inserts.sparkSession.read.parquet(place)
+    per_batch = texts.groupBy("batch_id").agg(F.sum("n_rows").alias("n"), F.min("amount_text").alias("first"))
+    for r in per_batch.orderBy("batch_id").toLocalIterator():
+        log.warning("visit batch %s rejected: %s rows with an invalid amount, such as %r; all are in %s", r["batch_id"], r["n"], r["first"], place)
 
 
-def typed_visit_batch(visit_inserts: DataFrame) -> DataFrame:
-    """Rows of accepted visit batches with the amount typed to decimal(10,2)."""
-    accepted = visit_batch_verdicts(visit_inserts).where(F.col("accepted")).select("batch_id")
+def typed_visit_batch(visit_inserts: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
+    """Rows of accepted visit batches with the amount typed to decimal(10,2).
+
+    ``accepted`` holds their ``batch_id`` where the verdicts are known already.
+    """
+    if accepted is None:
+        accepted = visit_batch_verdicts(visit_inserts).where(F.col("accepted")).select("batch_id")
     return visit_inserts.join(accepted, "batch_id", "left_semi").select(
         "batch_id",
         "visit_id",

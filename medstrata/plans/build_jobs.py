@@ -2,13 +2,14 @@
 
 Each run works in a fresh folder under the shared ``spark.checkpoint.dir``
 and registers its layers (``raw``, ``stg``, ``analytics``) in the session
-catalog. Input tables in a folder are registered as the raw sources by
-location, never copied and never written to.
+catalog. Input tables in a folder are read through the staging views, never copied,
+never written to and never registered as raw tables. Only loads fill the raw tables.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from medstrata.operators.quality import store_split
 from medstrata.plans import reports
+from medstrata.plans.back_out import back_out
 from medstrata.plans.history import apply_patient_batches, start_patient_history, store_marts, stored_marts
 from medstrata.plans.incremental import incremental_update
 from medstrata.plans.refresh import (
@@ -44,20 +46,18 @@ def warehouse_for(spark: SparkSession, purpose: str) -> Warehouse:
 
 
 def lasting_warehouse(spark: SparkSession) -> Warehouse:
-    """Loaded tables and marts live beside the session's other tables, not with its checkpoints."""
-    return Warehouse(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/medstrata")
+    """Loaded tables and marts live beside the session's other tables, not with its checkpoints; later sessions find them."""
+    return Warehouse(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/medstrata", lasting=True)
 
 
-def attach_raw_sources(warehouse: Warehouse, folder: str, layout: Layout = Layout()) -> None:
-    """Register a folder's raw tables as the raw layer's sources, in place."""
-    for name in (layout.patients, layout.visits):
-        warehouse.attach_table(layout.raw, name, table_path(folder, name))
+def files_in(folder: str) -> Callable[[str], str]:
+    return lambda table: table_path(folder, table)
 
 
 def checked_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Check the folder's raw tables, then build over them; a bad source is reported and nothing is written."""
     declared = read_declarations(read_table(spark, folder, "source_columns"))
-    return checked_refresh(warehouse_for(spark, "refresh"), declared, files=lambda table: table_path(folder, table))
+    return checked_refresh(warehouse_for(spark, "refresh"), declared, files=files_in(folder))
 
 
 def load_then_build_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,18 +74,31 @@ def load_then_build_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_job(spark: SparkSession, folder: str) -> DataFrame:
     """Append the folder's pending batches to the raw tables as they are; one row per table."""
-    return append_run(lasting_warehouse(spark), *pending_batches(spark, folder))
+    return append_run(lasting_warehouse(spark).recall(), *pending_batches(spark, folder))
 
 
 def update_job(spark: SparkSession, folder: str) -> DataFrame:
     """Append batches not yet applied and bring the mart up to date; returns the mart."""
-    return spark.read.parquet(incremental_update(lasting_warehouse(spark), *pending_batches(spark, folder)))
+    return spark.read.parquet(incremental_update(lasting_warehouse(spark).recall(), *pending_batches(spark, folder)))
+
+
+def back_out_job(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+    """Take one load of the folder's batches back out, by default that with the smallest id; returns the mart."""
+    patients, visits = pending_batches(spark, folder)
+    return without_load(lasting_warehouse(spark).recall(), patients, visits, batch_id)
+
+
+def without_load(warehouse: Warehouse, patients: DataFrame, visits: DataFrame, batch_id: int | None = None, layout: Layout = Layout()) -> DataFrame:
+    """The mart after a batch, by default that with the smallest id, was taken back out."""
+    if batch_id is None:
+        batch_id = patients.select("batch_id").union(visits.select("batch_id")).agg(F.min("batch_id")).first()[0]
+    return warehouse.spark.read.parquet(back_out(warehouse, batch_id, patients, visits, layout))
 
 
 def rebuild_job(spark: SparkSession, folder: str) -> DataFrame:
     """The checked build over the raw tables as loaded; the folder gives the declared columns."""
     declared = read_declarations(read_table(spark, folder, "source_columns"))
-    return checked_refresh(lasting_warehouse(spark), declared)
+    return checked_refresh(lasting_warehouse(spark).recall(), declared)
 
 
 def pending_batches(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -123,9 +136,8 @@ def raw_table_state(warehouse: Warehouse, declared, layout: Layout = Layout()) -
 
 
 def raw_table_reset_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the raw tables (registered at their existing location) with empty ones."""
-    warehouse = warehouse_for(spark, "reset")
-    attach_raw_sources(warehouse, folder)
+    """Replace the raw tables with empty ones of the declared columns."""
+    warehouse = lasting_warehouse(spark)
     declared = read_declarations(read_table(spark, folder, "source_columns"))
     reset_raw_tables(warehouse, declared)
     return raw_table_state(warehouse, declared)
@@ -135,9 +147,8 @@ def layered_write_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish both views and the mart in their layers; count each relation read back."""
     warehouse = warehouse_for(spark, "layers")
     layout = Layout()
-    attach_raw_sources(warehouse, folder, layout)
-    publish_staging(warehouse, layout)
-    build_mart(warehouse, layout)
+    publish_staging(warehouse, layout, files_in(folder))
+    build_mart(warehouse, layout, updatable=False)
     published = [
         (layout.stg_patients, layer_name(spark, layout.staging), "view"),
         (layout.stg_visits, layer_name(spark, layout.staging), "view"),
@@ -159,15 +170,13 @@ def model_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the staging models, then read the patient model back by its name."""
     warehouse = warehouse_for(spark, "models")
     layout = Layout()
-    attach_raw_sources(warehouse, folder, layout)
-    patients, _ = publish_staging(warehouse, layout)
+    patients, _ = publish_staging(warehouse, layout, files_in(folder))
     return spark.table(patients)
 
 
 def _published(spark: SparkSession, folder: str, purpose: str) -> tuple[Warehouse, str, str]:
     warehouse = warehouse_for(spark, purpose)
-    attach_raw_sources(warehouse, folder)
-    patients, visits = publish_staging(warehouse)
+    patients, visits = publish_staging(warehouse, files=files_in(folder))
     return warehouse, patients, visits
 
 
@@ -186,7 +195,7 @@ def stg_visits_job(spark: SparkSession, folder: str) -> DataFrame:
 def fct_patient_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the views, replace analytics.fct_patient_summary, and read it back."""
     warehouse, _, _ = _published(spark, folder, "mart")
-    return spark.read.parquet(build_mart(warehouse))
+    return spark.read.parquet(build_mart(warehouse, updatable=False))
 
 
 def mart_history_job(spark: SparkSession, folder: str, times: list[datetime] = MONTH_STARTS) -> DataFrame:

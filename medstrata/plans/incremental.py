@@ -35,43 +35,19 @@ from medstrata.plans.batches import (
     typed_visit_batch,
     visit_batch_verdicts,
 )
+from medstrata.plans.ledger import Layout, ledger_rows, loads_in_force, read_ledger, record
 from medstrata.plans.models import (
     added_totals,
     stg_patients,
     stg_visits,
     visit_totals,
 )
-from medstrata.plans.refresh import COVERED, Layout, covering, publish_mart, totals_name
+from medstrata.plans.refresh import COVERED, covering, publish_mart, totals_name
 from medstrata.sources.catalog import Warehouse, layer_name
 from medstrata.sources.schemas import INGEST_COLUMN, PATIENT_SUMMARY
 
 SUMMARY_COLUMNS = PATIENT_SUMMARY.fieldNames()
 
-LEDGER_SCHEMA = "table_name string, batch_id bigint, loaded_at timestamp_ntz, state string"
-
-
-def ledger_name(layout: Layout) -> str:
-    return f"{layout.summary}_batches"
-
-
-def _ledger(warehouse: Warehouse, layout: Layout) -> DataFrame:
-    mart = layer_name(warehouse.spark, layout.mart)
-    if warehouse.exists(mart, ledger_name(layout)):
-        return warehouse.table(mart, ledger_name(layout))
-    return warehouse.spark.createDataFrame([], LEDGER_SCHEMA)
-
-
-def _record(warehouse: Warehouse, layout: Layout, rows: DataFrame) -> None:
-    mart = warehouse.ensure_layer(layout.mart)
-    name = ledger_name(layout)
-    if not warehouse.exists(mart, name):
-        warehouse.spark.sql(
-            f"CREATE TABLE `{mart}`.`{name}` ({LEDGER_SCHEMA}) USING parquet "
-            f"LOCATION '{warehouse.fresh_location(mart, name)}'"
-        )
-    warehouse.append(f"`{mart}`.`{name}`", rows, ["table_name", "batch_id", "loaded_at", "state"])
-
-
 def incremental_update(
     warehouse: Warehouse,
     patient_inserts: DataFrame,
@@ -83,9 +59,9 @@ def incremental_update(
     spark = warehouse.spark
     raw = layer_name(spark, layout.raw)
     mart_layer = layer_name(spark, layout.mart)
-    ledger = _ledger(warehouse, layout)
-    applied = ledger.where(F.col("state") == "applied").select("table_name", "batch_id")
-    started = ledger.where(F.col("state") == "started").join(applied, ["table_name", "batch_id"], "left_anti")
+    ledger = read_ledger(warehouse, layout)
+    applied = loads_in_force(ledger, "applied")
+    started = loads_in_force(ledger, "started").join(applied, ["table_name", "batch_id"], "left_anti")
 
     def todo(inserts: DataFrame, table: str) -> DataFrame:
         done = applied.where(F.col("table_name") == table).select("batch_id")
@@ -105,12 +81,12 @@ def incremental_update(
         run += [(layout.patients, r["batch_id"]) for r in new_patients.select("batch_id").distinct().collect()]
         rejected = [(layout.visits, r["batch_id"]) for r in verdicts if not r["accepted"]]
         if rejected:
-            log_rejected(new_visits)
-            _record(warehouse, layout, _ledger_rows(spark, rejected, stamp, "rejected"))
+            log_rejected(new_visits, warehouse.fresh_location(raw, "rejected_amount_texts"))
+            record(warehouse, layout, ledger_rows(spark, rejected, stamp, "rejected"))
         if run:
-            _record(warehouse, layout, _ledger_rows(spark, run, stamp, "started"))
+            record(warehouse, layout, ledger_rows(spark, run, stamp, "started"))
     stamp_col = F.lit(stamp).cast("timestamp_ntz").alias(INGEST_COLUMN)
-    in_run = _ledger_rows(spark, run, stamp, "started")
+    in_run = ledger_rows(spark, run, stamp, "started")
 
     def of_run(rows: DataFrame, table: str) -> DataFrame:
         return rows.join(in_run.where(F.col("table_name") == table), "batch_id", "left_semi")
@@ -127,7 +103,7 @@ def incremental_update(
 
     patients, visits = warehouse.table(raw, layout.patients), warehouse.table(raw, layout.visits)
     now = (patients.count(), visits.count())
-    stored = _stored_totals(warehouse, layout)
+    stored = stored_totals(warehouse, layout)
     covered = stored and stored.select(*COVERED).first()
     before_run = (now[0] - patient_rows.count(), now[1] - visit_rows.count())
     if not covered or tuple(covered) not in (now, before_run):
@@ -144,17 +120,13 @@ def incremental_update(
         touched = stg_patients(restrict_to(patients, ids))
         location = publish_mart(warehouse, layout, touched, covering(totals, *now), mart, ids)
     if run:
-        _record(warehouse, layout, _ledger_rows(spark, run, stamp, "applied"))
+        record(warehouse, layout, ledger_rows(spark, run, stamp, "applied"))
     return location
 
 
-def _stored_totals(warehouse: Warehouse, layout: Layout) -> DataFrame | None:
+def stored_totals(warehouse: Warehouse, layout: Layout) -> DataFrame | None:
     """The per-patient visit totals published with the mart, if there are any."""
     mart_layer = layer_name(warehouse.spark, layout.mart)
     if warehouse.exists(mart_layer, layout.summary) and warehouse.exists(mart_layer, totals_name(layout)):
         return warehouse.spark.read.parquet(warehouse.location(mart_layer, totals_name(layout)))
     return None
-
-
-def _ledger_rows(spark, run: list[tuple[str, int]], stamp, state: str) -> DataFrame:
-    return spark.createDataFrame([(t, b, stamp, state) for t, b in run], LEDGER_SCHEMA)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from medstrata.operators.checks import not_null_violations, unique_violations
 from medstrata.plans import batches, models, patterns, reports, survivorship
 from medstrata.sources.declared import check_sources, read_declarations, scan_source
-from medstrata.sources.files import read_table
+from medstrata.sources.files import fresh_workspace, read_table
 from medstrata.sources.schemas import PATIENT_INSERTS, RAW_PATIENTS, RAW_VISITS, VISIT_INSERTS
 
 
@@ -229,9 +229,9 @@ def rejected_visit_batches_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_visit_batch_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted visit rows with typed amounts; rejected batches are logged with every invalid text."""
+    """Accepted visit rows with typed amounts; the invalid texts of rejected batches are stored, and logged by batch."""
     inserts = _visit_inserts(spark, folder)
-    batches.log_rejected(inserts)
+    batches.log_rejected(inserts, fresh_workspace(spark, "rejected-amount-texts"))
     return batches.typed_visit_batch(inserts)
 
 

@@ -21,7 +21,6 @@ those totals.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from medstrata.plans import models
+from medstrata.plans.ledger import Layout, ledger_name, record
 from medstrata.plans.batches import (
     PATIENT_COLUMNS,
     VISIT_COLUMNS,
@@ -42,20 +42,6 @@ from medstrata.sources.declared import DeclaredTable, check_sources
 from medstrata.sources.schemas import INGEST_COLUMN
 
 
-@dataclass(frozen=True)
-class Layout:
-    """Where each relation is published. Layer names are trimmed before use."""
-
-    raw: str | None = "raw"
-    staging: str | None = " stg "
-    mart: str | None = "analytics"
-    patients: str = "raw_patients"
-    visits: str = "raw_visits"
-    stg_patients: str = "stg_patients"
-    stg_visits: str = "stg_visits"
-    summary: str = "fct_patient_summary"
-
-
 REPORT_SCHEMA = StructType(
     [
         StructField("check_name", StringType()),
@@ -88,9 +74,15 @@ def _status(failures: int | None, skipped: bool = False) -> str:
 
 
 def reset_raw_tables(warehouse: Warehouse, declared: dict[str, DeclaredTable], layout: Layout = Layout()) -> None:
-    """Create the layers and replace both raw tables with empty declared ones."""
+    """Create the layers and replace both raw tables with empty declared ones.
+
+    The ledger of loads and the mart's visit totals belong to the earlier rows and are begun anew.
+    A reset that was stopped is to be run again.
+    """
     for layer in (layout.raw, layout.staging, layout.mart):
         warehouse.ensure_layer(layer)
+    for name in (ledger_name(layout), totals_name(layout)):
+        warehouse.forget_table(layout.mart, name)
     for name in (layout.patients, layout.visits):
         warehouse.reset_table(layout.raw, declared[name], INGEST_COLUMN)
 
@@ -109,12 +101,19 @@ def load_pending(
     """
     raw = layer_name(warehouse.spark, layout.raw)
     start = loaded_at or current_time(warehouse.spark)
+    report = batch_report(patient_inserts, visit_inserts, layout).checkpoint()  # one row per batch
+    loaded = report.where(F.col("status") == "loaded")
+    times = {name: batch_times(loaded.where(F.col("table_name") == name), start) for name in (layout.patients, layout.visits)}
+    noted = [t.select(F.lit(name).alias("table_name"), "batch_id", F.col(INGEST_COLUMN).alias("loaded_at")) for name, t in times.items()]
+    record(warehouse, layout, noted[0].union(noted[1]).select("*", F.lit("loaded").alias("state"), F.lit(None).cast("string").alias("location")))
     if patient_inserts is not None:
-        append_stamped(warehouse, f"`{raw}`.`{layout.patients}`", patient_inserts, PATIENT_COLUMNS, start)
+        append_stamped(warehouse, f"`{raw}`.`{layout.patients}`", patient_inserts, PATIENT_COLUMNS, times[layout.patients])
     if visit_inserts is not None:
-        append_stamped(warehouse, f"`{raw}`.`{layout.visits}`", typed_visit_batch(visit_inserts), VISIT_COLUMNS, start)
-        log_rejected(visit_inserts)
-    return batch_report(patient_inserts, visit_inserts, layout)
+        typed = typed_visit_batch(visit_inserts, times[layout.visits])
+        append_stamped(warehouse, f"`{raw}`.`{layout.visits}`", typed, VISIT_COLUMNS, times[layout.visits])
+        if not report.where(F.col("status") == "rejected").isEmpty():
+            log_rejected(visit_inserts, warehouse.fresh_location(raw, "rejected_amount_texts"))
+    return report
 
 
 def current_time(spark: SparkSession) -> datetime:
@@ -128,9 +127,8 @@ def batch_times(rows: DataFrame, start: str | datetime) -> DataFrame:
     return rows.select("batch_id").distinct().select("batch_id", (F.lit(start).cast("timestamp_ntz") + later).alias(INGEST_COLUMN))
 
 
-def append_stamped(warehouse: Warehouse, qualified: str, rows: DataFrame, columns: list[str], start: str | datetime) -> None:
+def append_stamped(warehouse: Warehouse, qualified: str, rows: DataFrame, columns: list[str], times: DataFrame) -> None:
     """Append the batches' rows in one statement, each with its batch's load time."""
-    times = batch_times(rows, start)
     stamped = rows.join(times, rows["batch_id"].eqNullSafe(times["batch_id"]))
     warehouse.append(qualified, stamped.select(*columns, INGEST_COLUMN), [*columns, INGEST_COLUMN])
 
@@ -233,10 +231,12 @@ def _visit_batches(visit_inserts: DataFrame, layout: Layout) -> DataFrame:
 # ---------------------------------------------------------------- build
 
 
-def publish_staging(warehouse: Warehouse, layout: Layout = Layout()) -> tuple[str, str]:
+def publish_staging(warehouse: Warehouse, layout: Layout = Layout(), files: Callable[[str], str] | None = None) -> tuple[str, str]:
+    """Publish both staging views over the raw tables, or over files, which are only read."""
     raw = layer_name(warehouse.spark, layout.raw)
-    p = warehouse.publish_view(layout.staging, layout.stg_patients, models.stg_patients_sql(f"`{raw}`.`{layout.patients}`"))
-    v = warehouse.publish_view(layout.staging, layout.stg_visits, models.stg_visits_sql(f"`{raw}`.`{layout.visits}`"))
+    source = lambda name: f"parquet.`{files(name)}`" if files else f"`{raw}`.`{name}`"
+    p = warehouse.publish_view(layout.staging, layout.stg_patients, models.stg_patients_sql(source(layout.patients)))
+    v = warehouse.publish_view(layout.staging, layout.stg_visits, models.stg_visits_sql(source(layout.visits)))
     return p, v
 
 
@@ -245,7 +245,7 @@ def totals_name(layout: Layout) -> str:
     return f"{layout.summary}_visit_totals"
 
 
-def build_mart(warehouse: Warehouse, layout: Layout = Layout()) -> str:
+def build_mart(warehouse: Warehouse, layout: Layout = Layout(), updatable: bool = True) -> str:
     """Replace the mart from the published staging views; returns its location.
 
     The per-patient visit totals the mart is grouped from are stored beside
@@ -253,11 +253,16 @@ def build_mart(warehouse: Warehouse, layout: Layout = Layout()) -> str:
     reading all visits again; they note how many raw rows they cover.
     Both new versions are written in full before either table is repointed,
     so a failed write leaves mart and totals as they were, together.
+    A mart over files has no totals (``updatable`` false): updates add to the raw tables.
     """
     spark = warehouse.spark
     stg = layer_name(spark, layout.staging)
     patients = spark.table(f"`{stg}`.`{layout.stg_patients}`")
     visits = spark.table(f"`{stg}`.`{layout.stg_visits}`")
+    if not updatable:
+        location = warehouse.replace_table(layout.mart, layout.summary, models.fct_patient_summary(patients, visits))
+        warehouse.forget_table(layout.mart, totals_name(layout))
+        return location
     totals = covering(models.visit_totals(visits), patients.count(), visits.count())
     return publish_mart(warehouse, layout, patients, totals)
 
@@ -311,7 +316,7 @@ def checked_refresh(
     """Check sources, publish views, replace the mart, test it; returns the report.
 
     Builds over the raw tables as stored. With ``files``, which gives each table's
-    location, the files there are checked and, if they pass, registered as the raw tables first.
+    location, it checks and builds over the files there; they are not changed, and neither are the raw tables.
     """
     spark = warehouse.spark
     raw = layer_name(spark, layout.raw)
@@ -327,11 +332,9 @@ def checked_refresh(
             ("not_null", layout.summary, "patient_id", None, "skipped"),
         ]
     else:
-        for name in (layout.patients, layout.visits) if files else ():
-            warehouse.attach_table(layout.raw, name, files(name))
-        publish_staging(warehouse, layout)
+        publish_staging(warehouse, layout, files)
         try:
-            location = build_mart(warehouse, layout)
+            location = build_mart(warehouse, layout, updatable=files is None)
         except Exception as error:
             raise RefreshFailed(f"writing {layout.summary} failed; the previous mart is kept", rows) from error
         unique, not_null = mart_test_failures(spark.read.parquet(location))

@@ -16,19 +16,29 @@ Two write disciplines:
   folder and only then does the table point at it (``ALTER TABLE ... SET
   LOCATION``). A write that fails part-way leaves the old table readable,
   and readers see the old table or the new one, never a partial one.
+
+A lasting warehouse also notes beside its data where each table is. A later
+session whose catalog doesn't know the tables, because it is kept in memory,
+registers them again from these notes.
 """
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medstrata.sources.declared import DeclaredTable
 
 LOAD_TIME_DEFAULT = "localtimestamp()"
 
+#: Where a table was stored when; no location once it was dropped, no columns if its files tell them.
+NOTES_SCHEMA = "layer string, name string, location string, columns string, noted_at string"
+
 
 def layer_name(spark: SparkSession, configured: str | None) -> str:
     """The layer a relation lands in: the trimmed configured name, or the default one."""
@@ -51,6 +61,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    lasting: bool = False
 
     def ensure_layer(self, configured: str | None) -> str:
         layer = layer_name(self.spark, configured)
@@ -74,19 +85,47 @@ class Warehouse:
         layer = self.ensure_layer(configured_layer)
         name = declared.table_name
         defaults = {load_time_column: LOAD_TIME_DEFAULT} if load_time_column else {}
-        self.spark.sql(f"DROP TABLE IF EXISTS {_q(layer, name)}")
-        self.spark.sql(
-            f"CREATE TABLE {_q(layer, name)} ({declared.ddl(defaults)}) USING parquet "
-            f"LOCATION '{self.fresh_location(layer, name)}'"
-        )
+        self.create_table(layer, name, self.fresh_location(layer, name), declared.ddl(defaults))
         return _q(layer, name)
 
-    def attach_table(self, configured_layer: str | None, name: str, location: str) -> str:
-        """Register existing Parquet files as a table, without copying them."""
-        layer = self.ensure_layer(configured_layer)
+    def create_table(self, layer: str, name: str, location: str, columns: str | None = None) -> None:
+        """Register a table at a location, in place of an earlier one; its columns are those of the files by default."""
         self.spark.sql(f"DROP TABLE IF EXISTS {_q(layer, name)}")
-        self.spark.sql(f"CREATE TABLE {_q(layer, name)} USING parquet LOCATION '{location}'")
-        return _q(layer, name)
+        self.spark.sql(f"CREATE TABLE {_q(layer, name)} {f'({columns})' if columns else ''} USING parquet LOCATION '{location}'")
+        self._note(layer, name, location, columns)
+
+    def forget_table(self, configured_layer: str | None, name: str) -> None:
+        """Drop a table from the catalog; its files stay."""
+        layer = layer_name(self.spark, configured_layer)
+        if self.spark.catalog.databaseExists(layer) and self.exists(layer, name):
+            self.spark.sql(f"DROP TABLE {_q(layer, name)}")
+            self._note(layer, name, None, None)
+
+    def move_table(self, layer: str, name: str, location: str) -> None:
+        """Point a table at other files of the same columns."""
+        self.spark.sql(f"ALTER TABLE {_q(layer, name)} SET LOCATION '{location}'")
+        self.spark.sql(f"REFRESH TABLE {_q(layer, name)}")
+        self._note(layer, name, location, None)
+
+    def _note(self, layer: str, name: str, location: str | None, columns: str | None) -> None:
+        if self.lasting:
+            row = (layer, name, location, columns, datetime.now(timezone.utc).isoformat())
+            self.spark.createDataFrame([row], NOTES_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/tables")
+
+    def recall(self) -> Warehouse:
+        """Register the tables noted here that the catalog doesn't have."""
+        try:
+            notes = self.spark.read.schema(NOTES_SCHEMA).json(f"{self.root}/tables")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self  # nothing was stored yet
+        latest = notes.groupBy("layer", "name").agg(F.max_by("location", "noted_at").alias("location"), F.max_by("columns", F.when(F.col("columns").isNotNull(), F.col("noted_at"))).alias("columns"))
+        for table in latest.where("location is not null").collect():  # a handful of tables
+            if not self.exists(self.ensure_layer(table["layer"]), table["name"]):
+                columns = f"({table['columns']})" if table["columns"] else ""
+                self.spark.sql(f"CREATE TABLE {_q(table['layer'], table['name'])} {columns} USING parquet LOCATION '{table['location']}'")
+        return self
 
     def append(self, qualified: str, rows: DataFrame, columns: list[str]) -> None:
         """Append rows by column name; omitted columns take their defaults."""
@@ -120,13 +159,10 @@ class Warehouse:
     def publish_version(self, configured_layer: str | None, name: str, location: str, result: DataFrame) -> None:
         """Point the table at a written version (a catalog change only)."""
         layer = self.ensure_layer(configured_layer)
-        qualified = _q(layer, name)
         if self.exists(layer, name) and _same_columns(self.table(layer, name), result):
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-            self.spark.sql(f"REFRESH TABLE {qualified}")
+            self.move_table(layer, name, location)
         else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+            self.create_table(layer, name, location)
 
     def location(self, layer: str, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_q(layer, name)}").where("col_name = 'Location'")
