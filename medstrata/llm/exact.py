@@ -116,12 +116,21 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     checked against it, so the larger id always wins. Rows without a doc_id are
     grouped but never stay before one that has an id.
     """
-    found = digests(documents(spark, folder)).checkpoint()
+    return one_of_each_text(documents(spark, folder))
+
+
+def one_of_each_text(docs: DataFrame) -> DataFrame:
+    """Every row with its group's ``keep_id`` and size; exactly one row of each group is ``kept``.
+
+    Where rows are repeated, or none of a text has a doc_id, any one of the equal rows is kept.
+    """
+    found = digests(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     middle = found.agg((F.min("doc_id") + (F.max("doc_id") - F.min("doc_id")) / 2).cast("long")).first()[0] or 0
     recent = F.coalesce(F.col("doc_id") > middle, F.lit(False))
     groups = groups_of_texts(found.where(recent), found.where(~recent)).checkpoint()
+    best = found.join(groups.select("digest", "keep_id"), "digest").where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    groups = groups.join(best.groupBy("digest").agg(F.min("row").alias("kept_row")), "digest").checkpoint()
     return found.join(groups, "digest").select(
-        "doc_id", "keep_id", F.col("n").alias("group_size"),
-        F.coalesce(F.col("doc_id") == F.col("keep_id"), F.lit(False)).alias("kept"),
+        "doc_id", "keep_id", F.col("n").alias("group_size"), (F.col("row") == F.col("kept_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )

@@ -33,16 +33,14 @@ UNKNOWN = "und"
 def letters(text: str) -> np.ndarray:
     """Code points of the lower-cased text, every run of non-letters as one space."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    codes = np.where(IS_LETTER[np.minimum(codes, len(IS_LETTER) - 1)], codes, 32)
+    codes = np.where(IS_LETTER[codes], codes, 32)
     blank = codes == 32
     return codes[~(blank & np.concatenate(([True], blank[:-1])))] if len(codes) else codes
 
 
 def _letter_table() -> np.ndarray:
-    """True for code points that are letters; those past the table count as letters."""
-    table = np.fromiter((chr(c).isalpha() for c in range(0x30000)), bool, 0x30000)
-    table[-1] = True
-    return table
+    """True for code points that are letters."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
 IS_LETTER = _letter_table()

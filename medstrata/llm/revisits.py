@@ -42,7 +42,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     ``headers`` merged, and ``body``. Outcomes: ``resolved``; ``changed`` when validators
     disagree; ``unverified`` when the two records share no validator; ``missing`` when no full response is earlier,
     or URL or time is NULL. Only resolved rows have source_id and body; the others
-    keep their own headers. Of responses at the same instant the largest record_id counts.
+    keep their own headers. Of responses at the same instant the largest record_id counts,
+    and of a response stored more than once any one copy.
     """
     rows = captures.select(
         "record_id", "url", "captured_at", "is_revisit", "etag", "last_modified", "headers",
@@ -72,7 +73,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     source = captures.select(
         F.col("record_id").alias("source_id"), F.col("etag").alias("old_etag"),
         F.col("last_modified").alias("old_modified"), F.col("headers").alias("old_headers"), "body",
-    )
+    ).dropDuplicates(["source_id"])
     tags = weak_tag(F.col("etag")) == weak_tag(F.col("old_etag"))
     agree = F.coalesce(tags, F.col("last_modified") == F.col("old_modified"))
     outcome = (

@@ -218,14 +218,16 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     """``doc_id``, ``fp`` and ``component_id``, the smallest doc_id reachable over links.
 
     Links join fingerprints at ``max_bits`` or fewer differing bits. NULL and empty
-    texts have fingerprint 0 and are linked like any other; rows without a
-    doc_id get the component of their fingerprint. An empty table gives no rows.
+    texts have fingerprint 0 and are linked like any other. Rows without a doc_id link
+    others too, and get NULL only if no row of their component has an id. An id given to
+    several texts doesn't link them. An empty table gives no rows.
     """
     prints = fingerprints(docs, words).checkpoint()
-    nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("node")).checkpoint()
-    known = nodes.where("node is not null")
-    roots = components(links(known, max_bits, known.count()))
-    named = nodes.join(roots, "node", "left").select("fp", F.coalesce("root", "node").alias("component_id"))
+    nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("first")).withColumn("node", F.col("fp")).checkpoint()
+    roots = components(links(nodes.select("node", "fp"), max_bits, nodes.count()))
+    rooted = nodes.join(roots, "node", "left").select("fp", "first", F.coalesce("root", "node").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = rooted.join(smallest, "root").select("fp", "component_id")
     named = named.checkpoint()  # a plain side lets Spark split the fingerprint that many copies share
     return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 

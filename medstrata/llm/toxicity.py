@@ -33,13 +33,12 @@ LEAST_SHARE = 0.9
 #: What the score weighs before it has seen examples: bias, direct, misspelled and quoted terms.
 PRIOR = np.array([-4.0, 1.5, 0.8, 0.3])
 
-_MARKS = bytes.maketrans(rb"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~""", b" " * 32)
 _WORD = re.compile(r"[^\W_]+")
 _OPENING, _CLOSING, _EITHER = "“«„", "”»", '"'
 
 
 def words_of(text: str) -> set[bytes]:
-    return set(text.lower().encode("utf-8", "replace").translate(_MARKS).split())
+    return {word.lower().encode("utf-8", "replace") for word in set(_WORD.findall(text))}
 
 
 def errors_allowed(term: str) -> int:
