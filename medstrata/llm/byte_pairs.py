@@ -214,6 +214,20 @@ LEADS = [
 FOLLOWING = {lead: rule for leads, *rule in LEADS for lead in leads}
 
 
+class WholeTokens(dict):
+    """Text of tokens that begin and end with characters; others raise KeyError."""
+
+    def __init__(self, read: Callable[[int], tuple[str, bytes]]):
+        self.read = read
+
+    def __missing__(self, token: int) -> str:
+        text, held = self.read(token)
+        if held:
+            raise KeyError(token)
+        self[token] = text
+        return text
+
+
 class TextStream:
     """Turns token ids into text as they come; a state is the bytes of a character not yet complete.
 
@@ -224,6 +238,7 @@ class TextStream:
         self.tokens = tokens
         self.moves: dict[bytes, dict[int, tuple[str, bytes]]] = {}
         self.held = b""
+        self.whole = WholeTokens(lambda token: self._read(b"", tokens[token]))
 
     def _read(self, held: bytes, data: bytes) -> tuple[str, bytes]:
         text = []
@@ -250,6 +265,11 @@ class TextStream:
 
     def feed(self, ids: list[int]) -> str:
         """The characters that these ids complete."""
+        if not self.held:
+            try:
+                return "".join(map(self.whole.__getitem__, ids))
+            except KeyError:
+                pass  # tokens share a character: go through the states
         text, held = [], self.held
         moves = self.moves.setdefault(held, {})
         for token in ids:
@@ -308,7 +328,12 @@ def decode_ids(df: DataFrame, ranks: Ranks, ids: str = "ids", text: str = "text"
 
     def converter():
         stream = TextStream(shared.value)
-        return lambda rows: pa.array([stream.feed(row.as_py() or []) + stream.end() for row in rows], pa.string())
+
+        def change(rows: pa.Array) -> pa.Array:
+            limits, values = rows.offsets.tolist(), rows.values.to_numpy(zero_copy_only=False)
+            return pa.array([stream.feed(values[a:b].tolist()) + stream.end() for a, b in zip(limits, limits[1:])], pa.string())
+
+        return change
 
     return replace_column(df, ids, text, "string", converter)
 
