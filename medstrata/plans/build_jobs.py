@@ -15,10 +15,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medstrata.functions.dates import strict_date_sql
 from medstrata.operators.quality import store_split
 from medstrata.plans import reports
 from medstrata.plans.back_out import back_out
-from medstrata.plans.history import apply_patient_batches, start_patient_history, store_marts, stored_marts
+from medstrata.plans.batches import typed_visit_batch
+from medstrata.plans.history import apply_patient_batches, start_patient_history, store_marts, stored_marts, visits_with_records
 from medstrata.plans.incremental import incremental_update
 from medstrata.plans.refresh import (
     Layout,
@@ -213,6 +215,15 @@ def patient_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(apply_patient_batches(warehouse, pending_batches(spark, folder)[0]))
 
 
+def patient_record_at_visit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visit, loaded or pending, with its patient's details as they were known when it was loaded."""
+    history = patient_snapshot_job(spark, folder)
+    loaded = read_table(spark, folder, "raw_visits", RAW_VISITS).withColumn("batch_id", F.lit(None).cast("bigint"))
+    pending = typed_visit_batch(pending_batches(spark, folder)[1])
+    columns = ["batch_id", "visit_id", "patient_id", f"{strict_date_sql('visit_date')} AS visit_date", "diagnosis_code", "total_amount"]
+    return visits_with_records(loaded.selectExpr(*columns).union(pending.selectExpr(*columns)), history)
+
+
 def visits_quality_split_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean and quarantined visits; returns every visit row with its reason."""
     tagged = reports.visits_quality(

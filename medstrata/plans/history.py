@@ -140,3 +140,22 @@ def apply_patient_batches(warehouse: Warehouse, patient_inserts: DataFrame, layo
     loads = current.unionByName(_records(new, "batch_id", "batch_id AS since"))
     history = stored.where("to_batch is not null").unionByName(record_stretches(loads))
     return warehouse.replace_table(layout.mart, _records_name(layout), history)
+
+
+FIRST, LAST = -(1 << 63), (1 << 63) - 1  # stand for the load before all batches, and for a record still current
+
+
+def visits_with_records(visits: DataFrame, history: DataFrame) -> DataFrame:
+    """Each visit with the patient records current once its own load was complete.
+
+    ``visits`` are staged, with ``batch_id`` (NULL for the first load). Several rows where records conflict,
+    one with NULL details where the patient was not yet known. The patient id is the join's key and the load an
+    interval beside it, so Spark can split the visits of a hot patient over tasks.
+    """
+    records = history.select(
+        F.col("patient_id").alias("known_id"), "first_name", "last_name", F.col("gender"), "birth_date",
+        F.coalesce("from_batch", F.lit(FIRST)).alias("begins"), F.coalesce("to_batch", F.lit(LAST)).alias("ends"),
+    )
+    load = F.coalesce("batch_id", F.lit(FIRST))
+    current = (F.col("patient_id") == F.col("known_id")) & (F.col("begins") <= load) & (load < F.col("ends"))
+    return visits.join(records, current, "left").drop("known_id", "begins", "ends")

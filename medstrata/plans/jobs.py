@@ -292,3 +292,13 @@ def frequent_diagnosis_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_load_impact_job(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.late_load_impact(_patients(spark, folder), _visits(spark, folder))
+
+
+def episodes_of_care_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's visits grouped into episodes of care, with their length, visits and cost."""
+    return patterns.episodes_of_care(models.stg_visits(_visits(spark, folder)))
+
+
+def deidentified_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The patient summary for research: no row can be told from those of at least nine other patients."""
+    return patterns.deidentified_summary(models.patient_summary_from_raw(_patients(spark, folder), _visits(spark, folder)))

@@ -109,3 +109,46 @@ def late_load_impact(raw_patients: DataFrame, raw_visits: DataFrame) -> DataFram
         total(F.col("spent"), MONEY_GRAND_TOTAL).alias("spent_now"),
         total(spent_late, MONEY_GRAND_TOTAL).alias("late_spent"),
     )
+
+
+def episodes_of_care(staged_visits: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Each patient's visits in episodes that end where no visit follows within ``gap_days`` days.
+
+    Visits are first added up per patient and date, so that a patient has one row a day however many visits there are.
+    Rows without a patient id or date are left out.
+    """
+    days = staged_visits.where("patient_id is not null and visit_date is not null").groupBy("patient_id", "visit_date").agg(
+        F.count(F.lit(1)).alias("visit_rows"), F.sum("total_amount").alias("total_amount")
+    )
+    in_order = Window.partitionBy("patient_id").orderBy("visit_date")
+    gap = F.datediff("visit_date", F.lag("visit_date").over(in_order))
+    begins = F.when(gap <= gap_days, 0).otherwise(1)
+    numbered = days.withColumn("begins", begins).withColumn("episode", F.sum("begins").over(in_order))
+    return numbered.groupBy("patient_id", "episode").agg(
+        F.min("visit_date").alias("first_date"), F.max("visit_date").alias("last_date"), F.count(F.lit(1)).alias("visit_days"),
+        F.sum("visit_rows").alias("visit_rows"), F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("total_amount"),
+    ).drop("episode")
+
+
+def deidentified_summary(summary: DataFrame, least_patients: int = 10) -> DataFrame:
+    """Summary rows without ids, names or exact dates; each combination published is shared by ``least_patients`` patients.
+
+    Birth years are published where enough patients share one, else decades where enough of the
+    rows left over do. All other rows are withheld.
+    """
+    born = F.year("birth_date")
+    rows = summary.where("patient_id is not null").withColumn("last_visit_year", F.year("latest_visit_date"))
+    by_year = _shared(rows.withColumn("birth_period", F.lpad(born.cast("string"), 4, "0")), least_patients)
+    decade = F.concat(F.lpad((born - born % 10).cast("string"), 4, "0"), F.lit("s"))
+    by_decade = _shared(by_year.where("not shared").drop("shared").withColumn("birth_period", decade), least_patients)
+    return by_year.where("shared").unionByName(by_decade.where("shared")).select(
+        "gender", "birth_period", "last_visit_year", "total_visits", "total_spent"
+    )
+
+
+def _shared(rows: DataFrame, least_patients: int) -> DataFrame:
+    """The rows, with whether enough patients share their gender, birth period and last visit year."""
+    keys = ["gender", "birth_period", "last_visit_year"]
+    groups = rows.groupBy(*(F.col(k).alias(f"g_{k}") for k in keys)).agg((F.count_distinct("patient_id") >= least_patients).alias("shared"))
+    same = [F.col(k).eqNullSafe(F.col(f"g_{k}")) for k in keys]
+    return rows.join(groups, same).drop(*(f"g_{k}" for k in keys))

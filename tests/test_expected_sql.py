@@ -63,6 +63,9 @@ JOBS = {
     "late_load_impact": jobs.late_load_impact_job,
     "layered_write": build_jobs.layered_write_job,
     "checked_refresh": build_jobs.checked_refresh_job,
+    "patient_record_at_visit": build_jobs.patient_record_at_visit_job,
+    "episodes_of_care": jobs.episodes_of_care_job,
+    "deidentified_summary": jobs.deidentified_summary_job,
     "mart_history": build_jobs.mart_history_job,
     "patient_snapshot": build_jobs.patient_snapshot_job,
     "raw_table_reset": build_jobs.raw_table_reset_job,
