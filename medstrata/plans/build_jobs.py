@@ -20,6 +20,8 @@ from medstrata.operators.quality import store_split
 from medstrata.plans import reports
 from medstrata.plans.back_out import back_out
 from medstrata.plans.batches import typed_visit_batch
+from medstrata.plans.daily_patients import TABLE as DAILY_PATIENTS
+from medstrata.plans.daily_patients import add_daily_patients, patients_by_span, stored_daily_patients
 from medstrata.plans.history import apply_patient_batches, start_patient_history, store_marts, stored_marts, visits_with_records
 from medstrata.plans.incremental import incremental_update
 from medstrata.plans.refresh import (
@@ -224,6 +226,14 @@ def patient_record_at_visit_job(spark: SparkSession, folder: str) -> DataFrame:
     return visits_with_records(loaded.selectExpr(*columns).union(pending.selectExpr(*columns)), history)
 
 
+def stored_daily_patients_job(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Store a summary of each visit date's patients; returns the distinct patients of the ``days`` days up to each date."""
+    warehouse = warehouse_for(spark, "daily-patients")
+    warehouse.forget_table(Layout().mart, DAILY_PATIENTS)
+    add_daily_patients(warehouse, read_table(spark, folder, "raw_visits", RAW_VISITS))
+    return patients_by_span(stored_daily_patients(warehouse), days)
+
+
 def visits_quality_split_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean and quarantined visits; returns every visit row with its reason."""
     tagged = reports.visits_quality(

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medstrata.operators.checks import not_null_violations, unique_violations
-from medstrata.plans import batches, models, patterns, reports, survivorship
+from medstrata.operators.keys import candidate_keys
+from medstrata.plans import batches, drift, models, patterns, people, reports, survivorship
 from medstrata.sources.declared import check_sources, read_declarations, scan_source
 from medstrata.sources.files import fresh_workspace, read_table
 from medstrata.sources.schemas import PATIENT_INSERTS, RAW_PATIENTS, RAW_VISITS, VISIT_INSERTS
@@ -302,3 +303,28 @@ def episodes_of_care_job(spark: SparkSession, folder: str) -> DataFrame:
 def deidentified_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """The patient summary for research: no row can be told from those of at least nine other patients."""
     return patterns.deidentified_summary(models.patient_summary_from_raw(_patients(spark, folder), _visits(spark, folder)))
+
+
+def person_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The patient summary per person: ids that belong to one person are joined."""
+    return people.person_summary(_patients(spark, folder), _visits(spark, folder))
+
+
+def similar_patient_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients probably registered twice because a name or birth date was mistyped."""
+    return people.similar_patient_records(_patients(spark, folder))
+
+
+# ---------------------------------------------------------------- keys and distributions
+
+
+def candidate_keys_job(spark: SparkSession, folder: str, max_share: float = 0.05) -> DataFrame:
+    """The column sets that could serve as key of each raw table, but for ``max_share`` of faulty rows."""
+    tables = {"raw_patients": _patients(spark, folder), "raw_visits": _visits(spark, folder)}
+    found = [(name, ",".join(key), n) for name, table in tables.items() for key, n in candidate_keys(table, max_share).items()]
+    return spark.createDataFrame(found, "table_name string, key_columns string, shared_rows bigint")
+
+
+def load_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each pending batch has values distributed like those already loaded."""
+    return drift.load_drift(_patients(spark, folder), _visits(spark, folder), _patient_inserts(spark, folder), _visit_inserts(spark, folder))

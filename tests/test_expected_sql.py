@@ -66,6 +66,9 @@ JOBS = {
     "patient_record_at_visit": build_jobs.patient_record_at_visit_job,
     "episodes_of_care": jobs.episodes_of_care_job,
     "deidentified_summary": jobs.deidentified_summary_job,
+    "person_summary": jobs.person_summary_job,
+    "candidate_keys": jobs.candidate_keys_job,
+    "load_drift": jobs.load_drift_job,
     "mart_history": build_jobs.mart_history_job,
     "patient_snapshot": build_jobs.patient_snapshot_job,
     "raw_table_reset": build_jobs.raw_table_reset_job,
