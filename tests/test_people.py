@@ -6,9 +6,11 @@ from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from medstrata.operators.keys import candidate_keys
 from medstrata.plans.daily_patients import add_daily_patients, patients_by_span, patients_in_span, stored_daily_patients
-from medstrata.plans.people import person_summary, similar_patient_records
+from medstrata.plans.people import SEPARATOR, meeting_keys, near_records, person_summary, similar_patient_records
 from tests.fixtures import patients_df, visits_df
 from tests.warehouses import LAYOUT
 
@@ -55,6 +57,15 @@ def test_similar_records_are_those_of_all_pairs(spark):
         assert expected and {(r[0], r[1]): r[2] for r in found} == expected and len(found) == len(expected)
 
 
+def test_records_meet_by_few_keys_without_a_broadcast(spark):
+    record = SEPARATOR.join(["MARGARETHE", "HOLLINGSWORTH", "1985-06-02"])
+    near = near_records(spark.createDataFrame([(record,)], "record string"), 2)
+    plan = near._jdf.queryExecution()
+    assert "SortMergeJoin" in plan.executedPlan().toString() and "Broadcast" not in plan.executedPlan().toString()
+    keys = meeting_keys(*map(F.lit, record.split(SEPARATOR)), 2)
+    assert spark.range(1).select(F.size(keys)).first()[0] < 50
+
+
 def test_candidate_keys_are_those_of_all_column_sets(spark):
     rng = random.Random(3)
     rows = [(i % 57, rng.choice([None, 1, 2]), rng.randrange(9), rng.choice("ab")) for i in range(60)]
