@@ -1,54 +1,33 @@
 """Load-health profile of table columns: NULL, blank and distinct counts.
 
-All columns of a table are profiled in one aggregate over one scan. The
-distinct counts are exact: Spark plans several ``count(DISTINCT ...)`` in
-one aggregate by expanding each row once per column and deduplicating
-(column, value) pairs with map-side partial aggregation before the shuffle,
-so values keep their own types and are never turned into text.
+Each column's values are counted first, with map-side partial aggregation, and the
+profile follows from these counts. A scan of one column reads only that column, and
+a task holds the different values of one column at a time. The distinct counts
+are exact, and values keep their own types and are never turned into text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, column_name, n_rows, n_null, n_blank, n_distinct) per column."""
-    fields = df.schema.fields
-    cols = [F.col(f"`{f.name}`") for f in fields]
-    totals = df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.count(c).alias(f"nn_{i}") for i, c in enumerate(cols)],
-        *[
-            (
-                F.count(F.when(F.trim(c) == "", 1))
-                if isinstance(f.dataType, StringType)
-                else F.lit(0).cast("bigint")
-            ).alias(f"bl_{i}")
-            for i, (f, c) in enumerate(zip(fields, cols))
-        ],
-        *[F.count_distinct(c).alias(f"nd_{i}") for i, c in enumerate(cols)],
-    )
-    per_column = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    (F.col("n_rows") - F.col(f"nn_{i}")).alias("n_null"),
-                    F.col(f"bl_{i}").cast("bigint").alias("n_blank"),
-                    F.col(f"nd_{i}").cast("bigint").alias("n_distinct"),
-                )
-                for i, f in enumerate(fields)
-            ]
-        )
-    )
-    return totals.select(per_column.alias("c"), "n_rows").select(
-        F.lit(table_name).alias("table_name"),
-        "c.column_name",
-        "n_rows",
-        "c.n_null",
-        "c.n_blank",
-        "c.n_distinct",
-    )
+    return reduce(DataFrame.unionByName, (_profile(df, table_name, field) for field in df.schema.fields))
+
+
+def _profile(df: DataFrame, table_name: str, field: StructField) -> DataFrame:
+    value = F.col("value")
+    blank = F.trim(value) == "" if isinstance(field.dataType, StringType) else F.lit(False)
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return df.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count(F.lit(1)).alias("n")).agg(
+        rows(F.lit(True)).alias("n_rows"), rows(value.isNull()).alias("n_null"), rows(blank).alias("n_blank"),
+        F.count(value).alias("n_distinct"),
+    ).select(F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), "n_rows", "n_null", "n_blank", "n_distinct")

@@ -3,6 +3,7 @@
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from medstrata.operators.profile import column_profile
 from medstrata.operators.quality import OPEN_WRITERS, store_split
 from medstrata.sources.files import fresh_workspace
 
@@ -14,3 +15,11 @@ def test_split_rows_are_written_without_a_sort(spark):
     stored = store_split(rows, fresh_workspace(spark, "test-split"))
     assert sorted(tuple(r) for r in stored.collect()) == [(1, "ok", "2"), (2, "bad", "2"), (3, "ok", "2")]
     assert spark.conf.get(OPEN_WRITERS) == before
+
+
+def test_profile_counts_one_column_at_a_time(spark):
+    rows = spark.createDataFrame([("a", 1), (" ", None), (None, 1), ("a", 2)], "`x.y` string, n int")
+    profile = column_profile(rows, "t")
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in profile.collect()) == [("t", "n", 4, 1, 0, 2), ("t", "x.y", 4, 1, 1, 2)]
+    assert [tuple(r) for r in column_profile(rows.limit(0), "t").collect()] == [("t", "x.y", 0, 0, 0, 0), ("t", "n", 0, 0, 0, 0)]
