@@ -29,8 +29,6 @@ FIT_PARTS, FIT_ROUNDS = 6, 4
 #: Sequences that one part trains on at once, at most, and tokens that each has at least.
 MOST_LANES, LANE_TOKENS = 256, 200
 SMOOTHING = 0.1
-#: Share of each training document that the network learns from in the pass over all of them.
-STRETCH = 0.1
 
 #: The token after the last word of a text; words use shapes below ``TAILS``.
 END = np.uint64(127 << 57)
@@ -159,7 +157,7 @@ def fit(docs: DataFrame, symbols: Symbols, seed: int = 7) -> recurrent.Weights:
     """The network, fitted on every training document.
 
     Several passes over a bounded sample give the weights that all blocks start from. Equal rows count once
-    there. Then every document gives a stretch of its words. Parts train side by side and their weights are averaged.
+    there. Then one pass learns from every word of every document. Parts train side by side and their weights are averaged.
     """
     keyed = docs.where("not held_out").select("body", F.xxhash64(F.lit(seed), "doc_id", "body").alias("key"))
     last = keyed.select("key").distinct().orderBy("key").limit(FIT_DOCUMENTS).agg(F.max("key")).first()[0]
@@ -169,31 +167,24 @@ def fit(docs: DataFrame, symbols: Symbols, seed: int = 7) -> recurrent.Weights:
     for turn in range(FIT_ROUNDS):
         weights = train_side_by_side(texts, symbols, weights, 0.006 / (1 + turn), 48)
     every = docs.where("not held_out").select("body", F.col("block").alias("part"))
-    return train_side_by_side(every, symbols, weights, 0.006 / (1 + FIT_ROUNDS), MOST_LANES, STRETCH)
+    return train_side_by_side(every, symbols, weights, 0.006 / (1 + FIT_ROUNDS), MOST_LANES)
 
 
-def stretches(ids: np.ndarray, sizes: np.ndarray, share: float) -> np.ndarray:
-    """A stretch of each text's tokens, beginning at a place that its tokens decide; at least one token."""
-    begins = np.cumsum(sizes) - sizes
-    lengths = np.ceil(sizes * share).astype(np.int64)
-    seeds = np.add.reduceat(ids, begins) * np.uint64(_BASE) >> np.uint64(33) if len(sizes) else sizes
-    starts = begins + (seeds % (sizes - lengths + 1).astype(np.uint64)).astype(np.int64)
-    return ids[np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
+def training_stream(ids: np.ndarray, most_lanes: int) -> tuple[np.ndarray, int]:
+    """All tokens, to be cut into lanes of one length, and the number of lanes; begins again to fill the last lane."""
+    lanes = min(most_lanes, len(ids) // LANE_TOKENS + 1)
+    return np.resize(ids, -(-len(ids) // lanes) * lanes), lanes
 
 
-def train_side_by_side(
-    texts: DataFrame, symbols: Symbols, weights: recurrent.Weights, rate: float, most_lanes: int, share: float = 1.0
-) -> recurrent.Weights:
+def train_side_by_side(texts: DataFrame, symbols: Symbols, weights: recurrent.Weights, rate: float, most_lanes: int) -> recurrent.Weights:
     """One pass over each part from the same weights; the results are averaged by tokens seen.
 
     Teams of parts are averaged first, so that only about the root of their number reaches the driver.
     """
 
     def pass_over(part: pd.DataFrame) -> pd.DataFrame:
-        ids, sizes = tokens(part["body"].tolist())
-        ids = stretches(ids, sizes, share) if share < 1 else ids
-        lanes = min(most_lanes, len(ids) // LANE_TOKENS + 1)
-        stream = np.resize(symbols.of(ids), -(-len(ids) // lanes) * lanes)  # begins again to fill the last lane
+        ids, _ = tokens(part["body"].tolist())
+        stream, lanes = training_stream(symbols.of(ids), most_lanes)
         after = recurrent.train(weights, stream, lanes, rate)
         return pd.DataFrame([[isqrt(int(part["part"].iloc[0])), len(ids), *(w.tobytes() for w in after.values())]], columns=["team", "n", *after])
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from medstrata.llm import recurrent
-from medstrata.llm.likelihood import END, stretches, tokens
+from medstrata.llm.likelihood import END, MOST_LANES, tokens, training_stream
 from medstrata.llm.recurrent import CLASS_WORDS, HEAD, HEAD_CLASSES, HIDDEN, TAILS
 
 
@@ -61,7 +61,9 @@ def test_a_word_of_megabytes_is_one_token():
 def test_every_text_gives_a_stretch():
     sizes = np.array([1, 9, 10, 205])
     ids = np.arange(sizes.sum(), dtype=np.uint64)
-    found = stretches(ids, sizes, 0.1)
+    stream, lanes = training_stream(ids, MOST_LANES)
+    assert len(stream) % lanes == 0 and len(stream) - len(ids) < lanes
+    found = stream[: len(ids)]
     owners = np.repeat(np.arange(4), sizes)[found.astype(int)]
-    assert np.bincount(owners).tolist() == [1, 1, 1, 21]
+    assert np.bincount(owners).tolist() == [1, 9, 10, 205]
     assert np.all(np.diff(found[owners == 3].astype(int)) == 1)
