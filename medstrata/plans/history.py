@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medstrata.operators.rollup import regroup_parents
+from medstrata.operators.spread import PART, dealt_in_parts, tasks_for
 from medstrata.plans import models
 from medstrata.plans.refresh import Layout, current_time
 from medstrata.sources.catalog import Warehouse
@@ -29,22 +29,43 @@ RECORD = ["patient_id", "first_name", "last_name", "gender", "birth_date"]
 def marts_at(raw_patients: DataFrame, raw_visits: DataFrame, times: list[datetime]) -> DataFrame:
     """The mart over the rows loaded by each time, with that time as ``refreshed_at``.
 
-    Visits are totalled per patient and the refresh that sees them first; only these totals
-    are repeated for later refreshes. Rows without a load time never count.
+    Rows count from the first refresh that sees them; its place among the times is their ``turn``. A patient's totals, and the
+    number of equal patient rows, stay the same from one turn that adds rows to the next, so they are worked
+    out once for each such stretch, and only finished mart rows are repeated for its refreshes. Rows without a load
+    time never count.
     """
-    every = F.array(*(F.lit(str(t)).cast("timestamp_ntz") for t in sorted(set(times))))
-
-    def since(start: str):
-        return F.filter(every, lambda t: t >= F.col(start))
-
-    seen = models.stg_visits(raw_visits).withColumn("first_seen", F.get(since(INGEST_COLUMN), F.lit(0)))
-    totals = models.visit_totals(seen.where("first_seen is not null"), "first_seen")
-    totals = totals.withColumn("refreshed_at", F.explode(since("first_seen")))
-    totals = models.added_totals(totals, "patient_id", "refreshed_at")
-    patients = models.stg_patients(raw_patients).withColumn("refreshed_at", F.explode(since(INGEST_COLUMN)))
-    parents = models.summary_parents(patients, "refreshed_at")
-    keys = ["refreshed_at", *SUMMARY_KEYS]
-    return regroup_parents(parents, totals, ["patient_id", "refreshed_at"], keys, models.SUMMARY_MEASURES)
+    every = [F.lit(str(t)).cast("timestamp_ntz") for t in sorted(set(times))]
+    turn = sum(((F.col(INGEST_COLUMN) > t).cast("int") for t in every), F.lit(0))
+    tasks = tasks_for(raw_visits, raw_patients)
+
+    def seen(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("turn", turn).where(F.col("turn") < len(every))
+
+    patients = models.summary_parents(seen(models.stg_patients(raw_patients)), "turn").repartition(tasks, "patient_id")
+    copies = patients.groupBy(*SUMMARY_KEYS, "turn").agg(F.count(F.lit(1)).alias("copies"))
+    records = _stretches(copies, SUMMARY_KEYS, {"copies": F.sum("copies")}, len(every))
+
+    visits = seen(models.stg_visits(raw_visits)).where("patient_id is not null").drop("diagnosis_code", INGEST_COLUMN)
+    added = models.visit_totals(dealt_in_parts(visits, tasks, ["patient_id", "turn"], ["visit_id", "total_amount"]), "turn", PART).drop(PART)
+    none_yet = patients.where("patient_id is not null").select("patient_id", "turn").distinct()  # totals begin with the patient
+    added = added.unionByName(none_yet, allowMissingColumns=True).repartition(tasks, "patient_id")
+    totals = _stretches(models.added_totals(added, "patient_id", "turn"), ["patient_id"], models.running_totals(), len(every))
+
+    r, t = records.alias("r"), totals.alias("t")
+    together = (F.col("r.patient_id") == F.col("t.patient_id")) & (F.col("r.turn") < F.col("t.until")) & (F.col("t.turn") < F.col("r.until"))
+    turns = F.sequence(F.greatest("r.turn", "t.turn"), F.least("r.until", "t.until") - 1)  # both skip NULL
+    marts = r.join(t, together, "left").select(
+        *(F.col(f"r.{key}") for key in SUMMARY_KEYS), *models.repeated_totals(F.col("copies")), F.explode(turns).alias("turn")
+    )
+    return marts.select(F.get(F.array(*every), F.col("turn")).alias("refreshed_at"), *SUMMARY_KEYS, *(m.name for m in models.SUMMARY_MEASURES))
+
+
+def _stretches(rows: DataFrame, keys: list[str], running: dict[str, Column], end: int) -> DataFrame:
+    """Running values per key from each ``turn`` that has a row ``until`` the next one, or the end."""
+    in_order = Window.partitionBy(*keys).orderBy("turn")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = [value.over(so_far).alias(name) for name, value in running.items()]
+    return rows.select(*keys, "turn", F.lead("turn", 1, end).over(in_order).alias("until"), *values)
 
 
 def _history(layout: Layout) -> tuple[str, str]:

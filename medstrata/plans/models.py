@@ -79,6 +79,21 @@ def added_totals(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(*[_combine(m).alias(f"__{m.name}") for m in SUMMARY_MEASURES])
 
 
+def running_totals() -> dict[str, Column]:
+    """What brings the visit totals of several sets of visits together, by the name of the total."""
+    return {f"__{m.name}": F.max(f"__{m.name}") if m.kind == "max" else F.sum(f"__{m.name}") for m in SUMMARY_MEASURES}
+
+
+def repeated_totals(copies: Column) -> list[Column]:
+    """The mart's measures of a patient row that is there ``copies`` times, each with the same visit totals."""
+    def value(m: ChildMeasure) -> Column:
+        total = F.col(f"__{m.name}")
+        total = {"count": copies * total, "sum": copies.cast("decimal(12,0)") * total.cast(MONEY_TOTAL), "max": total}[m.kind]
+        return (total if m.empty is None else F.coalesce(total, F.lit(m.empty))).cast(m.dtype).alias(m.name)
+
+    return [value(m) for m in SUMMARY_MEASURES]
+
+
 def _combine(measure: ChildMeasure) -> Column:
     combined = F.max(f"__{measure.name}") if measure.kind == "max" else F.sum(f"__{measure.name}")
     return combined.cast({"count": "bigint", "sum": MONEY_TOTAL, "max": "date"}[measure.kind])
