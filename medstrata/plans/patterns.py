@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from medstrata.functions.codes import normal_codes
 from medstrata.functions.dates import strict_date
+from medstrata.operators.spread import PART, dealt_in_parts, tasks_for
 from medstrata.sources.schemas import MONEY_GRAND_TOTAL, MONEY_TOTAL
 
 RETURN_DAYS = 30
@@ -117,8 +118,13 @@ def episodes_of_care(staged_visits: DataFrame, gap_days: int = 30) -> DataFrame:
     Visits are first added up per patient and date, so that a patient has one row a day however many visits there are.
     Rows without a patient id or date are left out.
     """
-    days = staged_visits.where("patient_id is not null and visit_date is not null").groupBy("patient_id", "visit_date").agg(
-        F.count(F.lit(1)).alias("visit_rows"), F.sum("total_amount").alias("total_amount")
+    tasks, day = tasks_for(staged_visits), ["patient_id", "visit_date"]
+    dated = staged_visits.where("patient_id is not null and visit_date is not null").select("visit_id", *day, "total_amount")
+    parts = dealt_in_parts(dated, tasks, day, ["visit_id", "total_amount"]).groupBy(*day, PART).agg(
+        _rows().alias("visit_rows"), F.sum("total_amount").alias("total_amount")
+    )
+    days = parts.repartition(tasks, "patient_id").groupBy(*day).agg(
+        F.sum("visit_rows").alias("visit_rows"), F.sum("total_amount").alias("total_amount")
     )
     in_order = Window.partitionBy("patient_id").orderBy("visit_date")
     gap = F.datediff("visit_date", F.lag("visit_date").over(in_order))

@@ -9,6 +9,7 @@ from medstrata.operators import spread
 from medstrata.operators.profile import column_profile
 from medstrata.operators.quality import OPEN_WRITERS, store_split
 from medstrata.plans.history import marts_at
+from medstrata.plans.patterns import episodes_of_care
 from medstrata.sources.files import fresh_workspace
 from tests.fixtures import GOLDEN_PATIENTS, patients_df
 
@@ -38,6 +39,11 @@ def visits(spark, patients: int):
     )
 
 
+def test_more_visits_make_more_tasks_for_episodes(spark, monkeypatch):
+    monkeypatch.setattr(spread, "TASK_ROWS", 10)
+    assert episodes_of_care(visits(spark, 100)).rdd.getNumPartitions() == 40
+
+
 def test_more_rows_make_more_tasks_for_past_marts(spark, monkeypatch):
     monkeypatch.setattr(spread, "TASK_ROWS", 10)
     staged = visits(spark, 100).withColumn("visit_date", F.col("visit_date").cast("string"))
