@@ -11,6 +11,7 @@ from medstrata.operators.quality import OPEN_WRITERS, store_split
 from medstrata.plans.history import marts_at
 from medstrata.plans.patterns import episodes_of_care
 from medstrata.sources.files import fresh_workspace
+from medstrata.streaming.visits import tag_visits
 from tests.fixtures import GOLDEN_PATIENTS, patients_df
 
 
@@ -54,3 +55,9 @@ def test_more_rows_make_more_tasks_for_past_marts(spark, monkeypatch):
 def test_one_patients_rows_are_dealt_out(spark):
     dealt = spread.dealt_in_parts(visits(spark, 1), 40, ["patient_id"], ["visit_id"])
     assert dealt.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_known_patients_are_not_held_by_every_task(spark):
+    tagged = tag_visits(visits(spark, 100).withColumn("visit_date", F.lit("2025-01-01")), patients_df(spark, GOLDEN_PATIENTS))
+    assert tagged.count() == 400
+    assert "BroadcastHashJoin" not in tagged._jdf.queryExecution().executedPlan().toString()
