@@ -3,11 +3,14 @@
 import tempfile
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from medstrata.plans.models import stg_patients, stg_visits, visit_totals
-from medstrata.streaming.visits import EPOCH, compact_changes, current_values, summary_publisher
+from medstrata.streaming.visits import (
+    EPOCH, STATE_SETTINGS, compact_changes, current_values, patient_totals_state, read_visit_stream, run_changes, summary_publisher,
+)
 from tests.fixtures import GOLDEN_PATIENTS, GOLDEN_VISITS, patients_df, visits_df
 
 
@@ -53,3 +56,13 @@ def test_late_epochs_read_nothing_before_the_last_snapshot(spark, warehouse):
     land(2, GOLDEN_VISITS[:1] + GOLDEN_VISITS[2:3])
     publish(2)
     assert published() == {"P101": 2, "P102": 1, "P103": 0}
+
+
+def test_state_is_stored_as_changes(spark):
+    root = tempfile.mkdtemp(prefix="medstrata-log-")
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    visits_df(spark, GOLDEN_VISITS).write.parquet(f"{root}/landing")
+    state = patient_totals_state(read_visit_stream(spark, f"{root}/landing"))
+    run_changes(state, f"{root}/changes", f"{root}/checkpoint").awaitTermination()
+    assert list(Path(f"{root}/checkpoint/state").rglob("*.changelog"))
+    assert {name: spark.conf.get(name, None) for name in STATE_SETTINGS} == before
