@@ -59,7 +59,7 @@ def incremental_update(
     spark = warehouse.spark
     raw = layer_name(spark, layout.raw)
     mart_layer = layer_name(spark, layout.mart)
-    ledger = read_ledger(warehouse, layout)
+    ledger = read_ledger(warehouse, layout).coalesce(1).checkpoint()  # a row per batch and step, read many times here
     applied = loads_in_force(ledger, "applied")
     started = loads_in_force(ledger, "started").join(applied, ["table_name", "batch_id"], "left_anti")
 
@@ -87,12 +87,9 @@ def incremental_update(
             record(warehouse, layout, ledger_rows(spark, run, stamp, "started"))
     stamp_col = F.lit(stamp).cast("timestamp_ntz").alias(INGEST_COLUMN)
     in_run = ledger_rows(spark, run, stamp, "started")
-
-    def of_run(rows: DataFrame, table: str) -> DataFrame:
-        return rows.join(in_run.where(F.col("table_name") == table), "batch_id", "left_semi")
-
-    patient_rows = of_run(new_patients, layout.patients).select(*PATIENT_COLUMNS, stamp_col).checkpoint()
-    visit_rows = typed_visit_batch(of_run(new_visits, layout.visits)).select(*VISIT_COLUMNS, stamp_col).checkpoint()
+    patient_batches, visit_batches = (in_run.where(F.col("table_name") == table).select("batch_id") for table in (layout.patients, layout.visits))
+    patient_rows = new_patients.join(patient_batches, "batch_id", "left_semi").select(*PATIENT_COLUMNS, stamp_col).checkpoint()
+    visit_rows = typed_visit_batch(new_visits, visit_batches).select(*VISIT_COLUMNS, stamp_col).checkpoint()  # a run has accepted batches only
     for table, rows, cols in (
         (layout.patients, patient_rows, PATIENT_COLUMNS),
         (layout.visits, visit_rows, VISIT_COLUMNS),

@@ -75,10 +75,10 @@ class CheckedLoads:
             if len(latest) < len(KINDS):
                 return
             arrived = arrived.where(F.col("batch_id") < min(latest.values()))
-        ledger = read_ledger(self.warehouse, self.layout)
+        ledger = read_ledger(self.warehouse, self.layout).coalesce(1).checkpoint()  # a row per batch and step
         loaded = loads_in_force(ledger, "applied").select("batch_id")
         stopped = not loads_in_force(ledger, "started").join(loaded, "batch_id", "left_anti").isEmpty()
-        waiting = arrived.join(loaded, "batch_id", "left_anti")
+        waiting = arrived.join(loaded, "batch_id", "left_anti").checkpoint()  # read by every step below
         ids = [r["batch_id"] for r in waiting.select("batch_id").distinct().orderBy("batch_id").collect()]  # load runs, a few at a time
         if not ids:
             return

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from medstrata.plans import batches, incremental
 from medstrata.plans.incremental import incremental_update
 from medstrata.plans.models import patient_summary_from_raw
 from medstrata.plans.refresh import build_mart, load_pending, publish_staging
@@ -140,3 +141,15 @@ def test_stop_between_publishing_mart_and_totals(spark, warehouse):
         build_mart(StopBeforeTotals(spark, warehouse.root), LAYOUT)
     location = incremental_update(warehouse, *new_batches(spark), LAYOUT)
     assert Counter(tuple(r) for r in spark.read.parquet(location).collect()) == full_rebuild(warehouse)
+
+
+def test_amounts_are_judged_once_an_update(spark, warehouse, monkeypatch):
+    load_pending(warehouse, *golden_inserts(spark), LAYOUT)
+    publish_staging(warehouse, LAYOUT)
+    build_mart(warehouse, LAYOUT)
+    judged = []
+    for module in (batches, incremental):
+        monkeypatch.setattr(module, "visit_batch_verdicts", lambda rows, judge=batches.visit_batch_verdicts: judged.append(1) or judge(rows))
+    incremental_update(warehouse, *new_batches(spark), LAYOUT)
+    assert len(judged) == 1
+    assert Counter(tuple(r) for r in warehouse.table("t_analytics", LAYOUT.summary).collect()) == full_rebuild(warehouse)
