@@ -147,9 +147,9 @@ def test_amounts_are_judged_once_an_update(spark, warehouse, monkeypatch):
     load_pending(warehouse, *golden_inserts(spark), LAYOUT)
     publish_staging(warehouse, LAYOUT)
     build_mart(warehouse, LAYOUT)
-    judged = []
+    judged, judge = [], batches.visit_batch_verdicts
     for module in (batches, incremental):
-        monkeypatch.setattr(module, "visit_batch_verdicts", lambda rows, judge=batches.visit_batch_verdicts: judged.append(1) or judge(rows))
+        monkeypatch.setattr(module, "visit_batch_verdicts", lambda rows: judged.append(1) or judge(rows))
     incremental_update(warehouse, *new_batches(spark), LAYOUT)
     assert len(judged) == 1
     assert Counter(tuple(r) for r in warehouse.table("t_analytics", LAYOUT.summary).collect()) == full_rebuild(warehouse)
