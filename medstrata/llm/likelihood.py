@@ -33,7 +33,7 @@ SMOOTHING = 0.1
 #: The token after the last word of a text; words use shapes below ``TAILS``.
 END = np.uint64(127 << 57)
 _BASE = 0x9E3779B97F4A7C15
-_PIECE = 1 << 20
+_PIECE = 1 << 17  # bytes whose hashes fit the processor's cache
 _BLANK = re.compile(rb"[\x20\x09-\x0D]")
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -89,6 +89,15 @@ def tokens(bodies: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return result, sizes
 
 
+def distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ids in order, and the place of each id among them; only the different ones are sorted."""
+    codes, own = pd.factorize(ids)
+    order = np.argsort(own)
+    rank = np.empty(len(own), np.int64)
+    rank[order] = np.arange(len(own))
+    return own[order], rank[codes]
+
+
 def part_of(ids: np.ndarray, parts: int) -> np.ndarray:
     return (ids & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
 
@@ -101,7 +110,7 @@ def count_words(blocks: DataFrame, parts: int) -> DataFrame:
 
     def distinct_tokens(block: pd.DataFrame) -> pd.DataFrame:
         ids, sizes = tokens(block["body"].tolist())
-        own, place = np.unique(ids, return_inverse=True)
+        own, place = distinct(ids)
         learnt = np.repeat(~block["held_out"].to_numpy(bool), sizes)
         counts = np.bincount(place[learnt], minlength=len(own))
         where = part_of(own, parts)
@@ -110,7 +119,7 @@ def count_words(blocks: DataFrame, parts: int) -> DataFrame:
 
     def together(part: pd.DataFrame) -> pd.DataFrame:
         ids = [np.frombuffer(i, np.uint64) for i in part["ids"]]
-        known, place = np.unique(np.concatenate(ids), return_inverse=True)
+        known, place = distinct(np.concatenate(ids))
         counts = np.bincount(place, np.concatenate([np.frombuffer(c, np.int64) for c in part["counts"]]), len(known)).astype(np.int64)
         ends = np.cumsum([len(i) for i in ids])
         rows = [(b, part["part"].iloc[0], counts[place[e - len(i) : e]].tobytes(), b"") for b, i, e in zip(part["block"], ids, ends)]
@@ -228,7 +237,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def score_block(block: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         known, weights = shared.value
         ids, sizes = tokens(block["body"].tolist())
-        own, place = np.unique(ids, return_inverse=True)
+        own, place = distinct(ids)
         where, found = part_of(own, parts), np.zeros(len(own), np.int64)
         for part, blob in zip(counts["part"], counts["counts"]):
             found[where == part] = np.frombuffer(blob, np.int64)

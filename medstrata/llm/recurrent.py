@@ -17,6 +17,8 @@ HIDDEN = 32
 WINDOW = 24
 #: Rows that go through the softmax at once when scoring; as many as fit the processor's cache.
 SCORED_ROWS = 8192
+#: Rows of these whose classes are weighed at once.
+SOFTMAX_ROWS = 1024
 
 Weights = dict[str, np.ndarray]
 
@@ -29,61 +31,84 @@ def new_weights(seed: int = 11) -> Weights:
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+    """Overwrites ``x``, which must be contiguous to be fast."""
+    with np.errstate(over="ignore"):  # the reciprocal of infinity is 0, as it should be
+        np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def advance(weights: Weights, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, tuple]:
     """One step of all lanes: the new state, and what the way back needs."""
     given, u = weights["x"][symbols], weights["u"]
-    gates = sigmoid(given[:, : 2 * HIDDEN] + state @ u[:, : 2 * HIDDEN])
+    gates = state @ u[:, : 2 * HIDDEN]
+    gates += given[:, : 2 * HIDDEN]
+    gates = sigmoid(gates)
     update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
     held = reset * state
-    fresh = np.tanh(given[:, 2 * HIDDEN :] + held @ u[:, 2 * HIDDEN :])
-    return state + update * (fresh - state), (state, update, reset, held, fresh)
+    fresh = held @ u[:, 2 * HIDDEN :]
+    fresh += given[:, 2 * HIDDEN :]
+    fresh *= 2
+    fresh = sigmoid(fresh)  # tanh(x) = 2 sigmoid(2 x) - 1
+    fresh *= 2
+    fresh -= 1
+    after = fresh - state
+    after *= update
+    after += state
+    return after, (state, update, reset, held, fresh)
 
 
 def class_of(symbols: np.ndarray) -> np.ndarray:
     return np.where(symbols < HEAD, symbols // CLASS_WORDS, symbols - HEAD + HEAD_CLASSES)
 
 
-def softmax_parts(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The scores, their exponentials and the sum of these in each row; large scores are first made smaller."""
-    if x.max(initial=0) > 60:
-        x = x - x.max(axis=1, keepdims=True)
-    powers = np.exp(x)
-    return x, powers, powers @ np.ones(x.shape[1], x.dtype)
+def log_softmax(given: np.ndarray, layer: np.ndarray, own: np.ndarray, slope: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log share of each row's ``own`` column; with ``slope``, the layer's gradient is added and that of ``given`` returned."""
+    scores, rows = given @ layer, np.arange(len(own))
+    if scores.max(initial=0) > 60:
+        scores -= scores.max(axis=1, keepdims=True)
+    logs = scores[rows, own]
+    powers = np.exp(scores, out=scores)
+    sums = powers @ np.ones(powers.shape[1], powers.dtype)
+    logs -= np.log(sums)
+    if slope is None:
+        return logs, None
+    powers[rows, own] -= sums
+    sums = sums[:, None]  # dividing the narrow side by the sums is cheaper
+    slope += (given / sums).T @ powers
+    back = powers @ layer.T
+    back /= sums
+    return logs, back
 
 
 def outputs(weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None):
     """Natural log probability of each target; with ``slopes``, gradients are added and that of the states returned."""
     n = len(targets)
-    states = np.concatenate([states, np.ones((n, 1), np.float32)], axis=1)
-    classes = class_of(targets)
-    scores, powers, sums = softmax_parts(states @ weights["c"])
-    total = scores[np.arange(n), classes] - np.log(sums)
-    back = None
-    if slopes is not None:
-        wrong = powers / sums[:, None]
-        wrong[np.arange(n), classes] -= 1
-        slopes["c"] += states.T @ wrong
-        back = wrong @ weights["c"].T
-    order = np.argsort(classes, kind="stable")
-    ends = np.searchsorted(classes[order], np.arange(HEAD_CLASSES + 1))
-    for k in range(HEAD_CLASSES):
-        rows = order[ends[k] : ends[k + 1]]
-        if not len(rows):
-            continue
-        words = slice(k * CLASS_WORDS, (k + 1) * CLASS_WORDS)
-        own = targets[rows] - k * CLASS_WORDS
-        given = states[rows]
-        scores, powers, sums = softmax_parts(given @ weights["w"][words].T)
-        total[rows] += scores[np.arange(len(rows)), own] - np.log(sums)
-        if slopes is not None:
-            wrong = powers / sums[:, None]
-            wrong[np.arange(len(rows)), own] -= 1
-            slopes["w"][words] += wrong.T @ given
-            back[rows] += wrong @ weights["w"][words]
-    return total if slopes is None else (total, back[:, :HIDDEN])
+    classes = class_of(targets).astype(np.uint8)
+    order = np.argsort(classes, kind="stable")  # rows of one class lie side by side
+    classes, targets = classes[order], targets[order]
+    given = np.ones((n, HIDDEN + 1), np.float32)
+    given[:, :HIDDEN] = states[order]
+    total, back = np.empty(n, np.float32), np.empty_like(given)
+    for at in range(0, n, SOFTMAX_ROWS):
+        rows = slice(at, at + SOFTMAX_ROWS)
+        total[rows], slope = log_softmax(given[rows], weights["c"], classes[rows], slopes and slopes["c"])
+        if slopes:
+            back[rows] = slope
+    ends = np.searchsorted(classes, np.arange(HEAD_CLASSES + 1))
+    for k in np.flatnonzero(np.diff(ends)):
+        rows, words = slice(ends[k], ends[k + 1]), slice(k * CLASS_WORDS, (k + 1) * CLASS_WORDS)
+        logs, slope = log_softmax(given[rows], weights["w"][words].T, targets[rows] - k * CLASS_WORDS, slopes and slopes["w"][words].T)
+        total[rows] += logs
+        if slopes:
+            back[rows] += slope
+    logs = np.empty_like(total)
+    logs[order] = total
+    if not slopes:
+        return logs
+    slope = np.empty((n, HIDDEN), np.float32)
+    slope[order] = back[:, :HIDDEN]
+    return logs, slope
 
 
 def train(weights: Weights, stream: np.ndarray, lanes: int = 48, rate: float = 0.004) -> Weights:
@@ -107,27 +132,42 @@ def train(weights: Weights, stream: np.ndarray, lanes: int = 48, rate: float = 0
         _, back = outputs(weights, np.concatenate(states), wanted.ravel(), slopes)
         back, carried = back.reshape(len(given), lanes, HIDDEN), np.zeros_like(state)
         into = np.empty((len(given), lanes, 3 * HIDDEN), np.float32)
+        before, update, reset, held, fresh = (np.stack(seen) for seen in zip(*trail))
+        keep = 1 - update
+        to_fresh = update * (1 - fresh * fresh)
+        to_update = (fresh - before) * update * keep
+        to_reset = before * reset * (1 - reset)
         u = weights["u"]
         for k in reversed(range(len(given))):
-            before, update, reset, held, fresh = trail[k]
             due = carried + back[k]
-            d_fresh = due * update * (1 - fresh * fresh)
+            d_fresh = due * to_fresh[k]
             d_held = d_fresh @ u[:, 2 * HIDDEN :].T
-            d_update = due * (fresh - before) * update * (1 - update)
-            d_reset = d_held * before * reset * (1 - reset)
-            into[k] = np.concatenate([d_update, d_reset, d_fresh], axis=1)
-            slopes["u"][:, : 2 * HIDDEN] += before.T @ into[k][:, : 2 * HIDDEN]
-            slopes["u"][:, 2 * HIDDEN :] += held.T @ d_fresh
-            carried = due * (1 - update) + d_held * reset + into[k][:, : 2 * HIDDEN] @ u[:, : 2 * HIDDEN].T
-        order = np.argsort(given, axis=None, kind="stable")
+            into[k, :, :HIDDEN] = due * to_update[k]
+            into[k, :, HIDDEN : 2 * HIDDEN] = d_held * to_reset[k]
+            into[k, :, 2 * HIDDEN :] = d_fresh
+            carried = into[k, :, : 2 * HIDDEN] @ u[:, : 2 * HIDDEN].T
+            carried += due * keep[k]
+            carried += d_held * reset[k]
+        into = into.reshape(-1, 3 * HIDDEN)
+        slopes["u"][:, : 2 * HIDDEN] = before.reshape(-1, HIDDEN).T @ into[:, : 2 * HIDDEN]
+        slopes["u"][:, 2 * HIDDEN :] = held.reshape(-1, HIDDEN).T @ into[:, 2 * HIDDEN :]
+        order = np.argsort(given.ravel().astype(np.int16), kind="stable")  # short integers sort fastest
         symbols, firsts = np.unique(given.ravel()[order], return_index=True)
-        slopes["x"][symbols] = np.add.reduceat(into.reshape(-1, 3 * HIDDEN)[order], firsts)
+        pairs = into[order].view(np.complex64)  # adds two numbers in one step
+        slopes["x"][symbols] = np.add.reduceat(pairs, firsts).view(np.float32)
+        young = (1 - 0.99**turn) ** 0.5
         for name, slope in slopes.items():
-            slope /= len(given) * lanes
-            mean[name] += 0.1 * (slope - mean[name])
-            square[name] += 0.01 * (slope * slope - square[name])
-            scale = np.sqrt(square[name] / (1 - 0.99**turn)) + 1e-6
-            weights[name] -= rate * mean[name] / (1 - 0.9**turn) / scale
+            slope *= 0.1 / (len(given) * lanes)
+            mean[name] *= 0.9
+            mean[name] += slope
+            slope *= slope
+            square[name] *= 0.99
+            square[name] += slope  # a tenth squared is the hundredth that is due
+            scale = np.sqrt(square[name], out=slope)
+            scale += 1e-6 * young
+            change = np.divide(mean[name], scale, out=scale)
+            change *= rate * young / (1 - 0.9**turn)
+            weights[name] -= change
     return weights
 
 

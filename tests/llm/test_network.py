@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from medstrata.llm import recurrent
-from medstrata.llm.likelihood import END, MOST_LANES, tokens, training_stream
+from medstrata.llm.likelihood import END, MOST_LANES, distinct, tokens, training_stream
 from medstrata.llm.recurrent import CLASS_WORDS, HEAD, HEAD_CLASSES, HIDDEN, TAILS
 
 
@@ -51,6 +51,13 @@ def test_training_learns_an_order():
     assert scores[0] > -20 and scores[1] < -150
 
 
+def test_different_ids_are_numbered_in_order():
+    ids = np.array([9, 2**63 + 5, 9, 0, 2**63 + 5, 7], np.uint64)
+    own, place = distinct(ids)
+    assert own.tolist() == [0, 7, 9, 2**63 + 5] and own[place].tolist() == ids.tolist()
+    assert [len(found) for found in distinct(ids[:0])] == [0, 0]
+
+
 def test_a_word_of_megabytes_is_one_token():
     long = b"x" * 2_600_000
     ids, sizes = tokens([b"a " + long + b" b", None, long, b"", b"xx " * 700_000])
