@@ -7,9 +7,10 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from medstrata.plans.models import stg_patients, stg_visits, visit_totals
+from medstrata.plans.models import running_totals, stg_patients, stg_visits, visit_totals
 from medstrata.streaming.visits import (
-    EPOCH, STATE_SETTINGS, compact_changes, current_values, patient_totals_state, read_visit_stream, run_changes, summary_publisher,
+    EPOCH, STATE_SETTINGS, compact_changes, current_values, patient_totals_state, read_visit_stream, run_additions, run_changes,
+    summary_publisher,
 )
 from tests.fixtures import GOLDEN_PATIENTS, GOLDEN_VISITS, patients_df, visits_df
 
@@ -66,3 +67,17 @@ def test_state_is_stored_as_changes(spark):
     run_changes(state, f"{root}/changes", f"{root}/checkpoint").awaitTermination()
     assert list(Path(f"{root}/checkpoint/state").rglob("*.changelog"))
     assert {name: spark.conf.get(name, None) for name in STATE_SETTINGS} == before
+
+
+def test_micro_batches_are_added_up_without_a_state_store(spark):
+    root = tempfile.mkdtemp(prefix="medstrata-log-")
+    snapshot = None
+    for half in (GOLDEN_VISITS[::2], GOLDEN_VISITS[1::2]):  # the second run resumes from the checkpoint
+        visits_df(spark, half).repartition(2).write.mode("append").parquet(f"{root}/landing")
+        run_additions(read_visit_stream(spark, f"{root}/landing"), patient_totals_state, f"{root}/changes", f"{root}/checkpoint").awaitTermination()
+        before, snapshot = snapshot, compact_changes(spark, f"{root}/changes", f"{root}/snapshots", ["patient_id"], snapshot, running_totals())
+    assert not Path(f"{root}/checkpoint/state").exists()
+    expected = visit_totals(stg_visits(visits_df(spark, GOLDEN_VISITS)))
+    for start in (None, before, snapshot):
+        found = current_values(spark, f"{root}/changes", ["patient_id"], start, running_totals())
+        assert Counter(found.select(expected.columns).collect()) == Counter(expected.collect())
