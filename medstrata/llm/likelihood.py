@@ -33,7 +33,7 @@ SMOOTHING = 0.1
 #: The token after the last word of a text; words use shapes below ``TAILS``.
 END = np.uint64(127 << 57)
 _BASE = 0x9E3779B97F4A7C15
-_PIECE = 1 << 17  # bytes whose hashes fit the processor's cache
+_PIECE = 1 << 16  # bytes whose hashes fit the processor's cache
 _BLANK = re.compile(rb"[\x20\x09-\x0D]")
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -81,12 +81,8 @@ def tokens(bodies: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     bodies = [body or b"" for body in bodies]
     ids, places = word_ids((b"\n".join(bodies) + b"\n").translate(_LOWER))
-    limits = np.cumsum([len(body) + 1 for body in bodies])
-    owner = np.searchsorted(limits, places, side="right")
-    sizes = np.bincount(owner, minlength=len(bodies)) + 1
-    result = np.full(len(ids) + len(bodies), END)
-    result[np.arange(len(ids)) + owner] = ids
-    return result, sizes
+    ends = np.searchsorted(places, np.cumsum([len(body) + 1 for body in bodies]))
+    return np.insert(ids, ends, END), np.diff(ends, prepend=0) + 1
 
 
 def distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +143,7 @@ class Symbols:
         order = np.lexsort((ids, -counts, ids != END))[:HEAD]  # the end token is always among them
         order = order[np.lexsort((ids[order], -counts[order]))]
         self.ids = ids[order]
-        self.sorted = np.argsort(self.ids)
+        self.places = pd.Index(self.ids)
         head = np.zeros((2, 128), np.int64)
         np.add.at(head, (slice(None), (self.ids >> np.uint64(57)).astype(int)), np.stack([counts[order], np.ones(len(order), np.int64)]))
         rest = totals - head
@@ -155,11 +151,8 @@ class Symbols:
 
     def of(self, ids: np.ndarray) -> np.ndarray:
         shape = (ids >> np.uint64(57)).astype(np.int64)
-        if not len(self.ids):
-            return HEAD + np.minimum(shape, TAILS - 1)
-        held = self.ids[self.sorted]
-        at = np.minimum(np.searchsorted(held, ids), len(held) - 1)
-        return np.where(held[at] == ids, self.sorted[at], HEAD + np.minimum(shape, TAILS - 1))
+        at = self.places.get_indexer(ids)
+        return np.where(at >= 0, at, HEAD + np.minimum(shape, TAILS - 1))
 
 
 def fit(docs: DataFrame, symbols: Symbols, seed: int = 7) -> recurrent.Weights:

@@ -15,8 +15,8 @@ HEAD_CLASSES = HEAD // CLASS_WORDS
 CLASSES = HEAD_CLASSES + TAILS
 HIDDEN = 32
 WINDOW = 24
-#: Rows that go through the softmax at once when scoring; as many as fit the processor's cache.
-SCORED_ROWS = 8192
+#: Sequences scored side by side, and rows that then go through the softmax at once; as many as fit the processor's cache.
+SCORED_LANES, SCORED_ROWS = 512, 8192
 #: Rows of these whose classes are weighed at once.
 SOFTMAX_ROWS = 1024
 
@@ -30,85 +30,91 @@ def new_weights(seed: int = 11) -> Weights:
     return {name: (rng.standard_normal(shape) * 0.1).astype(np.float32) for name, shape in shapes.items()}
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    """Overwrites ``x``, which must be contiguous to be fast."""
-    with np.errstate(over="ignore"):  # the reciprocal of infinity is 0, as it should be
-        np.exp(np.negative(x, out=x), out=x)
+class Cell:
+    """The gates of the network: with weights laid out gate by gate, a step needs few passes over memory."""
+
+    def __init__(self, weights: Weights):
+        x, u = (np.stack(np.split(weights[name], 3, axis=1)) for name in ("x", "u"))
+        # 1 / (1 + exp(-v)) opens a gate, and tanh(v) = 2 / (1 + exp(-2 v)) - 1
+        self.x_gates, self.u_gates, self.x_fresh, self.u_fresh = -x[:2], -u[:2], -2 * x[2], -2 * u[2]
+
+    def advance(self, state: np.ndarray, symbols: np.ndarray, gates=None, held=None, fresh=None, after=None) -> np.ndarray:
+        """One step of all lanes: the new state. What the way back needs is left in the arrays given."""
+        gates = np.matmul(state, self.u_gates, out=gates)
+        gates += self.x_gates.take(symbols, axis=1)
+        update, reset = part_open(gates)
+        held = np.multiply(reset, state, out=held)
+        fresh = np.matmul(held, self.u_fresh, out=fresh)
+        fresh += self.x_fresh.take(symbols, axis=0)
+        part_open(fresh)
+        fresh *= 2
+        fresh -= 1
+        after = np.subtract(fresh, state, out=after)
+        after *= update
+        after += state
+        return after
+
+
+def part_open(x: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(x)), written over ``x``; the reciprocal of infinity is 0, as it should be."""
+    np.exp(x, out=x)
     x += 1
     return np.reciprocal(x, out=x)
 
 
-def advance(weights: Weights, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """One step of all lanes: the new state, and what the way back needs."""
-    given, u = weights["x"][symbols], weights["u"]
-    gates = state @ u[:, : 2 * HIDDEN]
-    gates += given[:, : 2 * HIDDEN]
-    gates = sigmoid(gates)
-    update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    held = reset * state
-    fresh = held @ u[:, 2 * HIDDEN :]
-    fresh += given[:, 2 * HIDDEN :]
-    fresh *= 2
-    fresh = sigmoid(fresh)  # tanh(x) = 2 sigmoid(2 x) - 1
-    fresh *= 2
-    fresh -= 1
-    after = fresh - state
-    after *= update
-    after += state
-    return after, (state, update, reset, held, fresh)
-
-
 def class_of(symbols: np.ndarray) -> np.ndarray:
     return np.where(symbols < HEAD, symbols // CLASS_WORDS, symbols - HEAD + HEAD_CLASSES)
 
 
-def log_softmax(given: np.ndarray, layer: np.ndarray, own: np.ndarray, slope: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log share of each row's ``own`` column; with ``slope``, the layer's gradient is added and that of ``given`` returned."""
-    scores, rows = given @ layer, np.arange(len(own))
+def log_softmax(scores: np.ndarray, own: np.ndarray, learning: bool) -> np.ndarray:
+    """Log share of each row's ``own`` column. Overwrites ``scores``; when learning, by the loss's gradient."""
+    rows = np.arange(len(own))
     if scores.max(initial=0) > 60:
         scores -= scores.max(axis=1, keepdims=True)
     logs = scores[rows, own]
-    powers = np.exp(scores, out=scores)
-    sums = powers @ np.ones(powers.shape[1], powers.dtype)
+    np.exp(scores, out=scores)
+    sums = scores @ np.ones(scores.shape[1], scores.dtype)
     logs -= np.log(sums)
-    if slope is None:
-        return logs, None
-    powers[rows, own] -= sums
-    sums = sums[:, None]  # dividing the narrow side by the sums is cheaper
-    slope += (given / sums).T @ powers
-    back = powers @ layer.T
-    back /= sums
-    return logs, back
+    if learning:
+        scores *= np.reciprocal(sums)[:, None]
+        scores[rows, own] -= 1
+    return logs
 
 
 def outputs(weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None):
     """Natural log probability of each target; with ``slopes``, gradients are added and that of the states returned."""
-    n = len(targets)
+    learning, n = slopes is not None, len(targets)
     classes = class_of(targets).astype(np.uint8)
-    order = np.argsort(classes, kind="stable")  # rows of one class lie side by side
-    classes, targets = classes[order], targets[order]
-    given = np.ones((n, HIDDEN + 1), np.float32)
-    given[:, :HIDDEN] = states[order]
-    total, back = np.empty(n, np.float32), np.empty_like(given)
+    logs, back = np.empty(n, np.float32), np.empty_like(states) if learning else None
+    layer, bias = weights["c"][:HIDDEN], weights["c"][HIDDEN]
+    room = np.empty((SOFTMAX_ROWS, CLASSES), np.float32)
     for at in range(0, n, SOFTMAX_ROWS):
         rows = slice(at, at + SOFTMAX_ROWS)
-        total[rows], slope = log_softmax(given[rows], weights["c"], classes[rows], slopes and slopes["c"])
-        if slopes:
-            back[rows] = slope
-    ends = np.searchsorted(classes, np.arange(HEAD_CLASSES + 1))
-    for k in np.flatnonzero(np.diff(ends)):
-        rows, words = slice(ends[k], ends[k + 1]), slice(k * CLASS_WORDS, (k + 1) * CLASS_WORDS)
-        logs, slope = log_softmax(given[rows], weights["w"][words].T, targets[rows] - k * CLASS_WORDS, slopes and slopes["w"][words].T)
-        total[rows] += logs
-        if slopes:
-            back[rows] += slope
-    logs = np.empty_like(total)
-    logs[order] = total
-    if not slopes:
+        scores = np.matmul(states[rows], layer, out=room[: n - at])
+        scores += bias
+        logs[rows] = log_softmax(scores, classes[rows], learning)
+        if learning:
+            slopes["c"][:HIDDEN] += (scores.T @ states[rows]).T
+            slopes["c"][HIDDEN] += np.ones(len(scores), np.float32) @ scores
+            np.matmul(scores, layer.T, out=back[rows])
+    order = np.argsort(classes, kind="stable")  # rows of one class lie side by side
+    ends = np.searchsorted(classes[order], np.arange(HEAD_CLASSES + 1))
+    order = order[: ends[-1]]
+    given = np.ones((len(order), HIDDEN + 1), np.float32)
+    given[:, :HIDDEN] = states.take(order, axis=0)
+    words = weights["w"].reshape(HEAD_CLASSES, CLASS_WORDS, HIDDEN + 1)
+    groups = [(k, slice(ends[k], ends[k + 1])) for k in np.flatnonzero(np.diff(ends))]
+    scores = np.empty((len(order), CLASS_WORDS), np.float32)
+    for k, rows in groups:
+        np.matmul(given[rows], words[k].T, out=scores[rows])
+    logs[order] += log_softmax(scores, targets[order] % CLASS_WORDS, learning)
+    if not learning:
         return logs
-    slope = np.empty((n, HIDDEN), np.float32)
-    slope[order] = back[:, :HIDDEN]
-    return logs, slope
+    for k, rows in groups:
+        slopes["w"][k * CLASS_WORDS : (k + 1) * CLASS_WORDS] += scores[rows].T @ given[rows]
+        given[rows] = scores[rows] @ words[k]
+    back[order] += given[:, :HIDDEN]
+    return logs, back
 
 
 def train(weights: Weights, stream: np.ndarray, lanes: int = 48, rate: float = 0.004) -> Weights:
@@ -117,47 +123,34 @@ def train(weights: Weights, stream: np.ndarray, lanes: int = 48, rate: float = 0
     steps = len(stream) // lanes
     if steps < 2:
         return weights
-    grid = stream[: steps * lanes].reshape(lanes, steps).T
-    mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    state = np.zeros((lanes, HIDDEN), np.float32)
+    grid = np.ascontiguousarray(stream[: steps * lanes].reshape(lanes, steps).T)
+    mean, square, slopes = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(3))
+    states = np.zeros((WINDOW + 1, lanes, HIDDEN), np.float32)
+    gates = np.empty((WINDOW, 2, lanes, HIDDEN), np.float32)
+    all_held, all_fresh = np.empty((2, WINDOW, lanes, HIDDEN), np.float32)
+    all_into, by_symbol = np.empty((WINDOW, lanes, 3 * HIDDEN), np.float32), np.empty((WINDOW * lanes, 3 * HIDDEN), np.float32)
     for turn, at in enumerate(range(0, steps - 1, WINDOW), 1):
-        given, wanted = grid[at : at + WINDOW], grid[at + 1 : at + WINDOW + 1]
-        given = given[: len(wanted)]
-        trail, states = [], []
-        for symbols in given:
-            state, seen = advance(weights, state, symbols)
-            trail.append(seen)
-            states.append(state)
-        slopes = {k: np.zeros_like(v) for k, v in weights.items()}
-        _, back = outputs(weights, np.concatenate(states), wanted.ravel(), slopes)
-        back, carried = back.reshape(len(given), lanes, HIDDEN), np.zeros_like(state)
-        into = np.empty((len(given), lanes, 3 * HIDDEN), np.float32)
-        before, update, reset, held, fresh = (np.stack(seen) for seen in zip(*trail))
-        keep = 1 - update
-        to_fresh = update * (1 - fresh * fresh)
-        to_update = (fresh - before) * update * keep
-        to_reset = before * reset * (1 - reset)
-        u = weights["u"]
-        for k in reversed(range(len(given))):
-            due = carried + back[k]
-            d_fresh = due * to_fresh[k]
-            d_held = d_fresh @ u[:, 2 * HIDDEN :].T
-            into[k, :, :HIDDEN] = due * to_update[k]
-            into[k, :, HIDDEN : 2 * HIDDEN] = d_held * to_reset[k]
-            into[k, :, 2 * HIDDEN :] = d_fresh
-            carried = into[k, :, : 2 * HIDDEN] @ u[:, : 2 * HIDDEN].T
-            carried += due * keep[k]
-            carried += d_held * reset[k]
-        into = into.reshape(-1, 3 * HIDDEN)
-        slopes["u"][:, : 2 * HIDDEN] = before.reshape(-1, HIDDEN).T @ into[:, : 2 * HIDDEN]
-        slopes["u"][:, 2 * HIDDEN :] = held.reshape(-1, HIDDEN).T @ into[:, 2 * HIDDEN :]
+        wanted = grid[at + 1 : at + WINDOW + 1]
+        size = len(wanted)
+        given, cell = grid[at : at + size], Cell(weights)
+        with np.errstate(over="ignore"):
+            for k in range(size):
+                cell.advance(states[k], given[k], gates[k], all_held[k], all_fresh[k], states[k + 1])
+        for slope in slopes.values():
+            slope.fill(0)
+        _, back = outputs(weights, states[1 : size + 1].reshape(-1, HIDDEN), wanted.ravel(), slopes)
+        into = all_into[:size]
+        way_back(weights["u"], states, gates, all_held, all_fresh, back.reshape(size, lanes, HIDDEN), into, slopes["u"])
         order = np.argsort(given.ravel().astype(np.int16), kind="stable")  # short integers sort fastest
-        symbols, firsts = np.unique(given.ravel()[order], return_index=True)
-        pairs = into[order].view(np.complex64)  # adds two numbers in one step
-        slopes["x"][symbols] = np.add.reduceat(pairs, firsts).view(np.float32)
+        symbols = given.ravel()[order]
+        firsts = np.flatnonzero(np.diff(symbols, prepend=-1))
+        rows = into.reshape(-1, 3 * HIDDEN).take(order, axis=0, out=by_symbol[: len(order)], mode="clip")
+        # as complex numbers, two are added in one step
+        slopes["x"][symbols[firsts]] = np.add.reduceat(rows.view(np.complex64), firsts).view(np.float32)
+        states[0] = states[size]
         young = (1 - 0.99**turn) ** 0.5
         for name, slope in slopes.items():
-            slope *= 0.1 / (len(given) * lanes)
+            slope *= 0.1 / (size * lanes)
             mean[name] *= 0.9
             mean[name] += slope
             slope *= slope
@@ -171,31 +164,69 @@ def train(weights: Weights, stream: np.ndarray, lanes: int = 48, rate: float = 0
     return weights
 
 
+def way_back(u: np.ndarray, states, gates, held, fresh, back: np.ndarray, into: np.ndarray, slope: np.ndarray) -> None:
+    """Writes the gradients of the gates' and the fresh state's inputs to ``into``, and adds that of ``u`` to ``slope``.
+
+    ``back`` has those of the states as the softmax sees them, and is overwritten.
+    """
+    from_gates, from_fresh = (np.ascontiguousarray(part.T) for part in np.split(u, [2 * HIDDEN], axis=1))
+    carried, d_held, d_fresh, some = np.zeros((4, *back.shape[1:]), np.float32)
+    d_gates = np.empty((len(carried), 2 * HIDDEN), np.float32)
+    total = np.zeros((3 * HIDDEN, HIDDEN), np.float32)
+    for k in reversed(range(len(back))):
+        due, (update, reset) = back[k], gates[k]
+        due += carried
+        np.multiply(fresh[k], fresh[k], out=d_fresh)
+        np.subtract(1, d_fresh, out=d_fresh)
+        d_fresh *= update
+        d_fresh *= due
+        np.matmul(d_fresh, from_fresh, out=d_held)
+        due *= np.subtract(1, update, out=some)
+        np.subtract(states[k + 1], states[k], out=some)
+        np.multiply(some, due, out=d_gates[:, :HIDDEN])
+        np.subtract(1, reset, out=some)
+        some *= held[k]
+        np.multiply(some, d_held, out=d_gates[:, HIDDEN:])
+        np.matmul(d_gates, from_gates, out=carried)
+        carried += due
+        d_held *= reset
+        carried += d_held
+        total[: 2 * HIDDEN] += d_gates.T @ states[k]
+        total[2 * HIDDEN :] += d_fresh.T @ held[k]
+        into[k, :, : 2 * HIDDEN] = d_gates
+        into[k, :, 2 * HIDDEN :] = d_fresh
+    slope += total.T
+
+
 def log_likelihoods(weights: Weights, symbols: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
     """Natural log probability of each whole sequence, following the symbol ``start``.
 
     ``symbols`` holds the sequences one after the other.
     """
-    order = np.argsort(-sizes, kind="stable")
-    begins, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
-    total = np.zeros(len(sizes))
-    state = np.zeros((len(sizes), HIDDEN), np.float32)
-    last = np.full(len(sizes), start)
-    at, longest = 0, int(sizes[0]) if len(sizes) else 0
+    order = np.argsort(-sizes, kind="stable")  # sequences side by side are about as long
+    begins, total, cell = np.cumsum(sizes) - sizes, np.zeros(len(sizes)), Cell(weights)
+    for first in range(0, len(order), SCORED_LANES):
+        lanes = order[first : first + SCORED_LANES]
+        total[lanes] = side_by_side(weights, cell, symbols, begins[lanes], sizes[lanes], start)
+    return total
+
+
+def side_by_side(weights: Weights, cell: Cell, symbols: np.ndarray, begins: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
+    """``log_likelihoods`` of sequences that come longest first."""
+    total, longest = np.zeros(len(sizes)), int(sizes[0])
     live = len(sizes) - np.searchsorted(sizes[::-1], np.arange(longest), side="right")
+    state, last = np.zeros((len(sizes), HIDDEN), np.float32), np.full(len(sizes), start)
+    at = 0
     while at < longest:
-        states, targets, lanes = [], [], []
-        until = min(at + max(1, SCORED_ROWS // int(live[at])), longest)
-        for k in range(at, until):
-            n = int(live[k])  # longer sequences come first
-            state, _ = advance(weights, state[:n], last[:n])
-            last = symbols[begins[:n] + k]
-            states.append(state)
-            targets.append(last)
-            lanes.append(np.arange(n))
-        logs = outputs(weights, np.concatenate(states), np.concatenate(targets))
-        total += np.bincount(np.concatenate(lanes), logs, len(total))
-        at = until
-    result = np.empty(len(total))
-    result[order] = total
-    return result
+        now = live[at : at + max(1, SCORED_ROWS // int(live[at]))]
+        ends = np.cumsum(now)
+        lane = np.arange(ends[-1]) - np.repeat(ends - now, now)
+        targets = symbols[begins[lane] + np.repeat(np.arange(at, at + len(now)), now)]
+        states = np.empty((len(targets), HIDDEN), np.float32)
+        with np.errstate(over="ignore"):
+            for n, end in zip(now.tolist(), ends.tolist()):
+                state = cell.advance(state[:n], last[:n], after=states[end - n : end])
+                last = targets[end - n : end]
+        total += np.bincount(lane, outputs(weights, states, targets), len(total))
+        at += len(now)
+    return total

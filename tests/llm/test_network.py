@@ -51,6 +51,37 @@ def test_training_learns_an_order():
     assert scores[0] > -20 and scores[1] < -150
 
 
+def test_a_first_step_follows_the_slope():
+    rng = np.random.default_rng(4)
+    stream = rng.choice(np.r_[np.arange(40), HEAD + np.arange(5)], recurrent.WINDOW + 1)
+    before = recurrent.new_weights()
+    after = recurrent.train(before, stream, lanes=1)
+    score = lambda: recurrent.log_likelihoods(before, stream[1:], np.array([recurrent.WINDOW]), stream[0])[0]
+    checked = 0
+    for name in before:
+        for at in zip(*(axis[:: len(axis) // 250 + 1] for axis in np.nonzero(abs(after[name] - before[name]) > 1e-3))):
+            old, ends = before[name][at], []
+            for step in (0.02, -0.02):
+                before[name][at] = old + step
+                ends.append(score())
+            before[name][at] = old
+            slope = (ends[0] - ends[1]) / 0.04
+            if abs(slope) > 0.01:
+                assert np.sign(after[name][at] - old) == np.sign(slope), (name, at)
+                checked += 1
+    assert checked > 100
+
+
+def test_a_step_writes_to_the_arrays_given():
+    weights, rng = recurrent.new_weights(), np.random.default_rng(5)
+    cell, state = recurrent.Cell(weights), rng.random((6, HIDDEN), np.float32)
+    symbols, after = rng.integers(0, HEAD, 6), np.empty((6, HIDDEN), np.float32)
+    gates, held, fresh = np.empty((2, 6, HIDDEN), np.float32), np.empty_like(after), np.empty_like(after)
+    assert cell.advance(state, symbols, gates, held, fresh, after) is after
+    assert np.allclose(after, state + gates[0] * (fresh - state)) and np.allclose(held, gates[1] * state)
+    assert np.allclose(after, cell.advance(state, symbols))
+
+
 def test_different_ids_are_numbered_in_order():
     ids = np.array([9, 2**63 + 5, 9, 0, 2**63 + 5, 7], np.uint64)
     own, place = distinct(ids)
